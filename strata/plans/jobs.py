@@ -146,16 +146,18 @@ def silver_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_null_type_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored silver rows without a brewery type."""
+    from strata.plans.layer_reports import silver_null_type_rows as null_types
+
     _, lake, _ = _built_lake(spark, tables_dir, "silver-null-type")
-    silver = read_silver(spark, lake)
-    return silver.where(F.col("brewery_type").isNull()).select("run_date", "id", "name", "state", "city")
+    return null_types(spark, lake)
 
 
 def silver_partition_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored silver rows per date and state partition."""
+    from strata.plans.layer_reports import silver_partition_inventory as inventory
+
     _, lake, _ = _built_lake(spark, tables_dir, "silver-inventory")
-    silver = read_silver(spark, lake)
-    return silver.groupBy("run_date", "state").agg(F.count(F.lit(1)).alias("rows"))
+    return inventory(spark, lake)
 
 
 # --- silver and gold checks ------------------------------------------------------
@@ -229,3 +231,114 @@ def gold_unique_grain_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = V.gold_facts(spark, lake, days).where("stored")
     v = F.col("repeated_pairs")
     return f.select("run_date", v.alias("violations"), _status(v).alias("status"))
+
+
+# --- stored-layer reports ----------------------------------------------------------
+
+# Parameters used by the registered single-date and single-state jobs.
+SLICE_RUN_DATE = "20261130"
+SLICE_STATE = "California"
+REPROCESS_RUN_DATE = "20261120"
+
+
+def silver_state_slice(
+    spark: SparkSession, tables_dir: str, run_date: str = SLICE_RUN_DATE, state: str = SLICE_STATE
+) -> DataFrame:
+    """Build one date's silver table and read one state's partition of it."""
+    from strata.plans.layer_reports import silver_state_slice as slice_
+
+    lines = read_bronze_lines(spark, tables_dir)
+    lake = Lake.fresh(spark, "silver-slice")
+    build_layers(spark, lines.where(F.col("run_date") == run_date), lake, run_dates=[run_date])
+    return slice_(spark, lake, run_date, state)
+
+
+def gold_state_history(spark: SparkSession, tables_dir: str, state: str = SLICE_STATE) -> DataFrame:
+    from strata.plans.layer_reports import gold_state_history as history
+
+    _, lake, _ = _built_lake(spark, tables_dir, "gold-history")
+    return history(spark, lake, state)
+
+
+def layer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans.layer_reports import layer_reconciliation as reconcile
+
+    lines, lake, _ = _built_lake(spark, tables_dir, "reconcile")
+    return reconcile(spark, lake, lines)
+
+
+def gold_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the layers, log each date's stored gold row count, return the log."""
+    from strata.plans.layer_reports import gold_row_counts, write_metrics
+
+    lines, lake, _ = _built_lake(spark, tables_dir, "gold-metrics")
+    metrics = gold_row_counts(spark, lake, lines.select("run_date").distinct())
+    write_metrics(metrics, lake.metrics("gold"))
+    return spark.read.parquet(lake.metrics("gold")).select("run_date", "gold_rows", "measured_at")
+
+
+def malformed_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans.lifecycle import write_quarantine
+
+    lines = read_bronze_lines(spark, tables_dir)
+    return write_quarantine(spark, lines, Lake.fresh(spark, "quarantine"))
+
+
+def jsonl_snapshot_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every date's snapshot as JSON Lines with explicit nulls, read back, count nulls."""
+    from strata.sources import jsonl
+    from strata.sources.bronze import landing_lines, parse_records
+
+    lines = read_bronze_lines(spark, tables_dir)
+    lake = Lake.fresh(spark, "jsonl")
+    recs = parse_records(landing_lines(lines)).select("run_date", "line", "fields")
+    jsonl.write_snapshots(jsonl.with_explicit_nulls(recs), lake.bronze)
+    return jsonl.column_nulls(jsonl.read_snapshots(spark, lake.bronze))
+
+
+def bronze_inferred_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date, every field key of its snapshot with the type JSON inference gives."""
+    from strata.functions.jsontypes import infer_key_types
+    from strata.sources.bronze import landing_lines, parse_records
+
+    lines = read_bronze_lines(spark, tables_dir)
+    recs = parse_records(landing_lines(lines)).select("run_date", F.col("line").alias("text"), "malformed")
+    return infer_key_types(recs, ["run_date"], "text", "malformed")
+
+
+def reprocess_date(spark: SparkSession, tables_dir: str, run_date: str = REPROCESS_RUN_DATE) -> DataFrame:
+    """Build all dates from their first landing, rebuild one from its latest; return all gold."""
+    from strata.plans.lifecycle import initial_then_reprocess
+
+    lines = read_bronze_lines(spark, tables_dir)
+    return initial_then_reprocess(spark, lines, Lake.fresh(spark, "reprocess"), run_date)
+
+
+def backfill_all_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans.lifecycle import backfill
+
+    lines = read_bronze_lines(spark, tables_dir)
+    objects = read_table(spark, tables_dir, "bronze_objects")
+    return backfill(spark, lines, objects, Lake.fresh(spark, "backfill"))
+
+
+def quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: rules passed, warned, failed and skipped across the three layers."""
+    lines, lake, _ = _built_lake(spark, tables_dir, "scorecard")
+    objects = read_table(spark, tables_dir, "bronze_objects")
+    reports = V.all_reports(spark, lines, objects, lake)
+    per_layer = reports.groupBy("run_date").agg(
+        *[
+            F.count_if((F.col("layer") == layer) & (F.col("status") == "fail")).alias(f"{layer}_failed")
+            for layer in ("bronze", "silver", "gold")
+        ]
+    )
+    return Q.status_counts(reports).join(per_layer, "run_date")
+
+
+def first_failed_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: the first failed error rule, bronze then silver then gold; null when none fails."""
+    lines, lake, _ = _built_lake(spark, tables_dir, "first-failed")
+    objects = read_table(spark, tables_dir, "bronze_objects")
+    reports = V.all_reports(spark, lines, objects, lake)
+    return calendar_days(lines).join(Q.first_failures(reports), "run_date", "left")

@@ -28,8 +28,13 @@ SHARED_DIR_CONF = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder, as named by ``spark.checkpoint.dir``."""
+    """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
+
+    Falls back to the checkpoint folder set on the running context.
+    """
     root = spark.conf.get(SHARED_DIR_CONF, None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{SHARED_DIR_CONF} is not set; point it at a folder every executor shares"

@@ -2,20 +2,20 @@
 
 Each run date owns one table at ``<root>/date=YYYYMMDD``, partitioned by its
 own columns (``state`` for both layers).  Writing a date replaces that date's
-table whole -- a state that vanished from the new data leaves no directory
+table whole -- a state that vanished from the new data leaves no folder
 behind -- and never touches another date.
 
-To write many dates from one input without rescanning it per date, the input
-is first written once, partitioned by date, to a scratch folder of this run.
-Each date is then committed with Spark's static overwrite of its own path,
-several dates at a time.  A failure while staging leaves every stored table
-as it was.
+Dates that have no folder yet are written together by one appending job,
+rebalanced by date and state so each partition folder gets few files.  Dates that already exist are first staged in one pass and
+then each replaced by Spark's static overwrite of its own folder, several at
+a time, so the input is never rescanned per date and a failure while staging
+leaves every stored table as it was.
 
 Committed tables are listed in ``<root>/_manifest``: one row per date with
-the rows written (counted while writing, by an ``Observation``) and the
-column names as stored.  Readers trust only listed tables, so a date whose
-write was interrupted reads as missing until it is written again, and an
-empty table -- which leaves no data file to discover -- still exists.
+the rows stored and the column names as stored.  Readers trust only listed
+tables, so a date whose write was interrupted reads as missing until it is
+written again, and an empty table -- which leaves no data file to discover --
+still exists.
 """
 
 from __future__ import annotations
@@ -72,8 +72,9 @@ def _write_one(
     partition_by: Sequence[str],
     fmt: str,
 ) -> tuple[str, int, list[str]]:
-    obs = Observation(f"rows_{run_date}")
-    out = _ordered(df, partition_by).observe(obs, F.count(F.lit(1)).alias("rows"))
+    out = _ordered(df, partition_by)
+    if partition_by:
+        out = out.hint("rebalance", *partition_by)
     (
         out.write.format(fmt)
         .mode("overwrite")
@@ -81,18 +82,41 @@ def _write_one(
         .partitionBy(*partition_by)
         .save(f"{root.rstrip('/')}/{DATE_DIR}={run_date}")
     )
-    rows = obs.get.get("rows", 0) if obs.get else 0
-    return run_date, int(rows), list(out.columns)
+    return run_date, -1, list(out.columns)
 
 
-def _staged_dates(reread: DataFrame) -> list[str]:
-    """Dates present in a staged folder, read off its file listing (no job runs)."""
+def _existing_dates(spark: SparkSession, root: str) -> set[str]:
+    """Dates that already have a folder under ``root`` (one directory listing)."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return set()
     found = set()
-    for path in reread.inputFiles():
-        for part in path.split("/"):
-            if part.startswith(f"{DATE_DIR}="):
-                found.add(unquote(part[len(DATE_DIR) + 1:]))
-    return sorted(found)
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{DATE_DIR}="):
+            found.add(unquote(name[len(DATE_DIR) + 1:]))
+    return found
+
+
+def _written_rows(spark: SparkSession, root: str, dates: Sequence[str], fmt: str) -> dict[str, int]:
+    """Rows stored per date, counted from the written files (no data column is read)."""
+    if not dates:
+        return {}
+    try:
+        stored = (
+            spark.read.format(fmt)
+            .schema(StructType([StructField(DATE_DIR, StringType())]))
+            .load(root)
+            .where(F.col(DATE_DIR).isin(list(dates)))
+            .groupBy(DATE_DIR)
+            .count()
+            .collect()
+        )
+    except AnalysisException:
+        return {}
+    return {r[DATE_DIR]: int(r["count"]) for r in stored}
 
 
 def write_dated_tables(
@@ -111,43 +135,88 @@ def write_dated_tables(
     ``run_dates`` lists the dates to write; a listed date without rows gets an
     empty table, which still counts as stored.  Rows of unlisted dates are
     ignored.  With ``run_dates=None`` every date present in ``df`` is written.
-    ``commit_filter`` is applied to each date's rows as it is committed, so a
-    date whose rows are all filtered away still gets its (empty) table.
+    ``commit_filter`` is applied to the rows as they are written, so a date
+    whose rows are all filtered away still gets its (empty) table.
+
+    Dates with no folder yet are written together by one appending job (there
+    is nothing to replace, so nothing stale can stay behind); dates that
+    already exist are each replaced whole by a static overwrite of their own
+    folder, from a single staged pass over ``df``.
     """
     dates = None if run_dates is None else sorted({validate_run_date(d) for d in run_dates})
     if dates is not None and not dates:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
+    existing = _existing_dates(spark, root)
     body_cols = [c for c in df.columns if c != date_col]
+    columns = body_cols
 
     def finish(part: DataFrame) -> DataFrame:
         return part.where(commit_filter) if commit_filter is not None else part
 
-    if dates is not None and len(dates) == 1:
-        one = finish(df.where(F.col(date_col) == dates[0]).select(*body_cols))
-        results = [_write_one(one, root, dates[0], partition_by, fmt)]
+    if dates is None and existing:
+        dates = sorted(
+            validate_run_date(r[0]) for r in df.select(date_col).distinct().collect()
+        )
+    if dates is None:
+        # A fresh root: every date is new; learn the dates while writing.
+        seen = Observation("dates_written")
+        src = df.observe(seen, F.collect_set(F.col(date_col)).alias("dates"))
+        fresh, old = None, []
     else:
+        fresh = [d for d in dates if d not in existing]
+        old = [d for d in dates if d in existing]
+        src = df.where(F.col(date_col).isin(fresh)) if fresh else None
+
+    if src is not None:
+        out = finish(src).select(*body_cols, F.col(date_col).alias(DATE_DIR))
+        out = _ordered(out, [DATE_DIR, *partition_by])
+        columns = [c for c in out.columns if c != DATE_DIR]
+        # Rebalance by the partition columns so each partition folder gets few
+        # files; adaptive execution splits a hot date or state over several
+        # tasks and packs small ones together.
+        # None of these dates has a folder, so appending creates each table
+        # whole without replacing anything.
+        (
+            out.hint("rebalance", DATE_DIR, *partition_by)
+            .write.format(fmt)
+            .mode("append")
+            .partitionBy(DATE_DIR, *partition_by)
+            .save(root)
+        )
+        if fresh is None:
+            fresh = sorted(validate_run_date(d) for d in (seen.get or {}).get("dates", []))
+            dates = fresh
+
+    if len(old) == 1:
+        one = finish(df.where(F.col(date_col) == old[0]).select(*body_cols))
+        columns = _write_one(one, root, old[0], partition_by, fmt)[2]
+    elif old:
         stage = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-        staged = df if dates is None else df.where(F.col(date_col).isin(dates))
-        staged = staged.select(*body_cols, F.col(date_col).alias(DATE_DIR))
-        staged.write.format(fmt).mode("overwrite").partitionBy(DATE_DIR).save(stage)
+        staged = df.where(F.col(date_col).isin(old)).select(
+            *body_cols, F.col(date_col).alias(DATE_DIR)
+        )
+        staged.hint("rebalance", DATE_DIR).write.format(fmt).mode("overwrite").partitionBy(
+            DATE_DIR
+        ).save(stage)
         body_schema = StructType([f for f in df.schema.fields if f.name != date_col])
         stage_schema = StructType(body_schema.fields + [StructField(DATE_DIR, StringType())])
         reread = spark.read.format(fmt).schema(stage_schema).load(stage)
-        if dates is None:
-            dates = [validate_run_date(d) for d in _staged_dates(reread)]
 
         def commit(run_date: str):
             part = finish(reread.where(F.col(DATE_DIR) == run_date).drop(DATE_DIR))
             return _write_one(part, root, run_date, partition_by, fmt)
 
         with ThreadPoolExecutor(max_workers=max(1, parallel_dates)) as pool:
-            results = list(pool.map(commit, dates))
+            results = list(pool.map(commit, old))
+        columns = results[0][2]
         remove_own_folder(spark, stage)
-    if not results:
+
+    if not dates:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
+    counts = _written_rows(spark, root, dates, fmt)
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     manifest = spark.createDataFrame(
-        [(d, n, cols, now) for d, n, cols in results], MANIFEST_SCHEMA
+        [(d, counts.get(d, 0), list(columns), now) for d in dates], MANIFEST_SCHEMA
     )
     (
         manifest.withColumn(DATE_DIR, F.col("run_date"))
@@ -198,16 +267,13 @@ def read_dated_tables(
     if run_dates is not None:
         committed = committed.where(F.col("run_date").isin(list(run_dates)))
     try:
-        reader = spark.read.format(fmt).schema(file_schema).option("basePath", root)
-        if run_dates is not None:
-            paths = [f"{root.rstrip('/')}/{DATE_DIR}={d}" for d in run_dates]
-            data = reader.load(paths) if paths else None
-        else:
-            data = reader.load(root)
+        data = spark.read.format(fmt).schema(file_schema).load(root)
     except AnalysisException:
-        data = None
-    if data is None:
-        return spark.createDataFrame([], StructType([StructField("run_date", StringType())] + schema.fields))
+        return spark.createDataFrame(
+            [], StructType([StructField("run_date", StringType())] + schema.fields)
+        )
+    if run_dates is not None:
+        data = data.where(F.col(DATE_DIR).isin(list(run_dates)))
     data = data.withColumnRenamed(DATE_DIR, "run_date")
     # The manifest has one row per date, so this join stays a broadcast of a
     # table as long as the calendar.
