@@ -342,3 +342,78 @@ def first_failed_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     objects = read_table(spark, tables_dir, "bronze_objects")
     reports = V.all_reports(spark, lines, objects, lake)
     return calendar_days(lines).join(Q.first_failures(reports), "run_date", "left")
+
+
+# --- ingestion from the fetch log ---------------------------------------------------
+
+DAILY_RUN_DATE = "20261202"
+
+
+def fetch_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fetch attempt: where and why it ended, what it returned, whether it ran late."""
+    from strata.plans.ingest import resolved
+    from strata.sources.fetchlog import read_fetch_log
+
+    _, outcomes = resolved(read_fetch_log(spark, tables_dir))
+    return outcomes
+
+
+def ingest_run_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans.ingest import run_outcomes
+    from strata.sources.fetchlog import read_fetch_log
+
+    return run_outcomes(read_fetch_log(spark, tables_dir))
+
+
+def paginated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of every successful fetch attempt, page by page."""
+    from strata.plans.ingest import successful_records
+    from strata.sources.fetchlog import read_fetch_log
+
+    recs = successful_records(read_fetch_log(spark, tables_dir))
+    return recs.select("source", "run_date", "attempt", "page", "pos", "id")
+
+
+def ingest_page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans.ingest import page_counts
+    from strata.sources.fetchlog import read_fetch_log
+
+    return page_counts(read_fetch_log(spark, tables_dir))
+
+
+def page_union_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans.ingest import union_columns
+    from strata.sources.fetchlog import read_fetch_log
+
+    return union_columns(read_fetch_log(spark, tables_dir))
+
+
+def ingest_bronze_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every date whose sources all succeeded as a JSON Lines snapshot; return its records."""
+    from strata.plans.ingest import land_snapshots, landed_records
+    from strata.sources.fetchlog import read_fetch_log
+
+    recs = landed_records(read_fetch_log(spark, tables_dir))
+    lake = Lake.fresh(spark, "ingest")
+    land_snapshots(spark, recs, lake)
+    return recs.select("run_date", "source", "page", "pos", "id", "name", "brewery_type", "state", "city")
+
+
+def ingest_with_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land each date from the first successful try of each source, within six tries."""
+    from strata.plans.ingest import DEFAULT_MAX_TRIES, land_snapshots, landed_records
+    from strata.sources.fetchlog import read_fetch_log
+
+    recs = landed_records(read_fetch_log(spark, tables_dir), DEFAULT_MAX_TRIES)
+    lake = Lake.fresh(spark, "ingest-retries")
+    land_snapshots(spark, recs, lake)
+    return recs.select("run_date", "source", "attempt", "page", "pos", "id", "state", "brewery_type")
+
+
+def daily_run(spark: SparkSession, tables_dir: str, run_date: str = DAILY_RUN_DATE) -> DataFrame:
+    """Run one date end to end from the fetch log; return its stored gold table."""
+    from strata.plans.daily import run_date_end_to_end
+    from strata.sources.fetchlog import read_fetch_log
+
+    pages = read_fetch_log(spark, tables_dir)
+    return run_date_end_to_end(spark, pages, Lake.fresh(spark, "daily"), run_date)

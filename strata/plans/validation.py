@@ -40,6 +40,11 @@ def listed_dates(objects: DataFrame) -> DataFrame:
 
 def bronze_facts(lines: DataFrame, objects: DataFrame) -> DataFrame:
     """One row per calendar day: listing, records, key presence, nulls, repeated ids."""
+    return bronze_facts_for(lines, listed_dates(objects))
+
+
+def bronze_facts_for(lines: DataFrame, listed: DataFrame) -> DataFrame:
+    """Bronze facts with the listed snapshot dates given as a ``run_date`` table."""
     recs = snapshot_records(lines)
     per_id = recs.groupBy("run_date", "id").agg(
         F.count(F.lit(1)).alias("n"),
@@ -53,7 +58,7 @@ def bronze_facts(lines: DataFrame, objects: DataFrame) -> DataFrame:
         F.count_if(F.col("n") > 1).alias("repeated_ids"),
     )
     days = calendar_days(lines)
-    listed = listed_dates(objects).withColumn("listed", F.lit(True))
+    listed = listed.select("run_date").distinct().withColumn("listed", F.lit(True))
     facts = days.join(listed, "run_date", "left").join(per_day, "run_date", "left")
     return facts.select(
         "run_date",
@@ -88,6 +93,10 @@ def bronze_report(lines: DataFrame, objects: DataFrame, with_order: bool = False
     return Q.report(bronze_facts(lines, objects), "bronze", bronze_checks(), with_order)
 
 
+def bronze_report_for(lines: DataFrame, listed: DataFrame, with_order: bool = False) -> DataFrame:
+    return Q.report(bronze_facts_for(lines, listed), "bronze", bronze_checks(), with_order)
+
+
 def _stored(manifest: DataFrame) -> DataFrame:
     return manifest.select("run_date", F.lit(True).alias("stored"), F.col("columns"))
 
