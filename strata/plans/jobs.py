@@ -29,8 +29,17 @@ def _status(violations, severity: str = Q.ERROR):
     return F.when(violations > 0, bad).otherwise("pass")
 
 
-def _built_lake(spark: SparkSession, tables_dir: str, name: str) -> tuple[DataFrame, Lake, list[str]]:
+def _built_lake(
+    spark: SparkSession, tables_dir: str, name: str, lake: Lake | None = None
+) -> tuple[DataFrame, Lake, list[str]]:
+    """The bronze lines and a lake with every date's silver and gold.
+
+    A job given a ``lake`` whose layers were already built from the same
+    tables reads them instead of building its own.
+    """
     lines = read_bronze_lines(spark, tables_dir)
+    if lake is not None:
+        return lines, lake, []
     lake = Lake.fresh(spark, name)
     dates = build_layers(spark, lines, lake)
     return lines, lake, dates
@@ -138,96 +147,96 @@ def bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_silver(spark, lake)
 
 
-def silver_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+def silver_to_gold(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Build every date's silver and gold tables and return the stored gold rows."""
-    _, lake, _ = _built_lake(spark, tables_dir, "gold")
+    _, lake, _ = _built_lake(spark, tables_dir, "gold", lake)
     return read_gold(spark, lake)
 
 
-def silver_null_type_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def silver_null_type_rows(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Stored silver rows without a brewery type."""
     from strata.plans.layer_reports import silver_null_type_rows as null_types
 
-    _, lake, _ = _built_lake(spark, tables_dir, "silver-null-type")
+    _, lake, _ = _built_lake(spark, tables_dir, "silver-null-type", lake)
     return null_types(spark, lake)
 
 
-def silver_partition_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+def silver_partition_inventory(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Stored silver rows per date and state partition."""
     from strata.plans.layer_reports import silver_partition_inventory as inventory
 
-    _, lake, _ = _built_lake(spark, tables_dir, "silver-inventory")
+    _, lake, _ = _built_lake(spark, tables_dir, "silver-inventory", lake)
     return inventory(spark, lake)
 
 
 # --- silver and gold checks ------------------------------------------------------
 
 
-def _days_and_lake(spark: SparkSession, tables_dir: str, name: str):
-    lines, lake, dates = _built_lake(spark, tables_dir, name)
+def _days_and_lake(spark: SparkSession, tables_dir: str, name: str, lake: Lake | None = None):
+    lines, lake, _ = _built_lake(spark, tables_dir, name, lake)
     return calendar_days(lines), lake
 
 
-def validate_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    days, lake = _days_and_lake(spark, tables_dir, "validate-silver")
+def validate_silver(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    days, lake = _days_and_lake(spark, tables_dir, "validate-silver", lake)
     return V.silver_report(spark, lake, days)
 
 
-def validate_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    days, lake = _days_and_lake(spark, tables_dir, "validate-gold")
+def validate_gold(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    days, lake = _days_and_lake(spark, tables_dir, "validate-gold", lake)
     return V.gold_report(spark, lake, days)
 
 
-def silver_non_empty_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    days, lake = _days_and_lake(spark, tables_dir, "silver-non-empty")
+def silver_non_empty_check(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    days, lake = _days_and_lake(spark, tables_dir, "silver-non-empty", lake)
     f = V.silver_facts(spark, lake, days)
     v = F.when(~F.col("stored") | (F.col("rows") == 0), 1).otherwise(0).cast("bigint")
     return f.select("run_date", "rows", v.alias("violations"), _status(v).alias("status"))
 
 
-def _silver_stored_check(spark, tables_dir, name, column):
-    days, lake = _days_and_lake(spark, tables_dir, name)
+def _silver_stored_check(spark, tables_dir, name, column, lake=None):
+    days, lake = _days_and_lake(spark, tables_dir, name, lake)
     f = V.silver_facts(spark, lake, days).where("stored")
     v = F.col(column)
     return f.select("run_date", v.alias("violations"), _status(v).alias("status"))
 
 
-def silver_state_not_null_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _silver_stored_check(spark, tables_dir, "silver-state", "null_state")
+def silver_state_not_null_check(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    return _silver_stored_check(spark, tables_dir, "silver-state", "null_state", lake)
 
 
-def silver_type_not_null_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _silver_stored_check(spark, tables_dir, "silver-type", "null_type")
+def silver_type_not_null_check(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    return _silver_stored_check(spark, tables_dir, "silver-type", "null_type", lake)
 
 
-def silver_unique_id_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _silver_stored_check(spark, tables_dir, "silver-unique", "repeated_ids")
+def silver_unique_id_check(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    return _silver_stored_check(spark, tables_dir, "silver-unique", "repeated_ids", lake)
 
 
-def gold_non_empty_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    days, lake = _days_and_lake(spark, tables_dir, "gold-non-empty")
+def gold_non_empty_check(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    days, lake = _days_and_lake(spark, tables_dir, "gold-non-empty", lake)
     f = V.gold_facts(spark, lake, days)
     v = F.when(~F.col("stored") | (F.col("rows") == 0), 1).otherwise(0).cast("bigint")
     return f.select("run_date", "rows", v.alias("violations"), _status(v).alias("status"))
 
 
-def gold_required_columns_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    days, lake = _days_and_lake(spark, tables_dir, "gold-columns")
+def gold_required_columns_check(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    days, lake = _days_and_lake(spark, tables_dir, "gold-columns", lake)
     f = V.gold_facts(spark, lake, days).where("stored")
     missing = Q.missing_columns(V.GOLD_REQUIRED, F.col("columns"))
     v = F.size(missing).cast("bigint")
     return f.select("run_date", missing.alias("missing"), v.alias("violations"), _status(v).alias("status"))
 
 
-def gold_positive_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    days, lake = _days_and_lake(spark, tables_dir, "gold-positive")
+def gold_positive_count_check(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    days, lake = _days_and_lake(spark, tables_dir, "gold-positive", lake)
     f = V.gold_facts(spark, lake, days).where("stored")
     v = F.col("non_positive")
     return f.select("run_date", v.alias("violations"), _status(v).alias("status"))
 
 
-def gold_unique_grain_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    days, lake = _days_and_lake(spark, tables_dir, "gold-unique")
+def gold_unique_grain_check(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    days, lake = _days_and_lake(spark, tables_dir, "gold-unique", lake)
     f = V.gold_facts(spark, lake, days).where("stored")
     v = F.col("repeated_pairs")
     return f.select("run_date", v.alias("violations"), _status(v).alias("status"))
@@ -253,25 +262,27 @@ def silver_state_slice(
     return slice_(spark, lake, run_date, state)
 
 
-def gold_state_history(spark: SparkSession, tables_dir: str, state: str = SLICE_STATE) -> DataFrame:
+def gold_state_history(
+    spark: SparkSession, tables_dir: str, state: str = SLICE_STATE, lake: Lake | None = None
+) -> DataFrame:
     from strata.plans.layer_reports import gold_state_history as history
 
-    _, lake, _ = _built_lake(spark, tables_dir, "gold-history")
+    _, lake, _ = _built_lake(spark, tables_dir, "gold-history", lake)
     return history(spark, lake, state)
 
 
-def layer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     from strata.plans.layer_reports import layer_reconciliation as reconcile
 
-    lines, lake, _ = _built_lake(spark, tables_dir, "reconcile")
+    lines, lake, _ = _built_lake(spark, tables_dir, "reconcile", lake)
     return reconcile(spark, lake, lines)
 
 
-def gold_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def gold_metrics(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Build the layers, log each date's stored gold row count, return the log."""
     from strata.plans.layer_reports import gold_row_counts, write_metrics
 
-    lines, lake, _ = _built_lake(spark, tables_dir, "gold-metrics")
+    lines, lake, _ = _built_lake(spark, tables_dir, "gold-metrics", lake)
     metrics = gold_row_counts(spark, lake, lines.select("run_date").distinct())
     write_metrics(metrics, lake.metrics("gold"))
     return spark.read.parquet(lake.metrics("gold")).select("run_date", "gold_rows", "measured_at")
@@ -322,9 +333,9 @@ def backfill_all_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backfill(spark, lines, objects, Lake.fresh(spark, "backfill"))
 
 
-def quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quality_scorecard(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Per day: rules passed, warned, failed and skipped across the three layers."""
-    lines, lake, _ = _built_lake(spark, tables_dir, "scorecard")
+    lines, lake, _ = _built_lake(spark, tables_dir, "scorecard", lake)
     objects = read_table(spark, tables_dir, "bronze_objects")
     reports = V.all_reports(spark, lines, objects, lake)
     per_layer = reports.groupBy("run_date").agg(
@@ -336,9 +347,9 @@ def quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.status_counts(reports).join(per_layer, "run_date")
 
 
-def first_failed_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+def first_failed_check(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Per day: the first failed error rule, bronze then silver then gold; null when none fails."""
-    lines, lake, _ = _built_lake(spark, tables_dir, "first-failed")
+    lines, lake, _ = _built_lake(spark, tables_dir, "first-failed", lake)
     objects = read_table(spark, tables_dir, "bronze_objects")
     reports = V.all_reports(spark, lines, objects, lake)
     return calendar_days(lines).join(Q.first_failures(reports), "run_date", "left")

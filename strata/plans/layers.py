@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.refine import drop_null_rows, group_count
-from strata.sources.bronze import LATEST, snapshot_records
+from strata.sources.bronze import LATEST, snapshot_records, with_snapshot
 from strata.sources.lake import Lake
 from strata.sources.tables import (
     GOLD_SCHEMA,
@@ -104,3 +104,8 @@ def silver_manifest(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def gold_manifest(spark: SparkSession, lake: Lake) -> DataFrame:
     return read_manifest(spark, lake.gold)
+
+
+# Reference SQL (DuckDB) of the stored layers as read back, over the table views.
+SILVER_ROWS_SQL = with_snapshot("SELECT run_date, id, name, brewery_type, state, city FROM silver")
+GOLD_COUNTS_SQL = with_snapshot("SELECT run_date, state, brewery_type, count FROM gold")

@@ -25,7 +25,7 @@ from strata.operators import quality as Q
 from strata.plans import validation as V
 from strata.plans.layer_reports import gold_row_counts, write_metrics
 from strata.plans.layers import build_layers, read_gold
-from strata.sources.bronze import EARLIEST, LATEST, parse_records, landing_lines
+from strata.sources.bronze import EARLIEST, LATEST, landing_lines, parse_records, with_snapshot
 from strata.sources.lake import Lake
 
 PROGRESS_SCHEMA = StructType(
@@ -113,7 +113,8 @@ def _backfill_batch(
     built = build_layers(spark, batch_lines, lake, LATEST)
     batch_days = spark.createDataFrame([(d,) for d in batch], "run_date string")
     # Quality reports of the batch's days, all three layers, kept as tables.
-    Q.write_report(V.bronze_report(batch_lines, objects).join(batch_days, "run_date", "left_semi"), lake.reports("bronze"))
+    bronze = V.bronze_report_for(batch_lines, V.listed_dates(objects), days=batch_days)
+    Q.write_report(bronze, lake.reports("bronze"))
     Q.write_report(V.silver_report(spark, lake, batch_days), lake.reports("silver"))
     Q.write_report(V.gold_report(spark, lake, batch_days), lake.reports("gold"))
     metrics = gold_row_counts(spark, lake, spark.createDataFrame([(d,) for d in built] or [], "run_date string"))
@@ -154,9 +155,18 @@ def write_quarantine(spark: SparkSession, lines: DataFrame, lake: Lake) -> DataF
         .partitionBy("date")
         .parquet(lake.quarantine)
     )
-    schema = "landed_at timestamp, line_no bigint, line string, date string"
+    schema = "landed_at timestamp_ntz, line_no bigint, line string, date string"
     try:
         back = spark.read.schema(schema).parquet(lake.quarantine)
     except AnalysisException:
-        return spark.createDataFrame([], "run_date string, landed_at timestamp, line_no bigint, line string")
+        return spark.createDataFrame([], "run_date string, landed_at timestamp_ntz, line_no bigint, line string")
     return back.select(F.col("date").alias("run_date"), "landed_at", "line_no", "line")
+
+
+# Reference SQL (DuckDB) of the stored gold after the registered reprocessing
+# job: every date from its earliest landing, 20261120 from its latest.
+REPROCESS_GOLD_SQL = with_snapshot(
+    "SELECT run_date, state, brewery_type, count FROM gold",
+    landing="CASE WHEN run_date = '20261120' THEN max(landed_at) OVER (PARTITION BY run_date)"
+    " ELSE min(landed_at) OVER (PARTITION BY run_date) END",
+)

@@ -23,7 +23,7 @@ from strata.functions.dates import calendar_days, snapshot_key, snapshot_key_dat
 from strata.functions.records import REQUIRED_FIELDS, has_key
 from strata.operators import quality as Q
 from strata.plans.layers import gold_manifest, read_gold, read_silver, silver_manifest
-from strata.sources.bronze import snapshot_records
+from strata.sources.bronze import snapshot_records, with_snapshot
 from strata.sources.lake import Lake
 
 GOLD_REQUIRED = ("state", "brewery_type", "count")
@@ -43,8 +43,11 @@ def bronze_facts(lines: DataFrame, objects: DataFrame) -> DataFrame:
     return bronze_facts_for(lines, listed_dates(objects))
 
 
-def bronze_facts_for(lines: DataFrame, listed: DataFrame) -> DataFrame:
-    """Bronze facts with the listed snapshot dates given as a ``run_date`` table."""
+def bronze_facts_for(lines: DataFrame, listed: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """Bronze facts with the listed snapshot dates given as a ``run_date`` table.
+
+    ``days`` defaults to the calendar span of the lines.
+    """
     recs = snapshot_records(lines)
     per_id = recs.groupBy("run_date", "id").agg(
         F.count(F.lit(1)).alias("n"),
@@ -57,7 +60,7 @@ def bronze_facts_for(lines: DataFrame, listed: DataFrame) -> DataFrame:
         *[F.bool_or(f"has_{c}").alias(f"has_{c}") for c in REQUIRED_FIELDS],
         F.count_if(F.col("n") > 1).alias("repeated_ids"),
     )
-    days = calendar_days(lines)
+    days = calendar_days(lines) if days is None else days.select("run_date")
     listed = listed.select("run_date").distinct().withColumn("listed", F.lit(True))
     facts = days.join(listed, "run_date", "left").join(per_day, "run_date", "left")
     return facts.select(
@@ -93,8 +96,10 @@ def bronze_report(lines: DataFrame, objects: DataFrame, with_order: bool = False
     return Q.report(bronze_facts(lines, objects), "bronze", bronze_checks(), with_order)
 
 
-def bronze_report_for(lines: DataFrame, listed: DataFrame, with_order: bool = False) -> DataFrame:
-    return Q.report(bronze_facts_for(lines, listed), "bronze", bronze_checks(), with_order)
+def bronze_report_for(
+    lines: DataFrame, listed: DataFrame, with_order: bool = False, days: DataFrame | None = None
+) -> DataFrame:
+    return Q.report(bronze_facts_for(lines, listed, days), "bronze", bronze_checks(), with_order)
 
 
 def _stored(manifest: DataFrame) -> DataFrame:
@@ -193,3 +198,139 @@ def all_reports(
         .unionByName(silver_report(spark, lake, days, with_order))
         .unionByName(gold_report(spark, lake, days, with_order))
     )
+
+
+# Reference SQL (DuckDB) of the per-rule checks, over the table views; the
+# stored silver and gold are stated by what they must hold once read back.
+_BRONZE_DAY_FACTS = r"""
+, per_day AS (
+  SELECT run_date, count(*) AS records,
+         count(*) FILTER (WHERE id IS NULL) AS nulls_id,
+         count(*) FILTER (WHERE name IS NULL) AS nulls_name,
+         count(*) FILTER (WHERE brewery_type IS NULL) AS nulls_brewery_type,
+         count(*) FILTER (WHERE state IS NULL) AS nulls_state,
+         count(*) FILTER (WHERE city IS NULL) AS nulls_city,
+         bool_or(list_contains(keys, 'id')) AS has_id,
+         bool_or(list_contains(keys, 'name')) AS has_name,
+         bool_or(list_contains(keys, 'brewery_type')) AS has_brewery_type,
+         bool_or(list_contains(keys, 'state')) AS has_state,
+         bool_or(list_contains(keys, 'city')) AS has_city
+  FROM snapshot GROUP BY run_date
+),
+repeated AS (
+  SELECT run_date, count(*) AS repeated_ids FROM (
+    SELECT run_date, id FROM snapshot GROUP BY run_date, id HAVING count(*) > 1
+  ) GROUP BY run_date
+),
+facts AS (
+  SELECT s.run_date, coalesce(p.records, 0) AS records,
+         coalesce(nulls_id, 0) AS nulls_id, coalesce(nulls_name, 0) AS nulls_name,
+         coalesce(nulls_brewery_type, 0) AS nulls_brewery_type,
+         coalesce(nulls_state, 0) AS nulls_state, coalesce(nulls_city, 0) AS nulls_city,
+         coalesce(has_id, false) AS has_id, coalesce(has_name, false) AS has_name,
+         coalesce(has_brewery_type, false) AS has_brewery_type,
+         coalesce(has_state, false) AS has_state, coalesce(has_city, false) AS has_city,
+         coalesce(r.repeated_ids, 0) AS repeated_ids
+  FROM span s JOIN listed l USING (run_date)
+  LEFT JOIN per_day p USING (run_date) LEFT JOIN repeated r USING (run_date)
+)
+"""
+
+BRONZE_EXISTS_SQL = with_snapshot(r"""
+SELECT s.run_date, CAST(CASE WHEN l.run_date IS NULL THEN 1 ELSE 0 END AS BIGINT) AS violations,
+       CASE WHEN l.run_date IS NULL THEN 'fail' ELSE 'pass' END AS status
+FROM span s LEFT JOIN listed l USING (run_date)
+""")
+
+BRONZE_NON_EMPTY_SQL = with_snapshot(_BRONZE_DAY_FACTS + r"""
+SELECT run_date, records, CAST(CASE WHEN records = 0 THEN 1 ELSE 0 END AS BIGINT) AS violations,
+       CASE WHEN records = 0 THEN 'fail' ELSE 'pass' END AS status
+FROM facts
+""")
+
+BRONZE_REQUIRED_COLUMNS_SQL = with_snapshot(_BRONZE_DAY_FACTS + r"""
+, missing AS (
+  SELECT run_date, list_filter(['id', 'name', 'brewery_type', 'state', 'city'],
+           lambda c: NOT list_contains(list_value(
+             CASE WHEN has_id THEN 'id' END, CASE WHEN has_name THEN 'name' END,
+             CASE WHEN has_brewery_type THEN 'brewery_type' END,
+             CASE WHEN has_state THEN 'state' END, CASE WHEN has_city THEN 'city' END), c)) AS missing
+  FROM facts
+)
+SELECT run_date, missing, CAST(len(missing) AS BIGINT) AS violations,
+       CASE WHEN len(missing) > 0 THEN 'fail' ELSE 'pass' END AS status
+FROM missing
+""")
+
+BRONZE_NULL_PROFILE_SQL = with_snapshot(_BRONZE_DAY_FACTS + r"""
+, stacked AS (
+  SELECT run_date, records, 'id' AS "column", nulls_id AS nulls FROM facts
+  UNION ALL SELECT run_date, records, 'name', nulls_name FROM facts
+  UNION ALL SELECT run_date, records, 'brewery_type', nulls_brewery_type FROM facts
+  UNION ALL SELECT run_date, records, 'state', nulls_state FROM facts
+  UNION ALL SELECT run_date, records, 'city', nulls_city FROM facts
+)
+SELECT run_date, "column", records, nulls, CASE WHEN nulls > 0 THEN 'warn' ELSE 'pass' END AS status
+FROM stacked
+""")
+
+BRONZE_UNIQUE_ID_SQL = with_snapshot(_BRONZE_DAY_FACTS + r"""
+SELECT run_date, repeated_ids AS violations, CASE WHEN repeated_ids > 0 THEN 'fail' ELSE 'pass' END AS status
+FROM facts
+""")
+
+_STORED_DAYS = r"""
+, stored AS (SELECT DISTINCT run_date FROM snapshot)
+"""
+
+SILVER_NON_EMPTY_SQL = with_snapshot(r"""
+, rows_ AS (SELECT run_date, count(*) AS n FROM silver GROUP BY run_date)
+SELECT s.run_date, coalesce(r.n, 0) AS rows,
+       CAST(CASE WHEN coalesce(r.n, 0) = 0 THEN 1 ELSE 0 END AS BIGINT) AS violations,
+       CASE WHEN coalesce(r.n, 0) = 0 THEN 'fail' ELSE 'pass' END AS status
+FROM span s LEFT JOIN rows_ r USING (run_date)
+""")
+
+SILVER_STATE_NOT_NULL_SQL = with_snapshot(_STORED_DAYS + r"""
+, v AS (SELECT run_date, count(*) FILTER (WHERE state IS NULL) AS n FROM silver GROUP BY run_date)
+SELECT d.run_date, coalesce(v.n, 0) AS violations, CASE WHEN coalesce(v.n, 0) > 0 THEN 'fail' ELSE 'pass' END AS status
+FROM stored d LEFT JOIN v USING (run_date)
+""")
+
+SILVER_TYPE_NOT_NULL_SQL = with_snapshot(_STORED_DAYS + r"""
+, v AS (SELECT run_date, count(*) FILTER (WHERE brewery_type IS NULL) AS n FROM silver GROUP BY run_date)
+SELECT d.run_date, coalesce(v.n, 0) AS violations, CASE WHEN coalesce(v.n, 0) > 0 THEN 'fail' ELSE 'pass' END AS status
+FROM stored d LEFT JOIN v USING (run_date)
+""")
+
+SILVER_UNIQUE_ID_SQL = with_snapshot(_STORED_DAYS + r"""
+, v AS (SELECT run_date, count(*) AS n FROM (
+          SELECT run_date, id FROM silver GROUP BY run_date, id HAVING count(*) > 1) GROUP BY run_date)
+SELECT d.run_date, coalesce(v.n, 0) AS violations, CASE WHEN coalesce(v.n, 0) > 0 THEN 'fail' ELSE 'pass' END AS status
+FROM stored d LEFT JOIN v USING (run_date)
+""")
+
+GOLD_NON_EMPTY_SQL = with_snapshot(r"""
+, rows_ AS (SELECT run_date, count(*) AS n FROM gold GROUP BY run_date)
+SELECT s.run_date, coalesce(r.n, 0) AS rows,
+       CAST(CASE WHEN coalesce(r.n, 0) = 0 THEN 1 ELSE 0 END AS BIGINT) AS violations,
+       CASE WHEN coalesce(r.n, 0) = 0 THEN 'fail' ELSE 'pass' END AS status
+FROM span s LEFT JOIN rows_ r USING (run_date)
+""")
+
+GOLD_REQUIRED_COLUMNS_SQL = with_snapshot(_STORED_DAYS + r"""
+SELECT run_date, []::VARCHAR[] AS missing, CAST(0 AS BIGINT) AS violations, 'pass' AS status FROM stored
+""")
+
+GOLD_POSITIVE_COUNT_SQL = with_snapshot(_STORED_DAYS + r"""
+, v AS (SELECT run_date, count(*) FILTER (WHERE count <= 0) AS n FROM gold GROUP BY run_date)
+SELECT d.run_date, coalesce(v.n, 0) AS violations, CASE WHEN coalesce(v.n, 0) > 0 THEN 'fail' ELSE 'pass' END AS status
+FROM stored d LEFT JOIN v USING (run_date)
+""")
+
+GOLD_UNIQUE_GRAIN_SQL = with_snapshot(_STORED_DAYS + r"""
+, v AS (SELECT run_date, count(*) AS n FROM (
+          SELECT run_date, state, brewery_type FROM gold GROUP BY ALL HAVING count(*) > 1) GROUP BY run_date)
+SELECT d.run_date, coalesce(v.n, 0) AS violations, CASE WHEN coalesce(v.n, 0) > 0 THEN 'fail' ELSE 'pass' END AS status
+FROM stored d LEFT JOIN v USING (run_date)
+""")

@@ -87,3 +87,60 @@ def keep_landing(per_landing: DataFrame, lines: DataFrame, which: str = LATEST)
     so a landing made only of blank lines still replaces an earlier one.
     """
     return per_landing.join(landings(lines, which), ["run_date", "landed_at"], "left_semi")
+
+
+# Reference SQL (DuckDB) of the snapshot records, as common table expressions:
+# each date's latest landing, blank lines skipped, the five fields read by
+# exact key from JSON objects only.  Queries over the layers build on it.
+SNAPSHOT_RECORDS_SQL = r"""
+latest AS (
+  SELECT run_date, landed_at, line_no, line FROM bronze_lines
+  QUALIFY landed_at = {landing}
+),
+parsed AS (
+  SELECT run_date, landed_at, line_no, line,
+         CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS is_object
+  FROM latest
+  WHERE NOT regexp_matches(line, '^\s*$')
+),
+snapshot AS (
+  SELECT run_date, landed_at, line_no, line, NOT is_object AS malformed,
+         CASE WHEN is_object THEN json_keys(line) ELSE []::VARCHAR[] END AS keys,
+         CASE WHEN is_object THEN json_extract_string(line, '$.id') END AS id,
+         CASE WHEN is_object THEN json_extract_string(line, '$.name') END AS name,
+         CASE WHEN is_object THEN json_extract_string(line, '$.brewery_type') END AS brewery_type,
+         CASE WHEN is_object THEN json_extract_string(line, '$.state') END AS state,
+         CASE WHEN is_object THEN json_extract_string(line, '$.city') END AS city
+  FROM parsed
+),
+silver AS (
+  SELECT run_date, id, name, brewery_type, NULLIF(state, '') AS state, city
+  FROM snapshot WHERE state IS NOT NULL
+),
+gold AS (
+  SELECT run_date, state, brewery_type, count(*) AS count
+  FROM silver GROUP BY run_date, state, brewery_type
+),
+span AS (
+  SELECT strftime(d, '%Y%m%d') AS run_date
+  FROM (SELECT min(strptime(run_date, '%Y%m%d')) AS lo, max(strptime(run_date, '%Y%m%d')) AS hi
+        FROM bronze_lines) b,
+       generate_series(b.lo, b.hi, INTERVAL 1 DAY) g(d)
+),
+listed AS (
+  SELECT DISTINCT substr(key, 15, 8) AS run_date FROM bronze_objects
+  WHERE regexp_full_match(key, 'breweries_raw_[0-9]{8}\.json')
+    AND strftime(try_strptime(substr(key, 15, 8), '%Y%m%d'), '%Y%m%d') = substr(key, 15, 8)
+)
+"""
+
+
+LATEST_LANDING_SQL = "max(landed_at) OVER (PARTITION BY run_date)"
+
+
+def with_snapshot(sql: str, landing: str = LATEST_LANDING_SQL) -> str:
+    """Prefix a query over ``snapshot``/``silver``/``gold``/``span``/``listed`` with their CTEs.
+
+    ``landing`` is the SQL expression of the ``landed_at`` each date keeps.
+    """
+    return "WITH " + SNAPSHOT_RECORDS_SQL.strip().replace("{landing}", landing) + "\n" + sql
