@@ -428,3 +428,47 @@ def daily_run(spark: SparkSession, tables_dir: str, run_date: str = DAILY_RUN_DA
 
     pages = read_fetch_log(spark, tables_dir)
     return run_date_end_to_end(spark, pages, Lake.fresh(spark, "daily"), run_date)
+
+
+# --- streams -----------------------------------------------------------------------
+
+
+def _table_glob(tables_dir: str, name: str) -> str:
+    """A glob naming one table file, as a file stream source needs a pattern or folder."""
+    return f"{tables_dir.rstrip('/')}/{name}[.]parquet"
+
+
+def stream_bronze_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold counts kept from bronze lines read as a stream; returns the final table."""
+    from strata.streaming import bronze_stream as BS
+
+    lake = Lake.fresh(spark, "stream-gold")
+    lines = BS.read_lines_stream(spark, _table_glob(tables_dir, "bronze_lines"))
+    result = lake.path("gold_stream")
+    BS.run_to_end(BS.start(BS.gold_count_updates(lines), BS.gold_from_updates, result, lake.path("_checkpoints", "gold")))
+    return spark.read.parquet(result)
+
+
+def stream_bronze_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-date null counts of the required fields kept from bronze lines read as a stream."""
+    from strata.streaming import bronze_stream as BS
+
+    lake = Lake.fresh(spark, "stream-nulls")
+    lines = BS.read_lines_stream(spark, _table_glob(tables_dir, "bronze_lines"))
+    result = lake.path("null_profile_stream")
+    BS.run_to_end(
+        BS.start(BS.null_profile_updates(lines), BS.null_profile_from_updates, result, lake.path("_checkpoints", "nulls"))
+    )
+    return spark.read.parquet(result)
+
+
+def stream_pages_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze records landed from the fetch log read as a stream; returns the landed records."""
+    from strata.streaming import bronze_stream as BS
+    from strata.streaming import pages_stream as PS
+
+    lake = Lake.fresh(spark, "stream-pages")
+    pages = PS.read_pages_stream(spark, _table_glob(tables_dir, "api_pages"))
+    root = lake.path("bronze_stream")
+    BS.run_to_end(PS.start(pages, spark, root, lake.path("_checkpoints", "pages")))
+    return PS.landed_bronze(spark, root)
