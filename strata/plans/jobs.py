@@ -472,3 +472,17 @@ def stream_pages_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = lake.path("bronze_stream")
     BS.run_to_end(PS.start(pages, spark, root, lake.path("_checkpoints", "pages")))
     return PS.landed_bronze(spark, root)
+
+
+# --- imputation --------------------------------------------------------------------
+
+
+def brewery_type_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict a brewery type for every silver record that lacks one."""
+    from strata.plans.imputation import impute_types
+    from strata.plans.layers import silver_rows
+    from strata.sources.bronze import snapshot_records
+
+    lines = read_bronze_lines(spark, tables_dir)
+    silver = silver_rows(snapshot_records(lines)).withColumn("state", F.nullif(F.col("state"), F.lit("")))
+    return impute_types(silver)
