@@ -30,17 +30,22 @@ def _status(violations, severity: str = Q.ERROR):
 
 
 def _built_lake(
-    spark: SparkSession, tables_dir: str, name: str, lake: Lake | None = None
+    spark: SparkSession, tables_dir: str, name: str, lake: Lake | None = None, gold: bool = True
 ) -> tuple[DataFrame, Lake, list[str]]:
-    """The bronze lines and a lake with every date's silver and gold.
+    """The bronze lines and a lake with every date's silver (and gold, unless ``gold=False``).
 
     A job given a ``lake`` whose layers were already built from the same
     tables reads them instead of building its own.
     """
+    from strata.plans.layers import build_silver
+
     lines = read_bronze_lines(spark, tables_dir)
     if lake is not None:
         return lines, lake, []
     lake = Lake.fresh(spark, name)
+    if not gold:
+        written = build_silver(spark, lines, lake)
+        return lines, lake, sorted(r["run_date"] for r in written.select("run_date").collect())
     dates = build_layers(spark, lines, lake)
     return lines, lake, dates
 
@@ -157,7 +162,7 @@ def silver_null_type_rows(spark: SparkSession, tables_dir: str, lake: Lake | Non
     """Stored silver rows without a brewery type."""
     from strata.plans.layer_reports import silver_null_type_rows as null_types
 
-    _, lake, _ = _built_lake(spark, tables_dir, "silver-null-type", lake)
+    _, lake, _ = _built_lake(spark, tables_dir, "silver-null-type", lake, gold=False)
     return null_types(spark, lake)
 
 
@@ -165,20 +170,22 @@ def silver_partition_inventory(spark: SparkSession, tables_dir: str, lake: Lake
     """Stored silver rows per date and state partition."""
     from strata.plans.layer_reports import silver_partition_inventory as inventory
 
-    _, lake, _ = _built_lake(spark, tables_dir, "silver-inventory", lake)
+    _, lake, _ = _built_lake(spark, tables_dir, "silver-inventory", lake, gold=False)
     return inventory(spark, lake)
 
 
 # --- silver and gold checks ------------------------------------------------------
 
 
-def _days_and_lake(spark: SparkSession, tables_dir: str, name: str, lake: Lake | None = None):
-    lines, lake, _ = _built_lake(spark, tables_dir, name, lake)
+def _days_and_lake(
+    spark: SparkSession, tables_dir: str, name: str, lake: Lake | None = None, gold: bool = True
+):
+    lines, lake, _ = _built_lake(spark, tables_dir, name, lake, gold)
     return calendar_days(lines), lake
 
 
 def validate_silver(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
-    days, lake = _days_and_lake(spark, tables_dir, "validate-silver", lake)
+    days, lake = _days_and_lake(spark, tables_dir, "validate-silver", lake, gold=False)
     return V.silver_report(spark, lake, days)
 
 
@@ -188,14 +195,14 @@ def validate_gold(spark: SparkSession, tables_dir: str, lake: Lake | None = None
 
 
 def silver_non_empty_check(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
-    days, lake = _days_and_lake(spark, tables_dir, "silver-non-empty", lake)
+    days, lake = _days_and_lake(spark, tables_dir, "silver-non-empty", lake, gold=False)
     f = V.silver_facts(spark, lake, days)
     v = F.when(~F.col("stored") | (F.col("rows") == 0), 1).otherwise(0).cast("bigint")
     return f.select("run_date", "rows", v.alias("violations"), _status(v).alias("status"))
 
 
 def _silver_stored_check(spark, tables_dir, name, column, lake=None):
-    days, lake = _days_and_lake(spark, tables_dir, name, lake)
+    days, lake = _days_and_lake(spark, tables_dir, name, lake, gold=False)
     f = V.silver_facts(spark, lake, days).where("stored")
     v = F.col(column)
     return f.select("run_date", v.alias("violations"), _status(v).alias("status"))

@@ -12,7 +12,8 @@ a time, so the input is never rescanned per date and a failure while staging
 leaves every stored table as it was.
 
 Committed tables are listed in ``<root>/_manifest``: one row per date with
-the rows stored and the column names as stored.  Readers trust only listed
+the rows written (counted by the write itself when the dates are known
+beforehand, else null) and the column names as stored.  Readers trust only listed
 tables, so a date whose write was interrupted reads as missing until it is
 written again, and an empty table -- which leaves no data file to discover --
 still exists.
@@ -71,8 +72,9 @@ def _write_one(
     run_date: str,
     partition_by: Sequence[str],
     fmt: str,
-) -> tuple[str, int, list[str]]:
-    out = _ordered(df, partition_by)
+) -> tuple[str, int | None, list[str]]:
+    obs = Observation(f"rows_{run_date}")
+    out = _ordered(df, partition_by).observe(obs, F.count(F.lit(1)).alias("rows"))
     if partition_by:
         out = out.hint("rebalance", *partition_by)
     (
@@ -82,7 +84,16 @@ def _write_one(
         .partitionBy(*partition_by)
         .save(f"{root.rstrip('/')}/{DATE_DIR}={run_date}")
     )
-    return run_date, -1, list(out.columns)
+    rows = (_observed(obs) or {}).get("rows")
+    return run_date, None if rows is None else int(rows), list(out.columns)
+
+
+def _observed(obs: Observation) -> dict | None:
+    """An observation's metrics, or None when the observed plan produced none."""
+    try:
+        return obs.get
+    except Exception:
+        return None
 
 
 def _existing_dates(spark: SparkSession, root: str) -> set[str]:
@@ -100,25 +111,6 @@ def _existing_dates(spark: SparkSession, root: str) -> set[str]:
     return found
 
 
-def _written_rows(spark: SparkSession, root: str, dates: Sequence[str], fmt: str) -> dict[str, int]:
-    """Rows stored per date, counted from the written files (no data column is read)."""
-    if not dates:
-        return {}
-    try:
-        stored = (
-            spark.read.format(fmt)
-            .schema(StructType([StructField(DATE_DIR, StringType())]))
-            .load(root)
-            .where(F.col(DATE_DIR).isin(list(dates)))
-            .groupBy(DATE_DIR)
-            .count()
-            .collect()
-        )
-    except AnalysisException:
-        return {}
-    return {r[DATE_DIR]: int(r["count"]) for r in stored}
-
-
 def write_dated_tables(
     spark: SparkSession,
     df: DataFrame,
@@ -167,8 +159,17 @@ def write_dated_tables(
         old = [d for d in dates if d in existing]
         src = df.where(F.col(date_col).isin(fresh)) if fresh else None
 
+    counted = Observation("rows_written")
+    counts: dict[str, int] = {}
     if src is not None:
         out = finish(src).select(*body_cols, F.col(date_col).alias(DATE_DIR))
+        if fresh:
+            # Rows per date, counted by the write itself; one aggregate per
+            # date, so it stays small for a calendar of dates.
+            out = out.observe(
+                counted,
+                *[F.count_if(F.col(DATE_DIR) == d).alias(d) for d in fresh],
+            )
         out = _ordered(out, [DATE_DIR, *partition_by])
         columns = [c for c in out.columns if c != DATE_DIR]
         # Rebalance by the partition columns so each partition folder gets few
@@ -184,12 +185,19 @@ def write_dated_tables(
             .save(root)
         )
         if fresh is None:
-            fresh = sorted(validate_run_date(d) for d in (seen.get or {}).get("dates", []))
+            observed = _observed(seen)
+            if observed is None:
+                # Nothing reached the writer, so the metric was never produced.
+                observed = {"dates": [r[0] for r in df.select(date_col).distinct().collect()]}
+            fresh = sorted(validate_run_date(d) for d in observed.get("dates") or [])
             dates = fresh
+        else:
+            counts.update({d: int(n) for d, n in (_observed(counted) or {}).items()})
 
     if len(old) == 1:
         one = finish(df.where(F.col(date_col) == old[0]).select(*body_cols))
-        columns = _write_one(one, root, old[0], partition_by, fmt)[2]
+        _, n, columns = _write_one(one, root, old[0], partition_by, fmt)
+        counts[old[0]] = n
     elif old:
         stage = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
         staged = df.where(F.col(date_col).isin(old)).select(
@@ -209,14 +217,14 @@ def write_dated_tables(
         with ThreadPoolExecutor(max_workers=max(1, parallel_dates)) as pool:
             results = list(pool.map(commit, old))
         columns = results[0][2]
+        counts.update({d: n for d, n, _ in results})
         remove_own_folder(spark, stage)
 
     if not dates:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
-    counts = _written_rows(spark, root, dates, fmt)
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     manifest = spark.createDataFrame(
-        [(d, counts.get(d, 0), list(columns), now) for d in dates], MANIFEST_SCHEMA
+        [(d, counts.get(d), list(columns), now) for d in dates], MANIFEST_SCHEMA
     )
     (
         manifest.withColumn(DATE_DIR, F.col("run_date"))
