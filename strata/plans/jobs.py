@@ -493,3 +493,11 @@ def brewery_type_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_bronze_lines(spark, tables_dir)
     silver = silver_rows(snapshot_records(lines)).withColumn("state", F.nullif(F.col("state"), F.lit("")))
     return impute_types(silver)
+
+
+def gold_day_over_day(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Change of each (state, brewery_type) count between consecutive stored gold tables."""
+    from strata.plans.layer_reports import gold_day_over_day as changes
+
+    _, lake, _ = _built_lake(spark, tables_dir, "gold-changes", lake)
+    return changes(spark, lake)

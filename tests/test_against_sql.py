@@ -57,6 +57,7 @@ LAKE_CASES = [
     (jobs.gold_required_columns_check, V.GOLD_REQUIRED_COLUMNS_SQL),
     (jobs.gold_positive_count_check, V.GOLD_POSITIVE_COUNT_SQL),
     (jobs.gold_unique_grain_check, V.GOLD_UNIQUE_GRAIN_SQL),
+    (jobs.gold_day_over_day, LR.GOLD_DAY_OVER_DAY_SQL),
 ]
 
 
