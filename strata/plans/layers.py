@@ -106,6 +106,6 @@ def gold_manifest(spark: SparkSession, lake: Lake) -> DataFrame:
     return read_manifest(spark, lake.gold)
 
 
-# Reference SQL (DuckDB) of the stored layers as read back, over the table views.
+# Expected-result SQL (DuckDB) of the stored layers as read back, over the table views.
 SILVER_ROWS_SQL = with_snapshot("SELECT run_date, id, name, brewery_type, state, city FROM silver")
 GOLD_COUNTS_SQL = with_snapshot("SELECT run_date, state, brewery_type, count FROM gold")

@@ -163,7 +163,7 @@ def write_quarantine(spark: SparkSession, lines: DataFrame, lake: Lake) -> DataF
     return back.select(F.col("date").alias("run_date"), "landed_at", "line_no", "line")
 
 
-# Reference SQL (DuckDB) of the stored gold after the registered reprocessing
+# Expected-result SQL (DuckDB) of the stored gold after the registered reprocessing
 # job: every date from its earliest landing, 20261120 from its latest.
 REPROCESS_GOLD_SQL = with_snapshot(
     "SELECT run_date, state, brewery_type, count FROM gold",

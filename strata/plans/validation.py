@@ -200,7 +200,7 @@ def all_reports(
     )
 
 
-# Reference SQL (DuckDB) of the per-rule checks, over the table views; the
+# Expected-result SQL (DuckDB) of the per-rule checks, over the table views; the
 # stored silver and gold are stated by what they must hold once read back.
 _BRONZE_DAY_FACTS = r"""
 , per_day AS (

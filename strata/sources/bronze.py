@@ -89,7 +89,7 @@ def keep_landing(per_landing: DataFrame, lines: DataFrame, which: str = LATEST)
     return per_landing.join(landings(lines, which), ["run_date", "landed_at"], "left_semi")
 
 
-# Reference SQL (DuckDB) of the snapshot records, as common table expressions:
+# Expected-result SQL (DuckDB) of the snapshot records, as common table expressions:
 # each date's latest landing, blank lines skipped, the five fields read by
 # exact key from JSON objects only.  Queries over the layers build on it.
 SNAPSHOT_RECORDS_SQL = r"""

@@ -42,7 +42,7 @@ def spark():
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:
-    """Run reference SQL in DuckDB with each Parquet table as a view of its name."""
+    """Run expected-result SQL in DuckDB with each Parquet table as a view of its name."""
     con = duckdb.connect()
     for name in ("bronze_lines", "bronze_objects", "api_pages"):
         path = os.path.join(tables_dir, f"{name}.parquet")

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables.
+"""Each job against its expected-result SQL, run by DuckDB over the same tables.
 
 The dirty ``odd`` tables (nulls, repeated rows, repeated keys) and a regular
 scale are both checked, so a rule that always passes is caught.  Jobs that
@@ -81,13 +81,13 @@ def lakes(spark, data_dir):
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("job,sql", BRONZE_CASES, ids=[c[0].__name__ for c in BRONZE_CASES])
-def test_job_matches_reference_sql(spark, data_dir, scale, job, sql):
+def test_job_matches_expected_sql(spark, data_dir, scale, job, sql):
     tables = os.path.join(data_dir, scale)
     compare(job(spark, tables).collect(), tables, sql)
 
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("job,sql", LAKE_CASES, ids=[c[0].__name__ for c in LAKE_CASES])
-def test_stored_layer_job_matches_reference_sql(spark, data_dir, lakes, scale, job, sql):
+def test_stored_layer_job_matches_expected_sql(spark, data_dir, lakes, scale, job, sql):
     tables = os.path.join(data_dir, scale)
     compare(job(spark, tables, lake=lakes[scale]).collect(), tables, sql)
