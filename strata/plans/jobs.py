@@ -501,3 +501,11 @@ def gold_day_over_day(spark: SparkSession, tables_dir: str, lake: Lake | None =
 
     _, lake, _ = _built_lake(spark, tables_dir, "gold-changes", lake)
     return changes(spark, lake)
+
+
+def silver_type_trend(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Mix of normalised brewery types in each date's stored silver table."""
+    from strata.plans.layer_reports import silver_type_trend as trend
+
+    _, lake, _ = _built_lake(spark, tables_dir, "type-trend", lake, gold=False)
+    return trend(spark, lake)

@@ -19,6 +19,7 @@ from strata.plans import layers as L
 from strata.plans import lifecycle as LC
 from strata.plans import validation as V
 from strata.plans.layers import build_layers
+from strata.sources import jsonl as JL
 from strata.sources.bronze import read_bronze_lines
 from strata.sources.lake import Lake
 
@@ -41,6 +42,7 @@ BRONZE_CASES = [
     (jobs.bronze_to_silver, L.SILVER_ROWS_SQL),
     (jobs.silver_state_slice, LR.STATE_SLICE_SQL),
     (jobs.reprocess_date, LC.REPROCESS_GOLD_SQL),
+    (jobs.jsonl_snapshot_roundtrip, JL.ROUNDTRIP_NULLS_SQL),
 ]
 
 LAKE_CASES = [
@@ -58,6 +60,7 @@ LAKE_CASES = [
     (jobs.gold_positive_count_check, V.GOLD_POSITIVE_COUNT_SQL),
     (jobs.gold_unique_grain_check, V.GOLD_UNIQUE_GRAIN_SQL),
     (jobs.gold_day_over_day, LR.GOLD_DAY_OVER_DAY_SQL),
+    (jobs.silver_type_trend, LR.SILVER_TYPE_TREND_SQL),
 ]
 
 
