@@ -61,6 +61,31 @@ def manifest_path(root: str) -> str:
     return f"{root.rstrip('/')}/_manifest"
 
 
+# Inputs estimated below this size are spread over the cluster's cores by a
+# plain hash partitioning on the partition columns; larger ones are left to an
+# adaptive rebalance, which splits hot partitions and packs small ones.
+SMALL_WRITE_BYTES = 256 * 1024 * 1024
+
+# Task-side commit: each task moves its own files into place, so committing
+# thousands of partition folders is not serialised in the job commit.  Readers
+# trust only dates listed in the manifest, written after the data, so a job
+# that fails half-committed is never read.
+COMMIT_OPTIONS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
+
+def spread_for_write(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Partition rows by the output partition columns before a partitioned write.
+
+    Each output folder then gets its rows from one task (one file), except a
+    hot folder of a large input, which adaptive execution splits.
+    """
+    spark = df.sparkSession
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size <= SMALL_WRITE_BYTES:
+        return df.repartition(spark.sparkContext.defaultParallelism, *columns)
+    return df.hint("rebalance", *columns)
+
+
 def _ordered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     data_cols = [c for c in df.columns if c not in partition_by]
     return df.select(*data_cols, *partition_by)
@@ -76,9 +101,10 @@ def _write_one(
     obs = Observation(f"rows_{run_date}")
     out = _ordered(df, partition_by).observe(obs, F.count(F.lit(1)).alias("rows"))
     if partition_by:
-        out = out.hint("rebalance", *partition_by)
+        out = spread_for_write(out, partition_by)
     (
         out.write.format(fmt)
+        .options(**COMMIT_OPTIONS)
         .mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*partition_by)
@@ -178,8 +204,9 @@ def write_dated_tables(
         # None of these dates has a folder, so appending creates each table
         # whole without replacing anything.
         (
-            out.hint("rebalance", DATE_DIR, *partition_by)
+            spread_for_write(out, [DATE_DIR, *partition_by])
             .write.format(fmt)
+            .options(**COMMIT_OPTIONS)
             .mode("append")
             .partitionBy(DATE_DIR, *partition_by)
             .save(root)
@@ -203,9 +230,9 @@ def write_dated_tables(
         staged = df.where(F.col(date_col).isin(old)).select(
             *body_cols, F.col(date_col).alias(DATE_DIR)
         )
-        staged.hint("rebalance", DATE_DIR).write.format(fmt).mode("overwrite").partitionBy(
-            DATE_DIR
-        ).save(stage)
+        spread_for_write(staged, [DATE_DIR]).write.format(fmt).options(**COMMIT_OPTIONS).mode(
+            "overwrite"
+        ).partitionBy(DATE_DIR).save(stage)
         body_schema = StructType([f for f in df.schema.fields if f.name != date_col])
         stage_schema = StructType(body_schema.fields + [StructField(DATE_DIR, StringType())])
         reread = spark.read.format(fmt).schema(stage_schema).load(stage)

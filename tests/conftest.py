@@ -33,6 +33,9 @@ def spark():
         .config("spark.checkpoint.dir", shared)
         # Local runs only: skip the checksum side files of the local file system.
         .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+        # Local runs only: Hadoop's local file system starts a process per
+        # permission change; vfork makes each start cheaper.
+        .config("spark.driver.extraJavaOptions", "-Djdk.lang.Process.launchMechanism=VFORK")
         .config("spark.hadoop.fs.file.impl.disable.cache", "true")
         .getOrCreate()
     )
