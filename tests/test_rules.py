@@ -220,3 +220,47 @@ def test_day_without_states_still_gets_an_empty_table(spark):
     assert rep[("20250101", "non_empty")] == "pass"
     assert rep[("20250102", "non_empty")] == "fail" and rep[("20250102", "unique")] == "pass"
     assert rep[("20250103", "non_empty")] == "fail" and rep[("20250103", "unique")] == "skipped"
+
+
+def test_small_operators(spark):
+    from strata.functions.dates import run_date_key
+    from strata.operators.refine import (
+        filter_at_most,
+        filter_is_null,
+        groups_having_repeats,
+        is_empty_table,
+        project_columns,
+    )
+
+    df = spark.createDataFrame(
+        [("a", 1, "2025-01-02"), ("a", -1, None), ("b", None, "")], "k string, n bigint, d string"
+    )
+    assert project_columns(df, ["n", "k"]).columns == ["n", "k"]
+    with pytest.raises(ValueError):
+        project_columns(df, ["K"])
+    assert filter_is_null(df, "n").count() == 1
+    assert filter_at_most(df, "n", 0).count() == 1
+    assert [r["k"] for r in groups_having_repeats(df, ["k"]).collect()] == ["a"]
+    assert is_empty_table(df).first()["empty"] is False
+    assert is_empty_table(df.limit(0)).first()["empty"] is True
+    keys = df.select(run_date_key("d", F.lit("2025-03-04")).alias("key")).collect()
+    assert [r["key"] for r in keys] == ["20250102", "20250304", "20250304"]
+
+
+def test_jsonl_snapshot_keeps_all_null_fields(spark):
+    from strata.sources import jsonl
+    from strata.sources.bronze import parse_records
+
+    lines = lines_df(spark, [
+        ("20250101", T0, 0, '{"id": "1", "address_3": null, "n": 1}'),
+        ("20250101", T0, 1, '{"id": "2"}'),
+        ("20250101", T0, 2, '{"id": "3", "na'),
+    ])
+    lake = Lake.fresh(spark, "jsonl")
+    recs = parse_records(lines).select("run_date", "line", "fields")
+    jsonl.write_snapshots(jsonl.with_explicit_nulls(recs), lake.bronze)
+    nulls = {r["column"]: r["nulls"] for r in jsonl.column_nulls(jsonl.read_snapshots(spark, lake.bronze)).collect()}
+    assert nulls == {"id": 1, "address_3": 3, "n": 2}
+    inferred = jsonl.read_snapshot_inferred(spark, lake.bronze, "20250101")
+    assert sorted(inferred.columns) == ["address_3", "id", "n"]
+    assert inferred.count() == 3
