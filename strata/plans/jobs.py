@@ -135,6 +135,11 @@ def dropped_null_state_records(spark: SparkSession, tables_dir: str) -> DataFram
     return BR.dropped_null_state(read_bronze_lines(spark, tables_dir))
 
 
+def stale_snapshot_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date, whether its latest landing repeats the previous run date's lines."""
+    return BR.stale_snapshots(read_bronze_lines(spark, tables_dir))
+
+
 def approx_distinct_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return BR.approx_distinct_ids(read_bronze_lines(spark, tables_dir))
 

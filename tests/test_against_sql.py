@@ -43,6 +43,7 @@ BRONZE_CASES = [
     (jobs.silver_state_slice, LR.STATE_SLICE_SQL),
     (jobs.reprocess_date, LC.REPROCESS_GOLD_SQL),
     (jobs.jsonl_snapshot_roundtrip, JL.ROUNDTRIP_NULLS_SQL),
+    (jobs.stale_snapshot_alert, BR.STALE_SNAPSHOTS_SQL),
 ]
 
 LAKE_CASES = [
