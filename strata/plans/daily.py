@@ -46,10 +46,10 @@ def run_date_end_to_end(spark: SparkSession, pages: DataFrame, lake: Lake, run_d
     days = spark.createDataFrame([(run_date,)], "run_date string")
     listed = days if path_exists(spark, snapshot_dir) else days.limit(0)
     Q.write_report(V.bronze_report_for(lines.unionByName(_placeholder(spark, run_date)), listed), lake.reports("bronze"))
-    Q.write_report(V.silver_report(spark, lake, days), lake.reports("silver"))
-    Q.write_report(V.gold_report(spark, lake, days), lake.reports("gold"))
+    Q.write_report(V.silver_report(spark, lake, days, run_dates=[run_date]), lake.reports("silver"))
+    Q.write_report(V.gold_report(spark, lake, days, run_dates=[run_date]), lake.reports("gold"))
     if built:
-        write_metrics(gold_row_counts(spark, lake, days), lake.metrics("gold"))
+        write_metrics(gold_row_counts(spark, lake, days, only=[run_date]), lake.metrics("gold"))
     return read_gold(spark, lake, [run_date]).select("state", "brewery_type", "count")
 
 

@@ -346,17 +346,21 @@ def backfill_all_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_scorecard(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Per day: rules passed, warned, failed and skipped across the three layers."""
+    """Per day: rules passed, warned, failed and skipped across the three layers, in one aggregate."""
     lines, lake, _ = _built_lake(spark, tables_dir, "scorecard", lake)
     objects = read_table(spark, tables_dir, "bronze_objects")
     reports = V.all_reports(spark, lines, objects, lake)
-    per_layer = reports.groupBy("run_date").agg(
+    status = F.col("status")
+    return reports.groupBy("run_date").agg(
+        F.count_if(status == "pass").alias("passed"),
+        F.count_if(status == "warn").alias("warned"),
+        F.count_if(status == "fail").alias("failed"),
+        F.count_if(status == "skipped").alias("skipped"),
         *[
-            F.count_if((F.col("layer") == layer) & (F.col("status") == "fail")).alias(f"{layer}_failed")
+            F.count_if((F.col("layer") == layer) & (status == "fail")).alias(f"{layer}_failed")
             for layer in ("bronze", "silver", "gold")
-        ]
+        ],
     )
-    return Q.status_counts(reports).join(per_layer, "run_date")
 
 
 def first_failed_check(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:

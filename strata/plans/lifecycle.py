@@ -115,13 +115,15 @@ def _backfill_batch(
     # Quality reports of the batch's days, all three layers, kept as tables.
     bronze = V.bronze_report_for(batch_lines, V.listed_dates(objects), days=batch_days)
     Q.write_report(bronze, lake.reports("bronze"))
-    Q.write_report(V.silver_report(spark, lake, batch_days), lake.reports("silver"))
-    Q.write_report(V.gold_report(spark, lake, batch_days), lake.reports("gold"))
-    metrics = gold_row_counts(spark, lake, spark.createDataFrame([(d,) for d in built] or [], "run_date string"))
+    Q.write_report(V.silver_report(spark, lake, batch_days, run_dates=batch), lake.reports("silver"))
+    Q.write_report(V.gold_report(spark, lake, batch_days, run_dates=batch), lake.reports("gold"))
+    metrics = gold_row_counts(
+        spark, lake, spark.createDataFrame([(d,) for d in built] or [], "run_date string"), only=built
+    )
     if built:
         write_metrics(metrics, lake.metrics("gold"))
-    silver_rows = V.silver_facts(spark, lake, batch_days).select("run_date", "rows")
-    gold_rows = V.gold_facts(spark, lake, batch_days).select("run_date", F.col("rows").alias("gold_rows"))
+    silver_rows = V.silver_facts(spark, lake, batch_days, batch).select("run_date", "rows")
+    gold_rows = V.gold_facts(spark, lake, batch_days, batch).select("run_date", F.col("rows").alias("gold_rows"))
     built_df = spark.createDataFrame([(d, True) for d in built] or [], "run_date string, built boolean")
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     rows = (

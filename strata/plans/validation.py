@@ -106,9 +106,14 @@ def _stored(manifest: DataFrame) -> DataFrame:
     return manifest.select("run_date", F.lit(True).alias("stored"), F.col("columns"))
 
 
-def silver_facts(spark: SparkSession, lake: Lake, days: DataFrame) -> DataFrame:
-    """One row per day: stored or not, rows, null states and types, repeated ids."""
-    silver = read_silver(spark, lake)
+def silver_facts(
+    spark: SparkSession, lake: Lake, days: DataFrame, run_dates: Sequence[str] | None = None
+) -> DataFrame:
+    """One row per day: stored or not, rows, null states and types, repeated ids.
+
+    ``run_dates``, when the days are known, limits the read to their tables.
+    """
+    silver = read_silver(spark, lake, run_dates)
     per_id = silver.groupBy("run_date", "id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("state").isNull()).alias("null_state"),
@@ -143,13 +148,18 @@ def silver_checks() -> list[Q.Check]:
     ]
 
 
-def silver_report(spark: SparkSession, lake: Lake, days: DataFrame, with_order: bool = False) -> DataFrame:
-    return Q.report(silver_facts(spark, lake, days), "silver", silver_checks(), with_order)
+def silver_report(
+    spark: SparkSession, lake: Lake, days: DataFrame, with_order: bool = False,
+    run_dates: Sequence[str] | None = None,
+) -> DataFrame:
+    return Q.report(silver_facts(spark, lake, days, run_dates), "silver", silver_checks(), with_order)
 
 
-def gold_facts(spark: SparkSession, lake: Lake, days: DataFrame) -> DataFrame:
+def gold_facts(
+    spark: SparkSession, lake: Lake, days: DataFrame, run_dates: Sequence[str] | None = None
+) -> DataFrame:
     """One row per day: stored or not, its columns, rows, non-positive counts, repeated pairs."""
-    gold = read_gold(spark, lake)
+    gold = read_gold(spark, lake, run_dates)
     per_pair = gold.groupBy("run_date", "state", "brewery_type").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("count") <= 0).alias("non_positive"),
@@ -184,8 +194,11 @@ def gold_checks() -> list[Q.Check]:
     ]
 
 
-def gold_report(spark: SparkSession, lake: Lake, days: DataFrame, with_order: bool = False) -> DataFrame:
-    return Q.report(gold_facts(spark, lake, days), "gold", gold_checks(), with_order)
+def gold_report(
+    spark: SparkSession, lake: Lake, days: DataFrame, with_order: bool = False,
+    run_dates: Sequence[str] | None = None,
+) -> DataFrame:
+    return Q.report(gold_facts(spark, lake, days, run_dates), "gold", gold_checks(), with_order)
 
 
 def all_reports(

@@ -290,7 +290,8 @@ def read_dated_tables(
     ``schema`` names the table's columns, partition columns included; it is
     declared so that partition values stay the exact text written (``01`` and
     ``1`` stay apart) and no inference pass runs.  Filters on ``run_date`` or
-    on partition columns prune directories.
+    on partition columns prune directories; with ``run_dates`` only those
+    dates' folders are listed at all.
     """
     names = [f.name for f in schema.fields]
     data_fields = [f for f in schema.fields if f.name not in partition_by]
@@ -299,16 +300,20 @@ def read_dated_tables(
         data_fields + [StructField(DATE_DIR, StringType())] + part_fields
     )
     committed = read_manifest(spark, root).select("run_date")
-    if run_dates is not None:
-        committed = committed.where(F.col("run_date").isin(list(run_dates)))
+    empty = spark.createDataFrame([], StructType([StructField("run_date", StringType())] + schema.fields))
+    reader = spark.read.format(fmt).schema(file_schema).option("basePath", root)
     try:
-        data = spark.read.format(fmt).schema(file_schema).load(root)
+        if run_dates is None:
+            data = reader.load(root)
+        else:
+            # List only the requested dates' folders, not the whole root.
+            wanted = sorted(set(run_dates) & _existing_dates(spark, root))
+            if not wanted:
+                return empty
+            committed = committed.where(F.col("run_date").isin(wanted))
+            data = reader.load([f"{root.rstrip('/')}/{DATE_DIR}={d}" for d in wanted])
     except AnalysisException:
-        return spark.createDataFrame(
-            [], StructType([StructField("run_date", StringType())] + schema.fields)
-        )
-    if run_dates is not None:
-        data = data.where(F.col(DATE_DIR).isin(list(run_dates)))
+        return empty
     data = data.withColumnRenamed(DATE_DIR, "run_date")
     # The manifest has one row per date, so this join stays a broadcast of a
     # table as long as the calendar.
