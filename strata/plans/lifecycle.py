@@ -23,7 +23,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from strata.functions.dates import calendar_days, validate_run_date
 from strata.operators import quality as Q
 from strata.plans import validation as V
-from strata.plans.layer_reports import gold_row_counts, write_metrics
+from strata.plans.layer_reports import write_metrics
 from strata.plans.layers import build_layers, read_gold
 from strata.sources.bronze import EARLIEST, LATEST, landing_lines, parse_records, with_snapshot
 from strata.sources.lake import Lake
@@ -112,24 +112,25 @@ def _backfill_batch(
     batch_lines = lines.where(F.col("run_date").isin(list(batch)))
     built = build_layers(spark, batch_lines, lake, LATEST)
     batch_days = spark.createDataFrame([(d,) for d in batch], "run_date string")
-    # Quality reports of the batch's days, all three layers, kept as tables.
+    # Facts of the batch's stored tables: one row per day, kept in memory
+    # because the reports, the metric and the progress rows all read them.
+    silver = V.silver_facts(spark, lake, batch_days, batch).cache()
+    gold = V.gold_facts(spark, lake, batch_days, batch).cache()
     bronze = V.bronze_report_for(batch_lines, V.listed_dates(objects), days=batch_days)
     Q.write_report(bronze, lake.reports("bronze"))
-    Q.write_report(V.silver_report(spark, lake, batch_days, run_dates=batch), lake.reports("silver"))
-    Q.write_report(V.gold_report(spark, lake, batch_days, run_dates=batch), lake.reports("gold"))
-    metrics = gold_row_counts(
-        spark, lake, spark.createDataFrame([(d,) for d in built] or [], "run_date string"), only=built
-    )
+    Q.write_report(Q.report(silver, "silver", V.silver_checks()), lake.reports("silver"))
+    Q.write_report(Q.report(gold, "gold", V.gold_checks()), lake.reports("gold"))
+    built_df = spark.createDataFrame([(d, True) for d in built] or [], "run_date string, built boolean")
     if built:
+        metrics = gold.join(built_df, "run_date", "left_semi").select(
+            "run_date", F.col("rows").alias("gold_rows"), F.current_timestamp().alias("measured_at")
+        )
         write_metrics(metrics, lake.metrics("gold"))
-    silver_rows = V.silver_facts(spark, lake, batch_days, batch).select("run_date", "rows")
-    gold_rows = V.gold_facts(spark, lake, batch_days, batch).select("run_date", F.col("rows").alias("gold_rows"))
-    built_df = spark.createDataFrame([(d, True) for d in built] or [], "run_date string, built boolean")
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     rows = (
         batch_days.join(built_df, "run_date", "left")
-        .join(silver_rows, "run_date", "left")
-        .join(gold_rows, "run_date", "left")
+        .join(silver.select("run_date", "rows"), "run_date", "left")
+        .join(gold.select("run_date", F.col("rows").alias("gold_rows")), "run_date", "left")
         .select(
             "run_date",
             F.when(F.col("built"), BUILT).otherwise(NO_DATA).alias("status"),
@@ -139,6 +140,8 @@ def _backfill_batch(
         )
     )
     _record_progress(spark, lake, rows)
+    silver.unpersist()
+    gold.unpersist()
 
 
 def write_quarantine(spark: SparkSession, lines: DataFrame, lake: Lake) -> DataFrame:
