@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strata.functions.dates import validate_run_date
 from strata.operators import quality as Q
 from strata.plans import validation as V
-from strata.plans.ingest import land_snapshots, landed_records
+from strata.plans.ingest import land_snapshots, landed_records, stage_records
 from strata.plans.layer_reports import gold_row_counts, write_metrics
 from strata.plans.layers import build_layers, read_gold
 from strata.sources import jsonl
@@ -39,7 +39,7 @@ def run_date_end_to_end(spark: SparkSession, pages: DataFrame, lake: Lake, run_d
     """Land, refine, summarise, check and measure one run date; return its stored gold."""
     validate_run_date(run_date)
     day_pages = pages.where(F.col("run_date") == run_date)
-    land_snapshots(spark, landed_records(day_pages), lake)
+    land_snapshots(spark, stage_records(spark, landed_records(day_pages), lake), lake)
     snapshot_dir = f"{lake.bronze}/date={run_date}"
     lines = stored_bronze_lines(spark, lake, run_date)
     built = build_layers(spark, lines, lake, run_dates=[run_date]) if path_exists(spark, snapshot_dir) else []

@@ -417,22 +417,22 @@ def page_union_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_bronze_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every date whose sources all succeeded as a JSON Lines snapshot; return its records."""
-    from strata.plans.ingest import land_snapshots, landed_records
+    from strata.plans.ingest import land_snapshots, landed_records, stage_records
     from strata.sources.fetchlog import read_fetch_log
 
-    recs = landed_records(read_fetch_log(spark, tables_dir))
     lake = Lake.fresh(spark, "ingest")
+    recs = stage_records(spark, landed_records(read_fetch_log(spark, tables_dir)), lake)
     land_snapshots(spark, recs, lake)
     return recs.select("run_date", "source", "page", "pos", "id", "name", "brewery_type", "state", "city")
 
 
 def ingest_with_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land each date from the first successful try of each source, within six tries."""
-    from strata.plans.ingest import DEFAULT_MAX_TRIES, land_snapshots, landed_records
+    from strata.plans.ingest import DEFAULT_MAX_TRIES, land_snapshots, landed_records, stage_records
     from strata.sources.fetchlog import read_fetch_log
 
-    recs = landed_records(read_fetch_log(spark, tables_dir), DEFAULT_MAX_TRIES)
     lake = Lake.fresh(spark, "ingest-retries")
+    recs = stage_records(spark, landed_records(read_fetch_log(spark, tables_dir), DEFAULT_MAX_TRIES), lake)
     land_snapshots(spark, recs, lake)
     return recs.select("run_date", "source", "attempt", "page", "pos", "id", "state", "brewery_type")
 
