@@ -198,11 +198,9 @@ def write_dated_tables(
             )
         out = _ordered(out, [DATE_DIR, *partition_by])
         columns = [c for c in out.columns if c != DATE_DIR]
-        # Rebalance by the partition columns so each partition folder gets few
-        # files; adaptive execution splits a hot date or state over several
-        # tasks and packs small ones together.
-        # None of these dates has a folder, so appending creates each table
-        # whole without replacing anything.
+        # Partition rows by date and state so each folder gets one file (a hot
+        # folder of a large input is split), then append: none of these dates
+        # has a folder, so each table is created whole and nothing is replaced.
         (
             spread_for_write(out, [DATE_DIR, *partition_by])
             .write.format(fmt)
