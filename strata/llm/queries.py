@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import quality
+from strata.llm import langid, quality, simhash
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -20,3 +20,18 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _table(spark, sf_dir, "documents")
     judged = quality.judge(docs, quality.language_mixes(docs), out="quality")
     return judged.select("doc_id", "quality.*")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language; a quarter of the documents is held out from the training."""
+    docs = _table(spark, sf_dir, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    model = langid.fit(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), langid.identify("text", model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.spans")
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's fingerprint over three-word shingles and its near-duplicate group."""
+    found = simhash.near_duplicates(_table(spark, sf_dir, "documents"), shingle_words=3, max_distance=2)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
