@@ -5,10 +5,12 @@ Every function takes ``(spark, sf_dir)`` and covers the whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import langid, quality, simhash
+from strata.llm import langid, packing, pii, quality, simhash
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -35,3 +37,17 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint over three-word shingles and its near-duplicate group."""
     found = simhash.near_duplicates(_table(spark, sf_dir, "documents"), shingle_words=3, max_distance=2)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def pseudonymised_documents(spark: SparkSession, sf_dir: str, key: str = "strata") -> DataFrame:
+    """Every document with its personal values replaced, and how many there were."""
+    docs = _table(spark, sf_dir, "documents")
+    return pii.pseudonymise(docs, key, count="n_replaced").select("doc_id", "text", "n_replaced")
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each document's tokens lie in training sequences of at most 1024 tokens."""
+    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    pieces = packing.cut_into_pieces(docs, vocabulary, end_id=2, capacity=1024)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=1024)
