@@ -48,9 +48,13 @@ class Table:
 
 
 def probed(chances: np.ndarray, miss: float) -> np.ndarray:
-    """Buckets to visit: the likeliest first, until the others hold at most ``miss``."""
+    """Buckets to visit: the likeliest first, until the others hold at most a share ``miss``.
+
+    The share is one of all buckets that have rows, as a neighbour must lie in one of them.
+    """
     order = np.argsort(chances, axis=1)
-    left = np.cumsum(np.take_along_axis(chances, order, axis=1), axis=1) > miss
+    held = np.cumsum(np.take_along_axis(chances, order, axis=1), axis=1)
+    left = held > miss * held[:, -1:]
     visit = np.zeros(chances.shape, bool)
     np.put_along_axis(visit, order, left, axis=1)
     visit[np.arange(len(visit)), order[:, -1]] = True
