@@ -71,7 +71,7 @@ def search_block(
     tables: int = 2,
     functions: int = 4,
     width: float = 1.2,
-    miss: float = 0.15,
+    miss: float = 0.1,
     seed: int = 3,
 ) -> list[tuple[int, int, float]]:
     """``(query id, id, inner product)`` of each query's ``k`` best rows found in a block.

@@ -91,12 +91,8 @@ def links(prints: DataFrame, max_distance: int = 2, dense: int = 64) -> DataFram
     table = prints.select("f", "node", entry.alias("e")).select("f", "node", "e.*")
     # Of two entries with different keys, the one with the smaller key looks up the other.
     upward = lambda key, r: F.filter(_flipped(key, HALF_BITS, r), lambda k: k >= key)
-    looked_up = F.concat(
-        *(
-            F.transform(upward(k, r), lambda x, t=t: F.struct(F.lit(t).alias("t"), x.alias("key")))
-            for t, k, r in tables
-        )
-    )
+    keys_of = lambda t, k, r: F.transform(upward(k, r), lambda x: F.struct(F.lit(t).alias("t"), x.alias("key")))
+    looked_up = F.concat(*(keys_of(*table) for table in tables))
     probes = prints.select("f", "node", F.explode(looked_up).alias("e")).select("f", "node", "e.*")
 
     crowded = table.groupBy("t", "key").count().where(F.col("count") > dense).select("t", "key").checkpoint()
