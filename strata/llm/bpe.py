@@ -108,12 +108,12 @@ def encode_decode(text: str | Column, vocabulary: str) -> Column:
             ids = known.encode(word)
             return np.array(ids, np.int32).tobytes(), known.decode(ids)
 
-        # No word and no composed letter reaches across a space.
+        # No word and no composed letter reaches across white space.
         seen = Memo(chunk)
         for batch in batches:
             ids, offsets, decoded = [], [0], []
             for text in batch:
-                found = [seen[w] for w in (text.as_py() or "").split(" ")]
+                found = [seen[w] for w in (text.as_py() or "").replace("\n", " ").split(" ")]
                 ids.append(b"".join(i for i, _ in found))
                 offsets.append(offsets[-1] + len(ids[-1]) // 4)
                 decoded.append(" ".join(d for _, d in found if d))

@@ -10,47 +10,31 @@ in nearly all cases, so larger blocks waste less.
 from __future__ import annotations
 
 import random
-from array import array
 from base64 import b64decode
 from collections.abc import Iterator
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tiktoken import Encoding
 
 from strata.llm.columns import unused
-from strata.llm.memo import Memo
 
 PIECES = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]))
 
 
 # How the byte-level vocabulary splits a text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT = r""" ?\p{L}++|'(?:[sdmt]|ll|ve|re)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 END_OF_TEXT = "<|endoftext|>"
 
 
-class SpacedEncoder:
-    """Token ids of whole texts by a byte-level rank file, remembering those of each word.
-
-    ``path`` is a ``.tiktoken`` file; the id after its last is the end-of-text mark.  The
-    vocabulary never joins characters across a space that is followed by something else than
-    white space, so words can be encoded apart.  Other texts are encoded in one go.
-    """
-
-    def __init__(self, path: str):
-        with open(path, "rb") as lines:
-            ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        vocabulary = Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
-        self.encode = lambda text: array("I", vocabulary.encode(text, allowed_special="all")).tobytes()
-        self.words = Memo(lambda word: self.encode(" " + word))
-
-    def __call__(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        first, *words = text.split(" ")
-        if any(not w or w[0].isspace() for w in words):
-            return self.encode(text)
-        return self.encode(first) + b"".join(map(self.words.__getitem__, words))
+def byte_vocabulary(path: str) -> Encoding:
+    """A byte-level vocabulary from a ``.tiktoken`` rank file; the id after its last ends a text."""
+    with open(path, "rb") as lines:
+        ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def cut_into_pieces(
@@ -69,12 +53,11 @@ def cut_into_pieces(
 
     @F.arrow_udf("array<struct<piece:int,start:long,length:long,ids:binary>>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = SpacedEncoder(ranks)
-        end = array("I", [end_id]).tobytes()
+        vocabulary = byte_vocabulary(ranks)
 
         def pieces(body: str) -> list[dict]:
-            ids = encode(body) + end
-            count = len(ids) // 4
+            ids = np.append(vocabulary.encode_to_numpy(body, allowed_special="all"), np.uint32(end_id))
+            ids, count = ids.astype("<u4").tobytes(), len(ids)
             cuts = [0, *range(count % capacity or capacity, count + 1, capacity)] if count > capacity else [0, count]
             return [
                 {"piece": i, "start": a, "length": b - a, "ids": ids[4 * a : 4 * b]}
@@ -142,7 +125,7 @@ def cross(a: list[list[int]], b: list[list[int]], sizes: list[int], capacity: in
 
 
 def evolve(
-    sizes: list[int], capacity: int, seed: int, immigrants: list[list[int]], population: int = 6, births: int = 24
+    sizes: list[int], capacity: int, seed: int, immigrants: list[list[int]], population: int = 4, births: int = 12
 ) -> list[int]:
     """The best solution found on one island, as the sequence number of each item.
 
@@ -165,16 +148,16 @@ def evolve(
         bins.add(order)
         bins.add(list(set(range(len(sizes))).difference(order)))
         people.append(bins.bins)
-    rank = lambda bins: fitness(bins, sizes, capacity)
-    people.sort(key=rank, reverse=True)
+    ranked = sorted(((fitness(bins, sizes, capacity), bins) for bins in people), key=itemgetter(0), reverse=True)
     for _ in range(births):
-        if len(people[0]) == least:
+        if len(ranked[0][1]) == least:
             break
-        a, b = rng.sample(people, 2)
-        people[-1] = cross(a, b, sizes, capacity, rng)
-        people.sort(key=rank, reverse=True)
+        (_, a), (_, b) = rng.sample(ranked, 2)
+        child = cross(a, b, sizes, capacity, rng)
+        ranked[-1] = (fitness(child, sizes, capacity), child)
+        ranked.sort(key=itemgetter(0), reverse=True)
     places = [0] * len(sizes)
-    for i, held in enumerate(people[0]):
+    for i, held in enumerate(ranked[0][1]):
         for x in held:
             places[x] = i
     return places
@@ -186,16 +169,20 @@ def pack(
     """Add ``sequence_id`` and ``offset`` to pieces of 1 to ``capacity`` tokens.
 
     The pieces of a sequence lie one after the other from offset 0 and fit its capacity.
+    Those that fill one alone need no search.
     Every row is placed, repeated ones too; an existing column with a new name is replaced.
     Block sizes vary around ``block_size`` by chance only.
     """
     columns = [c for c in pieces.columns if c.lower() not in ("sequence_id", "offset")]
     stored = pieces.select(*(F.col(f"`{c}`") for c in columns)).checkpoint()
-    blocks = max(1, -(-stored.count() // block_size))
     # The stored partitions do not change, so neither do the row numbers that deal them out.
-    block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks)).alias("block")
+    (number,) = unused(stored, "number")
+    stored = stored.withColumn(number, F.monotonically_increasing_id())
+    whole, rest = stored.where(F.col(f"`{length}`") == capacity), stored.where(F.col(f"`{length}`") < capacity)
+    blocks = max(1, -(-rest.count() // block_size))
+    block = F.pmod(F.xxhash64(number), F.lit(blocks)).alias("block")
     row = F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row")
-    dealt = stored.select(block, F.struct(F.col(f"`{length}`").cast("int").alias("size"), row).alias("item"))
+    dealt = rest.select(block, F.struct(F.col(f"`{length}`").cast("int").alias("size"), row).alias("item"))
     problems = dealt.groupBy("block").agg(F.collect_list("item").alias("items")).checkpoint()
 
     @F.arrow_udf("array<int>")
@@ -209,7 +196,8 @@ def pack(
     state = sizes.withColumn("elite", elite)
     for epoch in range(epochs):
         seed = F.xxhash64("block", "island", F.lit(epoch))
-        tried = state.select("block", "sizes", "elite", spread).repartition("block", "island")
+        # A set number of partitions: islands are small in bytes but not in work.
+        tried = state.select("block", "sizes", "elite", spread).repartition(blocks * islands, "block", "island")
         solved = tried.select("block", island("sizes", seed, "elite").alias("places"))
         state = sizes.join(solved.groupBy("block").agg(F.collect_list("places").alias("elite")), "block")
 
@@ -228,8 +216,10 @@ def pack(
 
     best = state.select("block", settle("sizes", "elite").alias("places"))
     placed = problems.join(best, "block").select("block", F.explode(F.arrays_zip("items", "places")).alias("z"))
-    return placed.select(
+    shared = placed.select(
         "z.items.row.*",
         (F.col("block") * (1 << 32) + F.col("z.places.sequence")).alias("sequence_id"),
         F.col("z.places.offset").alias("offset"),
     )
+    alone = whole.withColumns({"sequence_id": -1 - F.col(number), "offset": F.lit(0).cast("long")}).drop(number)
+    return shared.unionByName(alone)
