@@ -1,155 +1,61 @@
-"""JSON schema inference per group of records, as a permissive JSON read infers it.
+"""The type of every field over groups of JSON records, as a permissive JSON read infers it.
 
-Spark infers one schema per read; the layers need one per run date, over
-very many records.  The work is split so that it scales with the data:
-
-1. Per record, inside an Arrow-batched pandas UDF, each top-level key gets a
-   compact type descriptor (``json.loads`` plus a short recursive walk).
-2. Spark reduces the descriptors to the distinct ones per (group, key) --
-   a map-side combined aggregate, so a key held by every record costs one
-   partial set per task.
-3. The few distinct descriptors of a key are merged by a small UDF with the
-   same widening rules as Spark's JSON inference, and printed as a Spark
-   type string.
-
-Widening rules: null adds nothing; integers and fractions give ``double``;
-objects merge field by field (fields sorted by name); arrays merge their
-elements; any other mix gives ``string``; a key whose every value is null is
-``string``, and so is an array's element type when all its elements are null.
+Spark infers one schema per read; the layers need one per run date, over very many records.
+Each record is parsed into a variant and its fields are merged by Spark's own schema
+aggregate, which combines within tasks first.
 """
 
 from __future__ import annotations
 
-import json
-import sys
+from typing import Sequence
 
-import pandas as pd
-from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
-
-# Ship this module's helpers with the UDFs that use them, so executors need
-# no copy of the package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
-
-
-def type_of(value):
-    """A JSON-serialisable descriptor of a parsed JSON value's type."""
-    if value is None:
-        return "null"
-    if isinstance(value, bool):
-        return "boolean"
-    if isinstance(value, int):
-        if _LONG_MIN <= value <= _LONG_MAX:
-            return "bigint"
-        digits = len(str(abs(value)))
-        return f"decimal({digits},0)" if digits <= 38 else "double"
-    if isinstance(value, float):
-        return "double"
-    if isinstance(value, str):
-        return "string"
-    if isinstance(value, list):
-        elem = "null"
-        for v in value:
-            elem = merge(elem, type_of(v))
-        return ["array", elem]
-    if isinstance(value, dict):
-        return {"struct": {k: type_of(v) for k, v in value.items()}}
-    return "string"
-
-
-def _is_numeric(t) -> bool:
-    return isinstance(t, str) and (t in ("bigint", "double") or t.startswith("decimal("))
-
-
-def merge(a, b):
-    """Widen two descriptors to their common type."""
-    if a == b:
-        return a
-    if a == "null":
-        return b
-    if b == "null":
-        return a
-    if _is_numeric(a) and _is_numeric(b):
-        if "double" in (a, b):
-            return "double"
-        if a == "bigint" or b == "bigint":
-            other = b if a == "bigint" else a
-            digits = int(other[len("decimal(") :].split(",")[0])
-            return f"decimal({max(digits, 20)},0)"
-        da = int(a[len("decimal(") :].split(",")[0])
-        db = int(b[len("decimal(") :].split(",")[0])
-        return f"decimal({max(da, db)},0)"
-    if isinstance(a, list) and isinstance(b, list):
-        return ["array", merge(a[1], b[1])]
-    if isinstance(a, dict) and isinstance(b, dict):
-        fields = dict(a["struct"])
-        for k, t in b["struct"].items():
-            fields[k] = merge(fields[k], t) if k in fields else t
-        return {"struct": fields}
-    return "string"
-
 
-def type_string(t) -> str:
-    """Spark's simple string of a descriptor, nulls canonicalised to string."""
-    if t == "null":
-        return "string"
-    if isinstance(t, list):
-        return f"array<{type_string(t[1])}>"
-    if isinstance(t, dict):
-        inner = ",".join(f"{k}:{type_string(t['struct'][k])}" for k in sorted(t["struct"]))
-        return f"struct<{inner}>"
-    return t
-
-
-@F.pandas_udf(MapType(StringType(), StringType()))
-def key_type_descriptors(texts: pd.Series) -> pd.Series:
-    """Per JSON object text: top-level key -> type descriptor; null if not an object."""
-
-    def one(text):
-        if text is None:
-            return None
-        try:
-            obj = json.loads(text)
-        except (ValueError, RecursionError):
-            return None
-        if not isinstance(obj, dict):
-            return None
-        return {k: json.dumps(type_of(v), separators=(",", ":")) for k, v in obj.items()}
-
-    return texts.map(one)
-
-
-@F.udf(StringType())
-def merged_type_string(descriptors):
-    """Merge a key's distinct descriptors into one Spark type string."""
-    t = "null"
-    for d in sorted(descriptors or []):
-        t = merge(t, json.loads(d))
-    return type_string(t)
-
-
-def infer_key_types(records, group_cols, text_col: str = "text", malformed_col: str | None = None):
-    """One row per (group, key): the key's inferred Spark type string.
-
-    With ``malformed_col``, groups that hold a record that is not a JSON
-    object also get ``_corrupt_record`` typed ``string``.
+# Variant types on the left print as the column types on the right.  A decimal is a number
+# with a fraction; a mix of kinds, and a field without any value, is read as text.
+COLUMN_TYPES = {
+    r"DECIMAL\(\d+,\d+\)": "double",
+    "DOUBLE": "double",
+    "FLOAT": "double",
+    "BIGINT": "bigint",
+    "BOOLEAN": "boolean",
+    "STRING": "string",
+    "VARIANT": "string",
+    "VOID": "string",
+}
+
+
+def column_type(variant_schema: Column) -> Column:
+    """A variant's schema as the type string of a column."""
+    text = F.regexp_replace(variant_schema, "(^|<|: )ARRAY<", "$1array<")
+    text = F.regexp_replace(F.regexp_replace(text, "(^|<|: )ARRAY<", "$1array<"), "(^|<|: )OBJECT<", "$1struct<")
+    for variant, column in COLUMN_TYPES.items():
+        text = F.regexp_replace(text, f"(^|<|: ){variant}(?=$|>|, )", f"$1{column}")
+    return F.regexp_replace(F.regexp_replace(text, ": ", ":"), ", ", ",")
+
+
+def infer_key_types(
+    records: DataFrame, group_cols: Sequence[str], text_col: str = "text", malformed_col: str | None = None
+) -> DataFrame:
+    """One row per (group, key): the key's inferred type as a Spark type string.
+
+    Keys are exact and case-sensitive, and the fields of an object are sorted by name.  A
+    record that is not a JSON object, or that repeats a key, adds no types.  With
+    ``malformed_col``, groups that hold a record flagged there also get ``_corrupt_record``
+    typed ``string``.
     """
-    described = records.select(
-        *group_cols, F.explode(key_type_descriptors(F.col(text_col))).alias("column", "descriptor")
-    )
-    distinct = described.groupBy(*group_cols, "column").agg(
-        F.collect_set("descriptor").alias("descriptors")
+    spark = records.sparkSession
+    parsed = records.where(F.col(text_col).rlike(r"^\s*\{")).select(
+        *group_cols, F.try_parse_json(text_col).alias("parsed")
     )
-    out = distinct.select(*group_cols, "column", merged_type_string("descriptors").alias("data_type"))
+    fields = parsed.lateralJoin(spark.tvf.variant_explode(F.col("parsed").outer()))
+    merged = fields.groupBy(*group_cols, "key").agg(F.schema_of_variant_agg("value").alias("schema"))
+    out = merged.select(*group_cols, F.col("key").alias("column"), column_type(F.col("schema")).alias("data_type"))
     if malformed_col is not None:
-        corrupt = (
-            records.where(F.col(malformed_col))
-            .select(*group_cols)
-            .distinct()
-            .select(*group_cols, F.lit("_corrupt_record").alias("column"), F.lit("string").alias("data_type"))
+        flagged = records.where(F.col(malformed_col)).select(*group_cols).distinct()
+        corrupt = flagged.select(
+            *group_cols, F.lit("_corrupt_record").alias("column"), F.lit("string").alias("data_type")
         )
         out = out.unionByName(corrupt)
     return out

@@ -32,9 +32,13 @@ def is_blank(line: Column | str) -> Column:
 
 
 def fields_of(text: Column | str) -> Column:
-    """Parse JSON text into a map of field name to text value, or null."""
+    """Parse JSON text into a map of field name to text value, or null.
+
+    Names and texts must be in double quotes, and nothing may follow the object.
+    """
     col = F.col(text) if isinstance(text, str) else text
-    return F.from_json(col, FIELD_MAP)
+    whole = col.rlike(r"\}\s*$")
+    return F.when(whole, F.from_json(col, FIELD_MAP, {"allowSingleQuotes": "false"}))
 
 
 def is_object(fields: Column | str) -> Column:
@@ -59,8 +63,3 @@ def object_keys_text(fields: Column | str) -> Column:
     """The record's keys as an array, empty for a malformed record."""
     col = F.col(fields) if isinstance(fields, str) else fields
     return F.coalesce(F.map_keys(col), F.array().cast("array<string>"))
-
-
-def with_record_fields(df, fields_col: str = "fields", names=REQUIRED_FIELDS):
-    """Add one string column per named field, read from the parsed map."""
-    return df.select("*", *[field(fields_col, n).alias(n) for n in names])

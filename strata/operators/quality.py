@@ -177,13 +177,3 @@ def write_report(report_df: DataFrame, path: str) -> None:
         .partitionBy("date")
         .parquet(path)
     )
-
-
-def status_counts(reports: DataFrame) -> DataFrame:
-    """Per run date, how many rules passed, warned, failed or were skipped."""
-    return reports.groupBy("run_date").agg(
-        F.count_if(F.col("status") == "pass").alias("passed"),
-        F.count_if(F.col("status") == "warn").alias("warned"),
-        F.count_if(F.col("status") == "fail").alias("failed"),
-        F.count_if(F.col("status") == "skipped").alias("skipped"),
-    )

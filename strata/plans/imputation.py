@@ -77,6 +77,8 @@ def impute_types(silver: DataFrame) -> DataFrame:
     ``silver`` has run_date, id, name, brewery_type, state, city.  Returns the
     untyped rows with ``predicted_type`` and ``method``.
     """
+    # Read many times below, so the few columns are parsed and stored once.
+    silver = silver.select("run_date", "id", "name", "brewery_type", "state", "city").checkpoint()
     prepared = silver.withColumn("label_type", normalised_type(F.col("brewery_type"))).withColumn(
         "name_text", F.coalesce(F.col("name"), F.lit(""))
     )

@@ -11,6 +11,8 @@ writing.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +21,15 @@ from strata.functions.records import REQUIRED_FIELDS
 from strata.operators import quality as Q
 from strata.plans import bronze_reports as BR
 from strata.plans import validation as V
-from strata.plans.layers import build_layers, read_gold, read_silver
+from strata.plans.layers import build_layers, build_silver, read_gold, read_silver
 from strata.sources.bronze import read_bronze_lines, read_table
 from strata.sources.lake import Lake
 
 
+# The instant whose gold counts the registered report reproduces.
+REPORT_INSTANT = "2026-11-21 12:00:00"
+
+
 def _status(violations, severity: str = Q.ERROR):
     bad = "warn" if severity == Q.WARN else "fail"
     return F.when(violations > 0, bad).otherwise("pass")
@@ -37,8 +43,6 @@ def _built_lake(
     A job given a ``lake`` whose layers were already built from the same
     tables reads them instead of building its own.
     """
-    from strata.plans.layers import build_silver
-
     lines = read_bronze_lines(spark, tables_dir)
     if lake is not None:
         return lines, lake, []
@@ -53,11 +57,22 @@ def _built_lake(
 # --- bronze checks -------------------------------------------------------------
 
 
-def validate_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze quality report: one row per day, rule and target."""
+def _kept(spark: SparkSession, report: DataFrame, lake: Lake, layer: str, enforce: bool) -> DataFrame:
+    """Store a layer's report and read it back; an enforcing run then raises at its first error."""
+    Q.write_report(report, lake.reports(layer))
+    if enforce:
+        Q.enforce(report)
+    return spark.read.parquet(lake.reports(layer)).select(*Q.REPORT_COLUMNS)
+
+
+def validate_bronze(
+    spark: SparkSession, tables_dir: str, lake: Lake | None = None, enforce: bool = False
+) -> DataFrame:
+    """Bronze quality report, kept in the lake: one row per day, rule and target."""
     lines = read_bronze_lines(spark, tables_dir)
     objects = read_table(spark, tables_dir, "bronze_objects")
-    return V.bronze_report(lines, objects)
+    report = V.bronze_report(lines, objects, with_order=True)
+    return _kept(spark, report, lake or Lake.fresh(spark, "validate-bronze"), "bronze", enforce)
 
 
 def _bronze_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,8 +166,6 @@ def bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build every date's silver table and return the stored rows."""
     lines = read_bronze_lines(spark, tables_dir)
     lake = Lake.fresh(spark, "silver")
-    from strata.plans.layers import build_silver
-
     build_silver(spark, lines, lake)
     return read_silver(spark, lake)
 
@@ -163,6 +176,18 @@ def silver_to_gold(spark: SparkSession, tables_dir: str, lake: Lake | None = Non
     return read_gold(spark, lake)
 
 
+def gold_as_of(spark: SparkSession, tables_dir: str, instant: str = REPORT_INSTANT) -> DataFrame:
+    """Gold counts as they stood at a past instant (UTC), from each date's landing of the time."""
+    lines = read_bronze_lines(spark, tables_dir)
+    lake = Lake.fresh(spark, "gold-as-of")
+    build_layers(spark, lines.where(F.col("landed_at") <= F.lit(instant).cast("timestamp_ntz")), lake)
+    report_time = datetime.now(timezone.utc)
+    # Later landings replace the tables; the earlier versions stay readable.
+    later = lines.where(F.col("landed_at") > F.lit(instant).cast("timestamp_ntz"))
+    build_layers(spark, later, lake)
+    return read_gold(spark, lake, as_of=report_time)
+
+
 def silver_null_type_rows(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Stored silver rows without a brewery type."""
     from strata.plans.layer_reports import silver_null_type_rows as null_types
@@ -189,14 +214,20 @@ def _days_and_lake(
     return calendar_days(lines), lake
 
 
-def validate_silver(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+def validate_silver(
+    spark: SparkSession, tables_dir: str, lake: Lake | None = None, enforce: bool = False
+) -> DataFrame:
+    """Quality report of the stored silver tables, kept in the lake."""
     days, lake = _days_and_lake(spark, tables_dir, "validate-silver", lake, gold=False)
-    return V.silver_report(spark, lake, days)
+    return _kept(spark, V.silver_report(spark, lake, days, with_order=True), lake, "silver", enforce)
 
 
-def validate_gold(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+def validate_gold(
+    spark: SparkSession, tables_dir: str, lake: Lake | None = None, enforce: bool = False
+) -> DataFrame:
+    """Quality report of the stored gold tables, kept in the lake."""
     days, lake = _days_and_lake(spark, tables_dir, "validate-gold", lake)
-    return V.gold_report(spark, lake, days)
+    return _kept(spark, V.gold_report(spark, lake, days, with_order=True), lake, "gold", enforce)
 
 
 def silver_non_empty_check(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -270,7 +301,7 @@ def silver_state_slice(
 
     lines = read_bronze_lines(spark, tables_dir)
     lake = Lake.fresh(spark, "silver-slice")
-    build_layers(spark, lines.where(F.col("run_date") == run_date), lake, run_dates=[run_date])
+    build_silver(spark, lines.where(F.col("run_date") == run_date), lake, run_dates=[run_date])
     return slice_(spark, lake, run_date, state)
 
 
@@ -301,10 +332,13 @@ def gold_metrics(spark: SparkSession, tables_dir: str, lake: Lake | None = None)
 
 
 def malformed_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set aside the malformed lines of every date and build silver from the others; return the former."""
     from strata.plans.lifecycle import write_quarantine
 
     lines = read_bronze_lines(spark, tables_dir)
-    return write_quarantine(spark, lines, Lake.fresh(spark, "quarantine"))
+    lake = Lake.fresh(spark, "quarantine")
+    build_silver(spark, lines, lake)
+    return write_quarantine(spark, lines, lake)
 
 
 def jsonl_snapshot_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -315,7 +349,7 @@ def jsonl_snapshot_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_bronze_lines(spark, tables_dir)
     lake = Lake.fresh(spark, "jsonl")
     recs = parse_records(landing_lines(lines)).select("run_date", "line", "fields")
-    jsonl.write_snapshots(jsonl.with_explicit_nulls(recs), lake.bronze)
+    jsonl.write_snapshots(spark, jsonl.with_explicit_nulls(recs), lake.bronze)
     return jsonl.column_nulls(jsonl.read_snapshots(spark, lake.bronze))
 
 
@@ -417,23 +451,23 @@ def page_union_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_bronze_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every date whose sources all succeeded as a JSON Lines snapshot; return its records."""
-    from strata.plans.ingest import land_snapshots, landed_records, stage_records
+    from strata.plans.ingest import land_snapshots, landed_records
     from strata.sources.fetchlog import read_fetch_log
 
     lake = Lake.fresh(spark, "ingest")
-    recs = stage_records(spark, landed_records(read_fetch_log(spark, tables_dir)), lake)
-    land_snapshots(spark, recs, lake)
+    recs, dates = landed_records(read_fetch_log(spark, tables_dir))
+    land_snapshots(spark, recs, dates, lake)
     return recs.select("run_date", "source", "page", "pos", "id", "name", "brewery_type", "state", "city")
 
 
 def ingest_with_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land each date from the first successful try of each source, within six tries."""
-    from strata.plans.ingest import DEFAULT_MAX_TRIES, land_snapshots, landed_records, stage_records
+    from strata.plans.ingest import DEFAULT_MAX_TRIES, land_snapshots, landed_records
     from strata.sources.fetchlog import read_fetch_log
 
     lake = Lake.fresh(spark, "ingest-retries")
-    recs = stage_records(spark, landed_records(read_fetch_log(spark, tables_dir), DEFAULT_MAX_TRIES), lake)
-    land_snapshots(spark, recs, lake)
+    recs, dates = landed_records(read_fetch_log(spark, tables_dir), DEFAULT_MAX_TRIES)
+    land_snapshots(spark, recs, dates, lake)
     return recs.select("run_date", "source", "attempt", "page", "pos", "id", "state", "brewery_type")
 
 
@@ -458,24 +492,20 @@ def stream_bronze_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold counts kept from bronze lines read as a stream; returns the final table."""
     from strata.streaming import bronze_stream as BS
 
-    lake = Lake.fresh(spark, "stream-gold")
+    root = Lake.fresh(spark, "stream-gold").path("gold_stream")
     lines = BS.read_lines_stream(spark, _table_glob(tables_dir, "bronze_lines"))
-    result = lake.path("gold_stream")
-    BS.run_to_end(BS.start(BS.gold_count_updates(lines), BS.gold_from_updates, result, lake.path("_checkpoints", "gold")))
-    return spark.read.parquet(result)
+    BS.run_to_end(BS.start(lines, BS.gold_counts, BS.gold_from_counts, root))
+    return BS.stored_gold(spark, root)
 
 
 def stream_bronze_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-date null counts of the required fields kept from bronze lines read as a stream."""
     from strata.streaming import bronze_stream as BS
 
-    lake = Lake.fresh(spark, "stream-nulls")
+    root = Lake.fresh(spark, "stream-nulls").path("null_profile_stream")
     lines = BS.read_lines_stream(spark, _table_glob(tables_dir, "bronze_lines"))
-    result = lake.path("null_profile_stream")
-    BS.run_to_end(
-        BS.start(BS.null_profile_updates(lines), BS.null_profile_from_updates, result, lake.path("_checkpoints", "nulls"))
-    )
-    return spark.read.parquet(result)
+    BS.run_to_end(BS.start(lines, BS.null_counts, BS.profile_from_counts, root))
+    return BS.stored_profile(spark, root)
 
 
 def stream_pages_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -483,10 +513,9 @@ def stream_pages_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     from strata.streaming import bronze_stream as BS
     from strata.streaming import pages_stream as PS
 
-    lake = Lake.fresh(spark, "stream-pages")
-    pages = PS.read_pages_stream(spark, _table_glob(tables_dir, "api_pages"))
-    root = lake.path("bronze_stream")
-    BS.run_to_end(PS.start(pages, spark, root, lake.path("_checkpoints", "pages")))
+    root = Lake.fresh(spark, "stream-pages").path("bronze_stream")
+    BS.run_to_end(PS.start(PS.read_pages_stream(spark, _table_glob(tables_dir, "api_pages")), root))
+    PS.land_fetched(spark, root)
     return PS.landed_bronze(spark, root)
 
 

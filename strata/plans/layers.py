@@ -11,12 +11,13 @@ string, which a partition directory cannot hold and which reads back null.
 
 from __future__ import annotations
 
+from datetime import datetime
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.refine import drop_null_rows, group_count
+from strata.operators.refine import drop_null_rows, group_count, project_columns
 from strata.sources.bronze import LATEST, snapshot_records, with_snapshot
 from strata.sources.lake import Lake
 from strata.sources.tables import (
@@ -32,7 +33,7 @@ SILVER_COLUMNS = tuple(SILVER_SCHEMA.names)
 
 def silver_rows(records: DataFrame) -> DataFrame:
     """Records with a non-null state, projected to the silver columns."""
-    return drop_null_rows(records, ["state"]).select("run_date", *SILVER_COLUMNS)
+    return project_columns(drop_null_rows(records, ["state"]), ["run_date", *SILVER_COLUMNS])
 
 
 def gold_rows(silver: DataFrame) -> DataFrame:
@@ -47,30 +48,39 @@ def build_silver(
     which: str = LATEST,
     run_dates: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Write Silver(D) for every date whose chosen landing has a record.
+    """Replace Silver(D) for every given date, by default all dates of the lines.
 
-    A date whose records all lack a state gets an empty table.  Returns the
-    manifest rows of the tables written.
+    A date whose records all lack a state gets a table without rows; one whose landing has no
+    record loses its table.  Returns the dates that have a table afterwards.
     """
-    recs = snapshot_records(lines, which)
-    if run_dates is not None:
-        recs = recs.where(F.col("run_date").isin(list(run_dates)))
+    if run_dates is None:
+        run_dates = [r[0] for r in lines.select("run_date").distinct().collect()]
     return write_dated_tables(
         spark,
-        recs.select("run_date", *SILVER_COLUMNS),
+        snapshot_records(lines, which).select("run_date", *SILVER_COLUMNS),
         lake.silver,
-        run_dates=None,
-        partition_by=("state",),
+        run_dates=run_dates,
+        fmt=lake.table_format,
         commit_filter=F.col("state").isNotNull(),
+        withdraw_absent=True,
     )
 
 
 def build_gold(spark: SparkSession, lake: Lake, run_dates: Sequence[str]) -> DataFrame:
-    """Write Gold(D) from the stored Silver(D) of each given date."""
-    silver = read_silver(spark, lake, run_dates)
-    return write_dated_tables(
-        spark, gold_rows(silver), lake.gold, run_dates=run_dates, partition_by=("state",)
+    """Replace Gold(D) from the stored Silver(D) of each given date.
+
+    A date without a silver table loses its gold table too.
+    """
+    stored = {r[0] for r in silver_manifest(spark, lake).select("run_date").collect()}
+    gold = gold_rows(read_silver(spark, lake, run_dates))
+    with_silver = [d for d in run_dates if d in stored]
+    write = lambda rows, dates, absent: write_dated_tables(
+        spark, rows, lake.gold, run_dates=dates, fmt=lake.table_format, withdraw_absent=absent
     )
+    built = write(gold, with_silver, False)
+    if len(with_silver) < len(run_dates):
+        write(gold.limit(0), [d for d in run_dates if d not in stored], True)
+    return built
 
 
 def build_layers(
@@ -80,22 +90,28 @@ def build_layers(
     which: str = LATEST,
     run_dates: Sequence[str] | None = None,
 ) -> list[str]:
-    """Build silver then gold for the dates that have records; return those dates."""
+    """Build silver then gold for the given dates; return those that have records."""
+    if run_dates is None:
+        run_dates = [r[0] for r in lines.select("run_date").distinct().collect()]
     written = build_silver(spark, lines, lake, which, run_dates)
-    dates = sorted(r["run_date"] for r in written.select("run_date").collect())
-    if dates:
-        build_gold(spark, lake, dates)
-    return dates
+    build_gold(spark, lake, run_dates)
+    return sorted(r["run_date"] for r in written.select("run_date").collect())
 
 
-def read_silver(spark: SparkSession, lake: Lake, run_dates: Sequence[str] | None = None) -> DataFrame:
-    """Stored silver rows of every committed date: run_date + silver columns."""
-    return read_dated_tables(spark, lake.silver, SILVER_SCHEMA, ("state",), run_dates=run_dates)
+def read_silver(
+    spark: SparkSession, lake: Lake, run_dates: Sequence[str] | None = None, as_of: datetime | None = None
+) -> DataFrame:
+    """Stored silver rows of every date that has a table: run_date + silver columns."""
+    return read_dated_tables(
+        spark, lake.silver, SILVER_SCHEMA, fmt=lake.table_format, run_dates=run_dates, as_of=as_of
+    )
 
 
-def read_gold(spark: SparkSession, lake: Lake, run_dates: Sequence[str] | None = None) -> DataFrame:
-    """Stored gold rows of every committed date: run_date, state, brewery_type, count."""
-    return read_dated_tables(spark, lake.gold, GOLD_SCHEMA, ("state",), run_dates=run_dates)
+def read_gold(
+    spark: SparkSession, lake: Lake, run_dates: Sequence[str] | None = None, as_of: datetime | None = None
+) -> DataFrame:
+    """Stored gold rows of every date that has a table: run_date, state, brewery_type, count."""
+    return read_dated_tables(spark, lake.gold, GOLD_SCHEMA, fmt=lake.table_format, run_dates=run_dates, as_of=as_of)
 
 
 def silver_manifest(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -18,15 +18,17 @@ from typing import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from strata.functions.dates import calendar_days, validate_run_date
 from strata.operators import quality as Q
 from strata.plans import validation as V
+from strata.plans.bronze_reports import malformed_lines
 from strata.plans.layer_reports import write_metrics
 from strata.plans.layers import build_layers, read_gold
-from strata.sources.bronze import EARLIEST, LATEST, landing_lines, parse_records, with_snapshot
+from strata.sources.bronze import EARLIEST, LATEST, with_snapshot
 from strata.sources.lake import Lake
+from strata.sources.tables import read_dated_tables, write_dated_tables
 
 PROGRESS_SCHEMA = StructType(
     [
@@ -38,6 +40,14 @@ PROGRESS_SCHEMA = StructType(
     ]
 )
 
+QUARANTINE_SCHEMA = StructType(
+    [
+        StructField("landed_at", TimestampNTZType()),
+        StructField("line_no", LongType()),
+        StructField("line", StringType()),
+    ]
+)
+
 BUILT = "built"
 NO_DATA = "no_data"
 
@@ -80,7 +90,7 @@ def backfill(
     lines: DataFrame,
     objects: DataFrame,
     lake: Lake,
-    batch_days: int = 16,
+    batch_days: int = 366,
     stop_after_batches: int | None = None,
 ) -> DataFrame:
     """Build every day of the span that is not finished yet; return one row per day.
@@ -147,25 +157,12 @@ def _backfill_batch(
 def write_quarantine(spark: SparkSession, lines: DataFrame, lake: Lake) -> DataFrame:
     """Set aside the malformed lines of each latest landing, one table per date.
 
-    Returns the quarantined rows as read back.  The good lines of the same
-    landings are untouched and go on to silver.
+    A date that landed anew without such lines has none afterwards.  Returns the rows as read
+    back.  The good lines of the same landings go on to silver.
     """
-    recs = parse_records(landing_lines(lines))
-    bad = recs.where(F.col("malformed")).select("run_date", "landed_at", "line_no", "line")
-    (
-        bad.withColumn("date", F.col("run_date"))
-        .drop("run_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(lake.quarantine)
-    )
-    schema = "landed_at timestamp_ntz, line_no bigint, line string, date string"
-    try:
-        back = spark.read.schema(schema).parquet(lake.quarantine)
-    except AnalysisException:
-        return spark.createDataFrame([], "run_date string, landed_at timestamp_ntz, line_no bigint, line string")
-    return back.select(F.col("date").alias("run_date"), "landed_at", "line_no", "line")
+    landed = [r[0] for r in lines.select("run_date").distinct().collect()]
+    write_dated_tables(spark, malformed_lines(lines), lake.quarantine, landed, partition_by=())
+    return read_dated_tables(spark, lake.quarantine, QUARANTINE_SCHEMA, partition_by=())
 
 
 # Expected-result SQL (DuckDB) of the stored gold after the registered reprocessing

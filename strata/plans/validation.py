@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from strata.functions.dates import calendar_days, snapshot_key, snapshot_key_date
 from strata.functions.records import REQUIRED_FIELDS, has_key
 from strata.operators import quality as Q
+from strata.operators.refine import union_by_name
 from strata.plans.layers import gold_manifest, read_gold, read_silver, silver_manifest
 from strata.sources.bronze import snapshot_records, with_snapshot
 from strata.sources.lake import Lake
@@ -206,10 +207,12 @@ def all_reports(
 ) -> DataFrame:
     """Bronze, silver and gold reports of every day, stacked."""
     days = calendar_days(lines)
-    return (
-        bronze_report(lines, objects, with_order)
-        .unionByName(silver_report(spark, lake, days, with_order))
-        .unionByName(gold_report(spark, lake, days, with_order))
+    return union_by_name(
+        [
+            bronze_report(lines, objects, with_order),
+            silver_report(spark, lake, days, with_order),
+            gold_report(spark, lake, days, with_order),
+        ]
     )
 
 

@@ -7,10 +7,11 @@ for lineage-cutting state, so concurrent runs never see each other's tables.
 
 Layout under the root::
 
-    bronze/date=YYYYMMDD/part-*            landed JSON Lines snapshot
-    silver/date=YYYYMMDD/state=S/part-*    refined records, partitioned by state
-    gold/date=YYYYMMDD/state=S/part-*      counts per state and type
-    <table>/_manifest/date=YYYYMMDD/       one row per committed dated table
+    bronze/date=YYYYMMDD/version=V/part-*          landed JSON Lines snapshot
+    silver/date=YYYYMMDD/version=V/state=S/part-*  refined records, partitioned by state
+    gold/date=YYYYMMDD/version=V/state=S/part-*    counts per state and type
+    quarantine/date=YYYYMMDD/version=V/part-*      lines that are not JSON objects
+    <table>/_manifest/part-*                       the current version of each date
     reports/<layer>/date=YYYYMMDD/         quality reports
     metrics/gold/date=YYYYMMDD/            timestamped gold row counts
     quarantine/date=YYYYMMDD/              lines that are not JSON objects
@@ -50,9 +51,13 @@ def new_run_root(spark: SparkSession, name: str) -> str:
 
 @dataclass(frozen=True)
 class Lake:
-    """Paths of the layers under one root."""
+    """Paths of the layers under one root, and the format of silver and gold tables.
+
+    Any file format that Spark can write partitioned will do, such as ``parquet`` or ``orc``.
+    """
 
     root: str
+    table_format: str = "parquet"
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str) -> "Lake":
@@ -100,11 +105,3 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.exists(hpath):
         fs.delete(hpath, True)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when the path exists on its file system."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))

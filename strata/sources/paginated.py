@@ -19,15 +19,21 @@ or network is needed.
 from __future__ import annotations
 
 import datetime as _dt
-import zlib
+import json
+import sys
+import uuid
 from typing import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from strata.sources import fetchlog as FL
 
+# The source travels with its code: executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 Fetcher = Callable[[str, int, int, float], tuple]
 
 PAGE_LOG_SCHEMA = (
@@ -55,14 +61,15 @@ def http_fetch(url: str, page: int, per_page: int, timeout: float) -> tuple:
 
 
 class PageRange(InputPartition):
-    def __init__(self, first: int, last: int):
+    def __init__(self, number: int, first: int, last: int):
+        self.number = number
         self.first = first
         self.last = last
 
 
 class PaginatedReader(DataSourceReader):
     def __init__(self, options: dict, fetcher: Fetcher):
-        self.url = options["url"]
+        self.urls = json.loads(options["urls"])
         self.run_date = options.get("run_date", "")
         self.attempt = int(options.get("attempt", "1"))
         self.per_page = int(options.get("per_page", str(DEFAULT_PER_PAGE)))
@@ -70,25 +77,27 @@ class PaginatedReader(DataSourceReader):
         self.count = int(options.get("wave_pages", "16"))
         self.chunk = int(options.get("pages_per_partition", "4"))
         self.timeout = float(options.get("timeout", "30"))
-        self.request_base = int(options.get("request_base", "0"))
         self.fetcher = fetcher
 
     def partitions(self):
         last = self.first + self.count - 1
-        return [PageRange(p, min(p + self.chunk - 1, last)) for p in range(self.first, last + 1, self.chunk)]
+        return [
+            PageRange(n, p, min(p + self.chunk - 1, last))
+            for n in range(len(self.urls))
+            for p in range(self.first, last + 1, self.chunk)
+        ]
 
     def read(self, partition: PageRange) -> Iterator[tuple]:
+        url = self.urls[partition.number]
         for page in range(partition.first, partition.last + 1):
-            status, body = self.fetcher(self.url, page, self.per_page, self.timeout)
+            status, body = self.fetcher(url, page, self.per_page, self.timeout)
             fetched = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-            yield (
-                self.request_base + page, self.url, self.run_date, self.attempt, page,
-                self.per_page, status, fetched, body,
-            )
+            request = uuid.uuid4().int >> 65
+            yield (request, url, self.run_date, self.attempt, page, self.per_page, status, fetched, body)
 
 
 class PaginatedSource(DataSource):
-    """``spark.read.format("paginated_json")``: one row per fetched page."""
+    """``spark.read.format("paginated_json")``: one row per fetched page of each of ``urls``."""
 
     fetcher: Fetcher = staticmethod(http_fetch)
 
@@ -108,45 +117,30 @@ def with_fetcher(fetcher: Fetcher) -> type:
     return type("PaginatedSourceWith", (PaginatedSource,), {"fetcher": staticmethod(fetcher)})
 
 
-def fetch_attempt(
+def fetch_attempts(
     spark: SparkSession,
-    url: str,
+    urls: list[str],
     run_date: str,
     log_path: str,
     attempt: int = 1,
-    per_page: int = DEFAULT_PER_PAGE,
     wave_pages: int = 16,
-    pages_per_partition: int = 4,
     source_cls: type = PaginatedSource,
-    max_waves: int = 10_000,
-) -> DataFrame:
-    """Fetch one attempt of one source in waves, appending pages to the fetch log.
+    **options,
+) -> dict[str, str]:
+    """Fetch one attempt of every source in waves, adding the pages to the fetch log.
 
-    Returns the attempt's outcome row (see :func:`fetchlog.attempt_outcomes`).
+    A source drops out of the waves at its end page.  Returns the outcome of each.
     """
     spark.dataSource.register(source_cls)
-    base = zlib.crc32(f"{url}|{run_date}|{attempt}".encode()) * 1_000_000
-    first = 1
-    for _ in range(max_waves):
-        wave = (
-            spark.read.format(source_cls.name())
-            .option("url", url)
-            .option("run_date", run_date)
-            .option("attempt", str(attempt))
-            .option("per_page", str(per_page))
-            .option("first_page", str(first))
-            .option("wave_pages", str(wave_pages))
-            .option("pages_per_partition", str(pages_per_partition))
-            .option("request_base", str(base))
-            .load()
-        )
+    left, first, outcomes = list(urls), 1, {}
+    while left:
+        settings = {"urls": json.dumps(left), "run_date": run_date, "attempt": attempt, "first_page": first}
+        settings |= {"wave_pages": wave_pages, **options}
+        wave = spark.read.format(source_cls.name()).options(**settings).load()
         wave.write.mode("append").parquet(log_path)
-        logged = spark.read.schema(PAGE_LOG_SCHEMA).parquet(log_path).where(
-            (F.col("source") == url) & (F.col("run_date") == run_date) & (F.col("attempt") == attempt)
-        )
-        outcome = FL.attempt_outcomes(FL.classify_pages(FL.unique_requests(logged)))
-        ended = outcome.where(F.col("end_page") < first + wave_pages).count() > 0
-        if ended:
-            return outcome
+        logged = spark.read.schema(PAGE_LOG_SCHEMA).parquet(log_path).where(F.col("attempt") == attempt)
         first += wave_pages
-    raise RuntimeError(f"no end page within {max_waves} waves of {wave_pages} pages")
+        ended = FL.attempt_outcomes(FL.classify_pages(logged)).where(F.col("end_page") < first)
+        outcomes |= {r["source"]: r["outcome"] for r in ended.select("source", "outcome").collect()}
+        left = [url for url in left if url not in outcomes]
+    return outcomes

@@ -1,31 +1,21 @@
-"""Dated, partitioned snapshot tables (the silver and gold layers).
+"""Dated, partitioned snapshot tables (bronze snapshots, silver, gold and quarantine).
 
-Each run date owns one table at ``<root>/date=YYYYMMDD``, partitioned by its
-own columns (``state`` for both layers).  Writing a date replaces that date's
-table whole -- a state that vanished from the new data leaves no folder
-behind -- and never touches another date.
+Each run date owns one table.  Writing it puts the rows into a new version folder,
+``<root>/date=YYYYMMDD/version=V``, partitioned by the table's own columns, and then adds a
+line to ``<root>/_manifest`` that makes the version the date's current one.  Readers open
+only the current versions, so a write that fails at any point leaves every stored table as
+it was, a date is always replaced whole, and other dates are never touched.
 
-Dates that have no folder yet are written together by one appending job,
-rebalanced by date and state so each partition folder gets few files.  Dates that already exist are first staged in one pass and
-then each replaced by Spark's static overwrite of its own folder, several at
-a time, so the input is never rescanned per date and a failure while staging
-leaves every stored table as it was.
-
-Committed tables are listed in ``<root>/_manifest``: one row per date with
-the rows written (counted by the write itself when the dates are known
-beforehand, else null) and the column names as stored.  Readers trust only listed
-tables, so a date whose write was interrupted reads as missing until it is
-written again, and an empty table -- which leaves no data file to discover --
-still exists.
+A date may have a table without rows, which leaves no folder, or may be withdrawn: then
+it has no table, as if it had never been written.  Earlier versions stay until the operator
+of the lake removes them, and can be read as of any time.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from typing import Iterable, Sequence
-from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -40,101 +30,31 @@ from pyspark.sql.types import (
 )
 
 from strata.functions.dates import validate_run_date
-from strata.sources.lake import Lake, remove_own_folder
 
 DATE_DIR = "date"
+VERSION_DIR = "version"
 
 MANIFEST_SCHEMA = StructType(
     [
         StructField("run_date", StringType()),
+        StructField("version", StringType()),
         StructField("rows", LongType()),
         StructField("columns", ArrayType(StringType())),
         StructField("written_at", TimestampType()),
     ]
 )
 
-# Dates committed at once when a multi-date write fans out.
-DEFAULT_PARALLEL_DATES = 4
-
 
 def manifest_path(root: str) -> str:
     return f"{root.rstrip('/')}/_manifest"
 
 
-# Inputs estimated below this size are spread over the cluster's cores by a
-# plain hash partitioning on the partition columns; larger ones are left to an
-# adaptive rebalance, which splits hot partitions and packs small ones.
-SMALL_WRITE_BYTES = 256 * 1024 * 1024
-
-# Task-side commit: each task moves its own files into place, so committing
-# thousands of partition folders is not serialised in the job commit.  Readers
-# trust only dates listed in the manifest, written after the data, so a job
-# that fails half-committed is never read.
-COMMIT_OPTIONS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
-
-
-def spread_for_write(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Partition rows by the output partition columns before a partitioned write.
-
-    Each output folder then gets its rows from one task (one file), except a
-    hot folder of a large input, which adaptive execution splits.
-    """
-    spark = df.sparkSession
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size <= SMALL_WRITE_BYTES:
-        return df.repartition(spark.sparkContext.defaultParallelism, *columns)
-    return df.hint("rebalance", *columns)
-
-
-def _ordered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    data_cols = [c for c in df.columns if c not in partition_by]
-    return df.select(*data_cols, *partition_by)
-
-
-def _write_one(
-    df: DataFrame,
-    root: str,
-    run_date: str,
-    partition_by: Sequence[str],
-    fmt: str,
-) -> tuple[str, int | None, list[str]]:
-    obs = Observation(f"rows_{run_date}")
-    out = _ordered(df, partition_by).observe(obs, F.count(F.lit(1)).alias("rows"))
-    if partition_by:
-        out = spread_for_write(out, partition_by)
-    (
-        out.write.format(fmt)
-        .options(**COMMIT_OPTIONS)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*partition_by)
-        .save(f"{root.rstrip('/')}/{DATE_DIR}={run_date}")
-    )
-    rows = (_observed(obs) or {}).get("rows")
-    return run_date, None if rows is None else int(rows), list(out.columns)
-
-
-def _observed(obs: Observation) -> dict | None:
-    """An observation's metrics, or None when the observed plan produced none."""
+def _dates_seen(df: DataFrame, date_col: str, seen: Observation) -> set[str]:
+    """The dates that went through an observed plan; read anew if it reported none."""
     try:
-        return obs.get
-    except Exception:
-        return None
-
-
-def _existing_dates(spark: SparkSession, root: str) -> set[str]:
-    """Dates that already have a folder under ``root`` (one directory listing)."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return set()
-    found = set()
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{DATE_DIR}="):
-            found.add(unquote(name[len(DATE_DIR) + 1:]))
-    return found
+        return set(seen.get["dates"] or [])
+    except Exception:  # an empty plan is optimised away with its metrics
+        return {r[0] for r in df.select(date_col).distinct().collect()}
 
 
 def write_dated_tables(
@@ -145,134 +65,78 @@ def write_dated_tables(
     partition_by: Sequence[str] = ("state",),
     date_col: str = "run_date",
     fmt: str = "parquet",
-    parallel_dates: int = DEFAULT_PARALLEL_DATES,
     commit_filter: Column | None = None,
+    withdraw_absent: bool = False,
 ) -> DataFrame:
-    """Write one table per run date and return the manifest rows written.
+    """Replace the tables of the given run dates; return the dates that have one afterwards.
 
-    ``run_dates`` lists the dates to write; a listed date without rows gets an
-    empty table, which still counts as stored.  Rows of unlisted dates are
-    ignored.  With ``run_dates=None`` every date present in ``df`` is written.
-    ``commit_filter`` is applied to the rows as they are written, so a date
-    whose rows are all filtered away still gets its (empty) table.
+    ``run_dates`` lists the dates to replace (default: those in ``df``); rows of others are
+    ignored.  A listed date without rows in ``df`` gets a table without rows, or none at all
+    with ``withdraw_absent``.  ``commit_filter`` drops rows as they are written, so a date
+    whose rows all fail it still has a table.
 
-    Dates with no folder yet are written together by one appending job (there
-    is nothing to replace, so nothing stale can stay behind); dates that
-    already exist are each replaced whole by a static overwrite of their own
-    folder, from a single staged pass over ``df``.
+    All dates are written by one job.  Rows are rebalanced by date and partition column:
+    a folder gets its rows from one task unless it is large, when adaptive execution splits it.
     """
-    dates = None if run_dates is None else sorted({validate_run_date(d) for d in run_dates})
-    if dates is not None and not dates:
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
-    existing = _existing_dates(spark, root)
-    body_cols = [c for c in df.columns if c != date_col]
-    columns = body_cols
-
-    def finish(part: DataFrame) -> DataFrame:
-        return part.where(commit_filter) if commit_filter is not None else part
-
-    if dates is None and existing:
-        dates = sorted(
-            validate_run_date(r[0]) for r in df.select(date_col).distinct().collect()
-        )
-    if dates is None:
-        # A fresh root: every date is new; learn the dates while writing.
-        seen = Observation("dates_written")
-        src = df.observe(seen, F.collect_set(F.col(date_col)).alias("dates"))
-        fresh, old = None, []
-    else:
-        fresh = [d for d in dates if d not in existing]
-        old = [d for d in dates if d in existing]
-        src = df.where(F.col(date_col).isin(fresh)) if fresh else None
-
-    counted = Observation("rows_written")
-    counts: dict[str, int] = {}
-    if src is not None:
-        out = finish(src).select(*body_cols, F.col(date_col).alias(DATE_DIR))
-        if fresh:
-            # Rows per date, counted by the write itself; one aggregate per
-            # date, so it stays small for a calendar of dates.
-            out = out.observe(
-                counted,
-                *[F.count_if(F.col(DATE_DIR) == d).alias(d) for d in fresh],
-            )
-        out = _ordered(out, [DATE_DIR, *partition_by])
-        columns = [c for c in out.columns if c != DATE_DIR]
-        # Partition rows by date and state so each folder gets one file (a hot
-        # folder of a large input is split), then append: none of these dates
-        # has a folder, so each table is created whole and nothing is replaced.
-        (
-            spread_for_write(out, [DATE_DIR, *partition_by])
-            .write.format(fmt)
-            .options(**COMMIT_OPTIONS)
-            .mode("append")
-            .partitionBy(DATE_DIR, *partition_by)
-            .save(root)
-        )
-        if fresh is None:
-            observed = _observed(seen)
-            if observed is None:
-                # Nothing reached the writer, so the metric was never produced.
-                observed = {"dates": [r[0] for r in df.select(date_col).distinct().collect()]}
-            fresh = sorted(validate_run_date(d) for d in observed.get("dates") or [])
-            dates = fresh
-        else:
-            counts.update({d: int(n) for d, n in (_observed(counted) or {}).items()})
-
-    if len(old) == 1:
-        one = finish(df.where(F.col(date_col) == old[0]).select(*body_cols))
-        _, n, columns = _write_one(one, root, old[0], partition_by, fmt)
-        counts[old[0]] = n
-    elif old:
-        stage = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-        staged = df.where(F.col(date_col).isin(old)).select(
-            *body_cols, F.col(date_col).alias(DATE_DIR)
-        )
-        spread_for_write(staged, [DATE_DIR]).write.format(fmt).options(**COMMIT_OPTIONS).mode(
-            "overwrite"
-        ).partitionBy(DATE_DIR).save(stage)
-        body_schema = StructType([f for f in df.schema.fields if f.name != date_col])
-        stage_schema = StructType(body_schema.fields + [StructField(DATE_DIR, StringType())])
-        reread = spark.read.format(fmt).schema(stage_schema).load(stage)
-
-        def commit(run_date: str):
-            part = finish(reread.where(F.col(DATE_DIR) == run_date).drop(DATE_DIR))
-            return _write_one(part, root, run_date, partition_by, fmt)
-
-        with ThreadPoolExecutor(max_workers=max(1, parallel_dates)) as pool:
-            results = list(pool.map(commit, old))
-        columns = results[0][2]
-        counts.update({d: n for d, n, _ in results})
-        remove_own_folder(spark, stage)
-
-    if not dates:
+    wanted = None if run_dates is None else {validate_run_date(d) for d in run_dates}
+    if wanted is not None and not wanted:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
-    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    manifest = spark.createDataFrame(
-        [(d, counts.get(d), list(columns), now) for d in dates], MANIFEST_SCHEMA
-    )
+    version = uuid.uuid4().hex
+    source = df if wanted is None else df.where(F.col(date_col).isin(sorted(wanted)))
+    seen = Observation()
+    out = source.observe(seen, F.collect_set(date_col).alias("dates"))
+    if commit_filter is not None:
+        out = out.where(commit_filter)
+    columns = [c for c in df.columns if c not in (date_col, *partition_by)]
+    folders = [DATE_DIR, VERSION_DIR, *partition_by]
     (
-        manifest.withColumn(DATE_DIR, F.col("run_date"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DATE_DIR)
-        .parquet(manifest_path(root))
+        out.select(*columns, F.col(date_col).alias(DATE_DIR), F.lit(version).alias(VERSION_DIR), *partition_by)
+        .hint("rebalance", DATE_DIR, *partition_by)
+        .write.format(fmt)
+        .mode("append")
+        .partitionBy(*folders)
+        .save(root)
     )
-    return manifest
+    present = _dates_seen(source, date_col, seen)
+    dates = sorted(map(validate_run_date, present if wanted is None else wanted))
+    stored = _load(spark, root, [f"{root.rstrip('/')}/{DATE_DIR}=*/{VERSION_DIR}={version}"], fmt, StructType(), ())
+    counts = dict(stored.groupBy(DATE_DIR).count().collect()) if stored is not None else {}
+    now = _dt.datetime.now(_dt.timezone.utc)
+    names = [*columns, *partition_by]
+    lines = [
+        (d, None if withdraw_absent and d not in present else version, counts.get(d, 0), names, now) for d in dates
+    ]
+    if lines:
+        # One file, so that all dates switch to the new version at once.
+        spark.createDataFrame(lines, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(manifest_path(root))
+    return spark.createDataFrame([x for x in lines if x[1]], MANIFEST_SCHEMA)
 
 
-def read_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Committed dated tables under ``root``; empty when none was written."""
+def read_manifest(spark: SparkSession, root: str, as_of: _dt.datetime | None = None) -> DataFrame:
+    """The current version of each date that has a table, or the one current at ``as_of``."""
     try:
-        return (
-            spark.read.schema(
-                StructType(MANIFEST_SCHEMA.fields + [StructField(DATE_DIR, StringType())])
-            )
-            .parquet(manifest_path(root))
-            .select(F.col(DATE_DIR).alias("run_date"), "rows", "columns", "written_at")
-        )
+        lines = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path(root))
     except AnalysisException:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
+    if as_of is not None:
+        lines = lines.where(F.col("written_at") <= F.lit(as_of))
+    line = F.struct("written_at", "version", "rows", "columns")
+    latest = lines.groupBy("run_date").agg(F.max(line).alias("m"))
+    return latest.where("m.version is not null").select("run_date", "m.version", "m.rows", "m.columns", "m.written_at")
+
+
+def _load(
+    spark: SparkSession, root: str, paths: list[str], fmt: str, schema: StructType, partition_by: Sequence[str]
+) -> DataFrame | None:
+    """Rows under some folders of a root, or None if there are none."""
+    data = [f for f in schema.fields if f.name not in partition_by]
+    folders = [StructField(DATE_DIR, StringType()), StructField(VERSION_DIR, StringType())]
+    folders += [f for f in schema.fields if f.name in partition_by]
+    reader = spark.read.format(fmt).schema(StructType(data + folders)).option("basePath", root)
+    try:
+        return reader.load(paths) if paths else None
+    except AnalysisException:
+        return None
 
 
 def read_dated_tables(
@@ -282,53 +146,25 @@ def read_dated_tables(
     partition_by: Sequence[str] = ("state",),
     fmt: str = "parquet",
     run_dates: Sequence[str] | None = None,
+    as_of: _dt.datetime | None = None,
 ) -> DataFrame:
-    """Rows of every committed dated table, with ``run_date`` first.
+    """Rows of the current tables of all dates, or of ``run_dates``, with ``run_date`` first.
 
-    ``schema`` names the table's columns, partition columns included; it is
-    declared so that partition values stay the exact text written (``01`` and
-    ``1`` stay apart) and no inference pass runs.  Filters on ``run_date`` or
-    on partition columns prune directories; with ``run_dates`` only those
-    dates' folders are listed at all.
+    ``schema`` names the table's columns, partition columns included; it is declared so that
+    partition values stay the exact text written (``01`` and ``1`` stay apart) and no
+    inference pass runs.  Only the folders of the versions read are listed.
     """
-    names = [f.name for f in schema.fields]
-    data_fields = [f for f in schema.fields if f.name not in partition_by]
-    part_fields = [f for f in schema.fields if f.name in partition_by]
-    file_schema = StructType(
-        data_fields + [StructField(DATE_DIR, StringType())] + part_fields
-    )
-    committed = read_manifest(spark, root).select("run_date")
-    empty = spark.createDataFrame([], StructType([StructField("run_date", StringType())] + schema.fields))
-    reader = spark.read.format(fmt).schema(file_schema).option("basePath", root)
-    try:
-        if run_dates is None:
-            data = reader.load(root)
-        else:
-            # List only the requested dates' folders, not the whole root.
-            wanted = sorted(set(run_dates) & _existing_dates(spark, root))
-            if not wanted:
-                return empty
-            committed = committed.where(F.col("run_date").isin(wanted))
-            data = reader.load([f"{root.rstrip('/')}/{DATE_DIR}={d}" for d in wanted])
-    except AnalysisException:
-        return empty
-    data = data.withColumnRenamed(DATE_DIR, "run_date")
-    # The manifest has one row per date, so this join stays a broadcast of a
-    # table as long as the calendar.
-    data = data.join(F.broadcast(committed), "run_date", "left_semi")
-    return data.select("run_date", *names)
-
-
-def read_dated_table(
-    spark: SparkSession,
-    root: str,
-    run_date: str,
-    schema: StructType,
-    fmt: str = "parquet",
-) -> DataFrame:
-    """One date's table, columns in ``schema`` order."""
-    path = f"{root.rstrip('/')}/{DATE_DIR}={validate_run_date(run_date)}"
-    return spark.read.format(fmt).schema(schema).load(path).select(*schema.names)
+    current = read_manifest(spark, root, as_of).where("rows > 0")
+    if run_dates is not None:
+        current = current.where(F.col("run_date").isin(list(run_dates)))
+    paths = [
+        f"{root.rstrip('/')}/{DATE_DIR}={r['run_date']}/{VERSION_DIR}={r['version']}"
+        for r in current.select("run_date", "version").collect()
+    ]
+    found = _load(spark, root, sorted(paths), fmt, schema, partition_by)
+    if found is None:
+        return spark.createDataFrame([], StructType([StructField("run_date", StringType()), *schema.fields]))
+    return found.select(F.col(DATE_DIR).alias("run_date"), *schema.names)
 
 
 SILVER_SCHEMA = StructType(
@@ -341,7 +177,3 @@ GOLD_SCHEMA = StructType(
         StructField("count", LongType()),
     ]
 )
-
-
-def lake_tables(lake: Lake) -> dict[str, str]:
-    return {"silver": lake.silver, "gold": lake.gold}

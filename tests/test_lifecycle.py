@@ -53,14 +53,14 @@ def test_stream_gold_matches_batch_and_survives_restart(spark, data_dir, tmp_pat
     folder = str(tmp_path / "lines")
     _split_table(os.path.join(tables, "bronze_lines.parquet"), folder, parts=4)
     lake = Lake.fresh(spark, "stream-test")
-    result, checkpoint = lake.path("gold"), lake.path("_checkpoints", "gold")
+    root = lake.path("gold")
     first = BS.read_lines_stream(spark, folder, files_per_batch=1)
-    query = BS.start(BS.gold_count_updates(first), BS.gold_from_updates, result, checkpoint, available_now=False)
+    query = BS.start(first, BS.gold_counts, BS.gold_from_counts, root, available_now=False)
     query.processAllAvailable()
     query.stop()
     again = BS.read_lines_stream(spark, folder, files_per_batch=1)
-    BS.run_to_end(BS.start(BS.gold_count_updates(again), BS.gold_from_updates, result, checkpoint))
-    streamed = normalise(spark.read.parquet(result).collect())
+    BS.run_to_end(BS.start(again, BS.gold_counts, BS.gold_from_counts, root))
+    streamed = normalise(BS.stored_gold(spark, root).collect())
     batch_lake = Lake.fresh(spark, "stream-batch")
     build_layers(spark, read_bronze_lines(spark, tables), batch_lake)
     assert streamed == normalise(read_gold(spark, batch_lake).collect())
@@ -72,9 +72,9 @@ def test_stream_null_profile_matches_batch(spark, data_dir, tmp_path):
     _split_table(os.path.join(tables, "bronze_lines.parquet"), folder, parts=3)
     lake = Lake.fresh(spark, "stream-nulls")
     lines = BS.read_lines_stream(spark, folder, files_per_batch=1)
-    result = lake.path("nulls")
-    BS.run_to_end(BS.start(BS.null_profile_updates(lines), BS.null_profile_from_updates, result, lake.path("_cp")))
-    streamed = {(r["run_date"], r["column"]): (r["records"], r["nulls"]) for r in spark.read.parquet(result).collect()}
+    root = lake.path("nulls")
+    BS.run_to_end(BS.start(lines, BS.null_counts, BS.profile_from_counts, root))
+    streamed = {(r["run_date"], r["column"]): (r["records"], r["nulls"]) for r in BS.stored_profile(spark, root).collect()}
     # The per-rule check covers listed days; the stream covers days with lines.
     batch = {(r["run_date"], r["column"]): (r["records"], r["nulls"])
              for r in jobs.bronze_null_profile_check(spark, tables).collect()}
@@ -92,9 +92,10 @@ def test_stream_landing_matches_batch(spark, data_dir, tmp_path):
     lake = Lake.fresh(spark, "stream-pages")
     root = lake.path("bronze")
     pages = PS.read_pages_stream(spark, folder, files_per_batch=2)
-    BS.run_to_end(PS.start(pages, spark, root, lake.path("_cp")))
+    BS.run_to_end(PS.start(pages, root))
+    PS.land_fetched(spark, root)
     streamed = normalise(PS.landed_bronze(spark, root).collect())
-    batch = jobs.ingest_bronze_snapshot(spark, tables).select(*PS.RECORD_COLUMNS)
+    batch = jobs.ingest_bronze_snapshot(spark, tables).select("run_date", *PS.RECORD_SCHEMA.names)
     assert streamed == normalise(batch.collect())
 
 

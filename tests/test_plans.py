@@ -21,8 +21,9 @@ def test_state_reads_prune_partitions(spark, data_dir):
     build_layers(spark, read_bronze_lines(spark, tables), lake)
     history = plan(gold_state_history(spark, lake, "California"))
     assert "PartitionFilters: [isnotnull(state" in history and "California" in history
-    one_day = plan(silver_state_slice(spark, lake, "20261130", "California"))
-    assert "20261130" in one_day and "California" in one_day
+    one_day = silver_state_slice(spark, lake, "20261130", "California")
+    assert "PartitionFilters: [isnotnull(state" in plan(one_day) and "California" in plan(one_day)
+    assert all("/date=20261130/" in file for file in one_day.inputFiles())
 
 
 def test_latest_landing_is_a_broadcast_filter_of_lines(spark, data_dir):

@@ -10,7 +10,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from strata.functions.jsontypes import merge, type_of, type_string
+from strata.functions.jsontypes import infer_key_types
 from strata.operators import quality as Q
 from strata.operators.refine import (
     conditional_counts,
@@ -118,9 +118,9 @@ def _bronze_report(spark, lines, keys):
 
 
 def test_required_columns_name_the_missing_fields(spark):
-    # The one record a page of the source system might return: no type, no city.
+    # Made up for the test: a record without a type and a city.
     rep = _bronze_report(
-        spark, [("20250101", T0, 0, '{"id": 1, "name": "Test", "state": "TX"}')], ["breweries_raw_20250101.json"]
+        spark, [("20250101", T0, 0, '{"id": "b-7", "name": "Old Mill", "state": "OR"}')], ["breweries_raw_20250101.json"]
     )
     assert rep[("20250101", "required_columns", "id,name,brewery_type,state,city")] == (2, "fail")
     assert rep[("20250101", "not_null", "city")] == (None, "skipped")
@@ -197,14 +197,26 @@ def test_enforce_raises_on_first_failed_error_rule(spark):
         Q.enforce(report)
 
 
-def test_json_type_widening():
-    assert type_string(merge(type_of(1), type_of(1.5))) == "double"
-    assert type_string(merge(type_of(1), type_of("x"))) == "string"
-    assert type_string(type_of(None)) == "string"
-    assert type_string(type_of([])) == "array<string>"
-    obj = merge(type_of({"b": 1, "a": "x"}), type_of({"c": True}))
-    assert type_string(obj) == "struct<a:string,b:bigint,c:boolean>"
-    assert type_string(merge(type_of({"a": 1}), type_of("s"))) == "string"
+def test_json_type_widening(spark):
+    texts = [
+        '{"n": 1, "mix": 1, "none": null, "list": [], "o": {"b": 1, "A": "x"}, "om": {"a": 1}, "big": 1}',
+        '{"n": 1.5, "mix": "x", "none": null, "list": [null], "o": {"c": true}, "om": "s", "big": 1e5, "N": 2}',
+        '{"cut": 1',
+        "[1]",
+    ]
+    rows = spark.createDataFrame([("d", t, not t.endswith("}")) for t in texts], "g string, text string, bad boolean")
+    types = {r["column"]: r["data_type"] for r in infer_key_types(rows, ["g"], "text", "bad").collect()}
+    assert types == {
+        "n": "double",
+        "mix": "string",
+        "none": "string",
+        "list": "array<string>",
+        "o": "struct<A:string,b:bigint,c:boolean>",
+        "om": "string",
+        "big": "double",
+        "N": "bigint",
+        "_corrupt_record": "string",
+    }
 
 
 def test_day_without_states_still_gets_an_empty_table(spark):
@@ -258,9 +270,6 @@ def test_jsonl_snapshot_keeps_all_null_fields(spark):
     ])
     lake = Lake.fresh(spark, "jsonl")
     recs = parse_records(lines).select("run_date", "line", "fields")
-    jsonl.write_snapshots(jsonl.with_explicit_nulls(recs), lake.bronze)
+    jsonl.write_snapshots(spark, jsonl.with_explicit_nulls(recs), lake.bronze)
     nulls = {r["column"]: r["nulls"] for r in jsonl.column_nulls(jsonl.read_snapshots(spark, lake.bronze)).collect()}
     assert nulls == {"id": 1, "address_3": 3, "n": 2}
-    inferred = jsonl.read_snapshot_inferred(spark, lake.bronze, "20250101")
-    assert sorted(inferred.columns) == ["address_3", "id", "n"]
-    assert inferred.count() == 3

@@ -40,7 +40,7 @@ def test_waves_read_until_the_empty_page(spark):
         spark, ["http://one.example/v1"], "20250101", lake,
         source_cls=with_fetcher(pages_of([200, 3, 200, 50])), wave_pages=2,
     ).first()
-    assert (out["outcome"], out["records"], out["end_page"]) == ("ok", 453, 5)
+    assert (out["outcome"], out["records"], out["pages"]) == ("ok", 453, 4)
     assert landed_count(spark, lake) == 453
 
 
@@ -48,9 +48,9 @@ def test_an_error_page_lands_nothing(spark):
     lake = Lake.fresh(spark, "live-error")
     out = ingest_from_endpoints(
         spark, ["http://one.example/v1"], "20250101", lake,
-        source_cls=with_fetcher(pages_of([200, None, 200])), wave_pages=4,
+        source_cls=with_fetcher(pages_of([200, None, 200])), wave_pages=4, max_tries=2, wait_seconds=0,
     ).first()
-    assert out["outcome"] == "failed"
+    assert (out["outcome"], out["attempts"]) == ("failed", 2)
     assert landed_count(spark, lake) == 0
 
 
