@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     LongType,
     StringType,
     StructField,
@@ -38,12 +39,16 @@ MANIFEST_SCHEMA = StructType(
     [
         StructField("run_date", StringType()),
         StructField("version", StringType()),
-        StructField("rows", LongType()),
+        StructField("has_rows", BooleanType()),
         StructField("columns", ArrayType(StringType())),
         StructField("written_at", TimestampType()),
     ]
 )
 
+# Each task moves its own files into place, so that thousands of partition folders are not
+# committed one by one.  Nothing reads them before the manifest names their version.
+COMMIT_OPTIONS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 def manifest_path(root: str) -> str:
     return f"{root.rstrip('/')}/_manifest"
@@ -83,28 +88,30 @@ def write_dated_tables(
         return spark.createDataFrame([], MANIFEST_SCHEMA)
     version = uuid.uuid4().hex
     source = df if wanted is None else df.where(F.col(date_col).isin(sorted(wanted)))
-    seen = Observation()
+    seen, kept = Observation(), Observation()
+    rows = source.where(commit_filter) if commit_filter is not None else source
     out = source.observe(seen, F.collect_set(date_col).alias("dates"))
     if commit_filter is not None:
         out = out.where(commit_filter)
+    out = out.observe(kept, F.collect_set(date_col).alias("dates"))
     columns = [c for c in df.columns if c not in (date_col, *partition_by)]
     folders = [DATE_DIR, VERSION_DIR, *partition_by]
     (
         out.select(*columns, F.col(date_col).alias(DATE_DIR), F.lit(version).alias(VERSION_DIR), *partition_by)
         .hint("rebalance", DATE_DIR, *partition_by)
         .write.format(fmt)
+        .options(**COMMIT_OPTIONS)
         .mode("append")
         .partitionBy(*folders)
         .save(root)
     )
     present = _dates_seen(source, date_col, seen)
     dates = sorted(map(validate_run_date, present if wanted is None else wanted))
-    stored = _load(spark, root, [f"{root.rstrip('/')}/{DATE_DIR}=*/{VERSION_DIR}={version}"], fmt, StructType(), ())
-    counts = dict(stored.groupBy(DATE_DIR).count().collect()) if stored is not None else {}
+    filled = _dates_seen(rows, date_col, kept)
     now = _dt.datetime.now(_dt.timezone.utc)
     names = [*columns, *partition_by]
     lines = [
-        (d, None if withdraw_absent and d not in present else version, counts.get(d, 0), names, now) for d in dates
+        (d, None if withdraw_absent and d not in present else version, d in filled, names, now) for d in dates
     ]
     if lines:
         # One file, so that all dates switch to the new version at once.
@@ -120,9 +127,9 @@ def read_manifest(spark: SparkSession, root: str, as_of: _dt.datetime | None = N
         return spark.createDataFrame([], MANIFEST_SCHEMA)
     if as_of is not None:
         lines = lines.where(F.col("written_at") <= F.lit(as_of))
-    line = F.struct("written_at", "version", "rows", "columns")
+    line = F.struct("written_at", "version", "has_rows", "columns")
     latest = lines.groupBy("run_date").agg(F.max(line).alias("m"))
-    return latest.where("m.version is not null").select("run_date", "m.version", "m.rows", "m.columns", "m.written_at")
+    return latest.where("m.version is not null").select("run_date", "m.version", "m.has_rows", "m.columns", "m.written_at")
 
 
 def _load(
@@ -154,7 +161,7 @@ def read_dated_tables(
     partition values stay the exact text written (``01`` and ``1`` stay apart) and no
     inference pass runs.  Only the folders of the versions read are listed.
     """
-    current = read_manifest(spark, root, as_of).where("rows > 0")
+    current = read_manifest(spark, root, as_of).where("has_rows")
     if run_dates is not None:
         current = current.where(F.col("run_date").isin(list(run_dates)))
     paths = [
