@@ -217,7 +217,11 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", count: str | Non
 
     cut = cut.withColumn(new, F.transform(found, pseudonym))
     value = lambda i: F.coalesce(F.get(F.col(new), i), F.get(F.col(found), i), F.lit(""))
-    joined = F.array_join(F.transform(gaps, lambda gap, i: F.concat(gap, value(i))), "")
+    # Naming the pseudonyms outside the lambda too keeps the planner from moving their
+    # calculation into it, where it would run again for every gap.
+    joined = F.when(
+        F.size(new) > 0, F.array_join(F.transform(gaps, lambda gap, i: F.concat(gap, value(i))), "")
+    )
     columns = {text: F.coalesce(joined, body)}
     if count:
         columns[count] = F.coalesce(F.size(F.array_compact(new)), F.lit(0))
