@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from strata.llm.memo import Memo
 
 NEVER = 1 << 60
-# White space as the tokenizer file's patterns understand it.
-BLANK = regex.compile(r"\p{White_Space}+")
 
 
 def byte_letters() -> list[str]:
@@ -53,34 +51,38 @@ class WordVocabulary:
         self.words = regex.compile(split["pattern"]["Regex"])
         self.marks = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self.letters = byte_letters()
+        # Words recur with other capitals and beside other signs.
+        self.word_ids = Memo(lambda word: self.merge("".join(self.letters[b] for b in word.encode("utf-8", "replace"))))
 
     def merge(self, word: str) -> list[int]:
         """The ids of one word of byte letters."""
-        parts = [*word[:-1], word[-1] + self.end]
-        rank = lambda i: self.ranks.get((parts[i], parts[i + 1]), NEVER)
-        ranks = [rank(i) for i in range(len(parts) - 1)]
+        parts, known = [*word[:-1], word[-1] + self.end], self.ranks.get
+        ranks = [known(pair, NEVER) for pair in zip(parts, parts[1:])]
         while ranks and (lowest := min(ranks)) < NEVER:
             i = ranks.index(lowest)
             parts[i] += parts.pop(i + 1)
-            ranks.pop(i)
+            del ranks[i]
             if i:
-                ranks[i - 1] = rank(i - 1)
+                ranks[i - 1] = known((parts[i - 1], parts[i]), NEVER)
             if i < len(ranks):
-                ranks[i] = rank(i)
+                ranks[i] = known((parts[i], parts[i + 1]), NEVER)
         return [self.ids[p] for p in parts if p in self.ids]
 
     def encode_plain(self, text: str) -> list[int]:
         """The ids of a text without special tokens."""
-        normal = BLANK.sub(" ", unicodedata.normalize("NFC", text))
+        # White space only separates words, so which kind it is makes no difference.
+        normal = unicodedata.normalize("NFC", text)
         # Letter by letter: a final sigma has no form of its own here.
         lower = normal.lower() if "Σ" not in normal else "".join(c.lower() for c in normal)
         ids = []
         for word in self.words.findall(lower):
-            ids += self.merge("".join(self.letters[b] for b in word.encode("utf-8", "replace")))
+            ids += self.word_ids[word]
         return ids
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text; names of special tokens in it become their ids."""
+        if not any(name in text for name in self.special):
+            return self.encode_plain(text)
         ids, at = [], 0
         for mark in self.marks.finditer(text):
             ids += self.encode_plain(text[at : mark.start()]) + [self.special[mark.group()]]
