@@ -24,9 +24,16 @@ YEAR_LAST = r"(?<![\w./])(?:[0-9]{2}/[0-9]{2}/|[0-9]{2}\.[0-9]{2}\.)[0-9]{4}(?![
 SOCIAL = r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"
 PHONE = r"(?:(?<!\w)\+1[ .-]?)?(?<![\w-])(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])[2-9][0-9]{2}[ .-][0-9]{4}(?![\w-])"
 ABROAD = r"(?<!\w)\+(?!1[ (.-])[1-9][0-9]{1,2}(?:[ .-]?\(?[0-9]{2,4}\)?){2,4}(?![\w-])"
-CARD = r"(?<![\w-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-])"
 # The first alternative that fits wins, so the more specific ones come first.
-ANY = "|".join((EMAIL, ADDRESS, YEAR_FIRST, YEAR_LAST, SOCIAL, PHONE, ABROAD, CARD))
+OTHERS = "|".join((EMAIL, ADDRESS, YEAR_FIRST, YEAR_LAST, SOCIAL, PHONE, ABROAD))
+DIGITS = r"[0-9](?:[ -]?[0-9]){12}"  # as many as the shortest card has
+# Digits grouped in any way, if no other number stands beside them.
+ALONE = r"(?<![\w-])(?<![0-9] )([0-9](?:[ -]?[0-9]){12,18})(?![\w-]| [0-9])"
+# Beside other numbers: from every group, the runs of each length that end with a group.
+BESIDE = [
+    rf"(?<![0-9A-Za-z_])(?=([0-9]{{4}}(?:[ -]?[0-9]){{{n - 4}}})(?![\w-]))" for n in (16, 15, 14, 19, 18, 17, 13)
+]
+CARD_GROUPS = r"^[0-9]{4,}(?:[ -][0-9]{3,})*(?:[ -][0-9]{1,2})?$"
 
 FIRST_DAY, DAYS = "1900-01-01", (17, 4297)  # their product: the days up to 2099-12-31
 
@@ -89,6 +96,17 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(each, doubled), F.lit(0), lambda a, d: a + d)
 
 
+def _is_card(digits: Column) -> Column:
+    return _luhn_sum(digits) % 10 == 0
+
+
+def _cards(body: Column) -> Column:
+    """The different cards in a text as they are written, the likelier of two readings first."""
+    every = lambda pattern: F.regexp_extract_all(body, F.lit(pattern), F.lit(1))
+    beside = F.filter(F.concat(*map(every, BESIDE)), lambda x: x.rlike(CARD_GROUPS))
+    return F.filter(F.array_distinct(F.concat(every(ALONE), beside)), lambda x: _is_card(_only(x, "0-9")))
+
+
 def _card(found: Column, key: str) -> Column:
     """Keeps the first digit, which names the network, and a right check digit."""
     digits = _only(found, "0-9")
@@ -97,7 +115,7 @@ def _card(found: Column, key: str) -> Column:
         F.substring(digits, 1, 1), _permute_digits(F.substring(digits, F.lit(2), n - 2), 10, key, "card")
     )
     check = (10 - _luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10
-    return F.when(_luhn_sum(digits) % 10 == 0, _refill(found, F.concat(body, check.cast("string")), "0-9"))
+    return F.when(_is_card(digits), _refill(found, F.concat(body, check.cast("string")), "0-9"))
 
 
 def _phone(found: Column, key: str) -> Column:
@@ -197,15 +215,21 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", count: str | Non
 
     Covered are payment cards (Luhn), phone numbers, US social security numbers, IPv4
     addresses, e-mail addresses and dates from 1900 to 2099.  A value that fails its check,
-    such as an impossible date, stays as it is.  Null texts stay null; all other columns and
-    all rows are unchanged.  ``count`` names a column for the number of values replaced; a
+    such as an impossible date, stays as it is.  A card beside other numbers is found if its
+    first group has four digits or more and the others, but for the last, three.  Null texts
+    stay null; all other columns and all rows are unchanged.  ``count`` names a column for the number of values replaced; a
     column that already has that name is replaced.
     """
-    gaps, found, new = unused(docs, "gaps", "found", "new")
+    cards, any_, gaps, found, new = unused(docs, "cards", "any", "gaps", "found", "new")
     body = F.col(text)
-    has = body.rlike("[0-9@]") & body.rlike(ANY)
-    cut = docs.withColumns(
-        {gaps: F.when(has, F.split(body, ANY)), found: F.when(has, F.regexp_extract_all(body, F.lit(ANY), F.lit(0)))}
+    cut = docs.withColumn(cards, F.when(body.rlike(DIGITS), _cards(body)))
+    # Only runs of digits that are cards are looked for, so none hides another value.
+    with_cards = F.concat(F.lit(OTHERS + r"|(?<![0-9A-Za-z_])(?:"), F.array_join(cards, "|"), F.lit(r")(?![\w-])"))
+    some = F.size(cards) > 0
+    has = some | (body.rlike("[0-9@]") & body.rlike(OTHERS))
+    cut = cut.withColumn(any_, F.when(has, F.when(some, with_cards).otherwise(OTHERS)))
+    cut = cut.withColumns(
+        {gaps: F.split(body, F.col(any_)), found: F.regexp_extract_all(body, F.col(any_), F.lit(0))}
     )
 
     def pseudonym(value: Column) -> Column:
@@ -225,4 +249,4 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", count: str | Non
     columns = {text: F.coalesce(joined, body)}
     if count:
         columns[count] = F.coalesce(F.size(F.array_compact(new)), F.lit(0))
-    return cut.withColumns(columns).drop(gaps, found, new)
+    return cut.withColumns(columns).drop(cards, any_, gaps, found, new)

@@ -138,6 +138,19 @@ def test_pseudonyms_keep_format_and_links(spark, odd):
     assert pii.pseudonymise(odd.limit(0), "k").count() == 0
 
 
+def test_cards_beside_other_numbers_are_replaced(spark):
+    # Made-up values.
+    card, spaced = "4111111111111111", "4111 1111 1111 1111"
+    around = ["{}", "{} 12/27", "{} 123", "5 {}", "12 345 {} 12 345 6789", "{0} {0}", "7 {0} 12 {0} 9", "{} 12th"]
+    texts = [a.format(c) for a in around for c in (card, spaced)] + ["1 22 333 " * 9_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = pii.pseudonymise(docs, "k", count="n").orderBy("doc_id").collect()
+    new, new_spaced = found[0].text, found[1].text
+    assert new == new_spaced.replace(" ", "") != card
+    assert [r.text for r in found] == [a.format(c) for a in around for c in (new, new_spaced)] + texts[-1:]
+    assert [r.n for r in found] == [a.count("{") for a in around for _ in range(2)] + [0]
+
+
 def test_permutation_reaches_every_value_once(spark):
     for a, b in ((7, 13), (1, 10), (17, 4297)):
         n = a * b
