@@ -22,7 +22,11 @@ ADDRESS = r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\w]|\.[0-9])"
 YEAR_FIRST = r"(?<![\w-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![\w-])"
 YEAR_LAST = r"(?<![\w./])(?:[0-9]{2}/[0-9]{2}/|[0-9]{2}\.[0-9]{2}\.)[0-9]{4}(?![\w/])"
 SOCIAL = r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"
-PHONE = r"(?:(?<!\w)\+1[ .-]?)?(?<![\w-])(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])[2-9][0-9]{2}[ .-][0-9]{4}(?![\w-])"
+# After +1 the separators may be left out; otherwise they tell a phone number from others.
+PHONE = (
+    r"(?:(?<!\w)\+1[ .-]?(?:\([2-9][0-9]{2}\)|[2-9][0-9]{2})[ .-]?[2-9][0-9]{2}[ .-]?[0-9]{4}"
+    r"|(?<![\w-])(?:1[ .-]|1(?=\())?(?:\([2-9][0-9]{2}\)[ .-]?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4})(?![\w-])"
+)
 ABROAD = r"(?<!\w)\+(?!1[ (.-])[1-9][0-9]{1,2}(?:[ .-]?\(?[0-9]{2,4}\)?){2,4}(?![\w-])"
 # The first alternative that fits wins, so the more specific ones come first.
 OTHERS = "|".join((EMAIL, ADDRESS, YEAR_FIRST, YEAR_LAST, SOCIAL, PHONE, ABROAD))

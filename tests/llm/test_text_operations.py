@@ -151,6 +151,17 @@ def test_cards_beside_other_numbers_are_replaced(spark):
     assert [r.n for r in found] == [a.count("{") for a in around for _ in range(2)] + [0]
 
 
+def test_phone_numbers_with_every_separator(spark):
+    # Made-up values.
+    forms = [f"{c}{a}{s}555{t}2485" for c in ("", "+1 ", "+1-", "+1.", "+1", "1-", "1 ") for a in ("988", "(988)") for s in " .-" for t in " .-"]
+    forms += ["+19885552485", "(988)555-2485", "1(988) 555-2485"]
+    docs = spark.createDataFrame([(f"Call {x}, now",) for x in forms], "text string")
+    found = [r.text for r in pii.pseudonymise(docs, "k").collect()]
+    shape = lambda x: re.sub(r"\d", "0", x)
+    assert [shape(x) for x in found] == [shape(f"Call {x}, now") for x in forms]
+    assert len({re.sub(r"\D", "", x)[-10:] for x in found}) == 1 and "5552485" not in re.sub(r"\D", "", found[0])
+
+
 def test_permutation_reaches_every_value_once(spark):
     for a, b in ((7, 13), (1, 10), (17, 4297)):
         n = a * b
