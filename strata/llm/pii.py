@@ -19,8 +19,8 @@ ROUNDS = 8
 
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
 ADDRESS = r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\w]|\.[0-9])"
-YEAR_FIRST = r"(?<![\w-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![\w-])"
-YEAR_LAST = r"(?<![\w./])(?:[0-9]{2}/[0-9]{2}/|[0-9]{2}\.[0-9]{2}\.)[0-9]{4}(?![\w/])"
+YEAR_FIRST = r"(?<![\w-])[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?:(?=T[0-9]{2})|(?![\w-]))"
+YEAR_LAST = r"(?<![\w./])(?:[0-9]{1,2}/[0-9]{1,2}/|[0-9]{1,2}\.[0-9]{1,2}\.)[0-9]{4}(?:(?=T[0-9]{2})|(?![\w/]|\.[0-9]))"
 SOCIAL = r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"
 # After +1 the separators may be left out; otherwise they tell a phone number from others.
 PHONE = (
@@ -172,7 +172,12 @@ def _social(found: Column, key: str) -> Column:
 
 
 def _date(found: Column, key: str) -> Column:
-    """Days from 1900 to 2099.  With slashes the month comes first unless only the day can."""
+    """Days from 1900 to 2099.  With slashes the month comes first unless only the day can.
+
+    If a day or month is written with one digit, so are those of the pseudonym that can be.
+    """
+    alone = r"(?<![0-9])[0-9](?![0-9])"
+    short, found = found.rlike(alone), F.regexp_replace(found, f"({alone})", "0$1")
     result = None
     for shape, form in (
         (YEAR_FIRST, "yyyy-MM-dd"),
@@ -185,7 +190,7 @@ def _date(found: Column, key: str) -> Column:
         new = _permute(day.cast("long"), F.lit(DAYS[0]), F.lit(DAYS[1]), key, "date").cast("int")
         value = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), new), form)
         result = F.when(fits, value) if result is None else result.when(fits, value)
-    return result
+    return F.when(short, F.regexp_replace(result, r"(?<![0-9])0(?=[0-9](?![0-9]))", "")).otherwise(result)
 
 
 def _email(found: Column, key: str) -> Column:

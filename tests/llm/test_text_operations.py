@@ -162,6 +162,16 @@ def test_phone_numbers_with_every_separator(spark):
     assert len({re.sub(r"\D", "", x)[-10:] for x in found}) == 1 and "5552485" not in re.sub(r"\D", "", found[0])
 
 
+def test_dates_with_times_and_short_parts(spark):
+    # Made-up values.
+    texts = ["1984-02-09", "1984-02-09T10:15:00", "2/9/1984", "9.2.1984", "1984-2-9", "2/30/1984", "1.2.1984.5"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    day, *found = (r.text for r in pii.pseudonymise(docs, "k").orderBy("doc_id").collect())
+    y, m, d = map(int, day.split("-"))
+    assert day != texts[0]
+    assert found == [f"{day}T10:15:00", f"{m}/{d}/{y}", f"{d}.{m}.{y}", f"{y}-{m}-{d}", *texts[5:]]
+
+
 def test_permutation_reaches_every_value_once(spark):
     for a, b in ((7, 13), (1, 10), (17, 4297)):
         n = a * b
