@@ -109,6 +109,19 @@ def links(prints: DataFrame, max_distance: int = 2, dense: int = 64) -> DataFram
     return found.unionByName(through)
 
 
+def _groups(rows: DataFrame, max_distance: int) -> DataFrame:
+    """``f, first`` for each fingerprint ``f`` of ``rows``: the first document of its group.
+
+    Documents are known by ``none, id, f``, so those without an id come last, and unrelated
+    ones that share an id stay apart.
+    """
+    node = F.struct(F.col("id").isNull().alias("none"), "id", "f")
+    prints = rows.groupBy("f").agg(F.min(node).alias("node"))
+    groups = connected_components(links(prints, max_distance), "a", "b").withColumnRenamed("node", "n")
+    named = prints.join(groups, F.col("node") == F.col("n"), "left")
+    return named.select("f", F.coalesce("component", "node").alias("first"))
+
+
 def near_duplicates(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -121,25 +134,32 @@ def near_duplicates(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits; the
     component is the smallest id that can be reached, the document's own included.  Texts
     without words, null ones too, have fingerprint 0 and are linked like any others.
-    Repeated rows are returned as often as they come; rows with the same id count as one
-    document.  A null id never names a component: it gets the component of its group, or
-    null if no row there has an id.
+    Repeated rows are returned as often as they come.  Sharing an id links no documents,
+    though groups whose smallest id is the same have the same name.  A null id never names a
+    component: it gets the component of its group, or null if no row there has an id.
     """
     rows = docs.select(F.col(id_column).alias("id"), fingerprint(text, shingle_words).alias("f")).checkpoint()
-    prints = rows.groupBy("f").agg(F.min("id").alias("node"))
-    groups = connected_components(links(prints.dropna(), max_distance), "a", "b")
-    named = prints.join(groups.withColumnRenamed("node", "n"), F.col("node") == F.col("n"), "left")
-    named = named.select("f", F.coalesce("component", "node").alias("component_id"))
+    named = _groups(rows, max_distance).select("f", F.col("first.id").alias("component_id"))
     return rows.join(named, "f").select(F.col("id").alias(id_column), F.col("f").alias("fingerprint"), "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text: str = "text",
+    shingle_words: int = 5,
+    max_distance: int = 2,
+) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest id.
 
-    Of rows with the same id one is kept.  Columns are those of ``docs``.
+    One without an id is kept only if none of its group has one.  Unrelated documents that
+    share an id, or have none, are all kept.  Columns are those of ``docs``.
     """
-    found = near_duplicates(docs, id_column, **options)
-    (first,) = unused(docs, "first")
-    kept = found.where(F.col(id_column) == F.col("component_id")).select(F.col(id_column).alias(first)).distinct()
-    joined = docs.join(kept, F.col(id_column) == F.col(first), "left_semi")
-    return joined.dropDuplicates([id_column])
+    (own,) = unused(docs, "own")
+    prints = fingerprint(text, shingle_words)
+    rows = docs.select(F.col(id_column).alias("id"), prints.alias("f")).checkpoint()
+    first = _groups(rows, max_distance).select("first.id", "first.f").distinct()
+    # The fingerprint follows from the text, so it finds the row again without a stored key.
+    marked = docs.withColumn(own, prints)
+    same = (F.col(own) == first["f"]) & docs[id_column].eqNullSafe(first["id"])
+    return marked.join(first, same, "left_semi").dropDuplicates([own]).drop(own)

@@ -82,6 +82,14 @@ def test_near_duplicates_of_odd_rows(spark):
         simhash.links(docs, 3)
 
 
+def test_unrelated_documents_without_own_ids_are_kept(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(None, text("a")), (None, text("b")), (None, text("b")), (3, text("c")), (3, text("d")), (None, text("d")), (4, text("e"))]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    kept = simhash.drop_near_duplicates(docs, shingle_words=3).collect()
+    assert sorted((r.text[0], r.doc_id or 0) for r in kept) == [("a", 0), ("b", 0), ("c", 3), ("d", 3), ("e", 4)]
+
+
 def test_shards_are_contiguous_and_balanced(spark):
     rng = random.Random(8)
     rows = [(i if i % 50 else None, rng.randint(1, 90), "x") for i in range(1000)] + [(3, 7, "x")] * 200
