@@ -88,22 +88,16 @@ def language_mixes(
     lang: str = "lang",
     top_words: int = 40,
     max_word_length: int = 6,
-    sample_documents: int = 20_000,
-    seed: int = 7,
 ) -> list[LanguageMix]:
-    """Each language's mix, fitted on documents that name their language.
+    """Each language's mix, fitted on all documents that name their language.
 
-    About ``sample_documents`` of them are drawn at random from the whole table; all of
-    them if there are fewer.
+    None is left out, so that a language with few documents in a large table has a mix too.
     The share of a character class is its median over documents, so that junk in the
     corpus does not shift it.  Common words are its ``top_words`` most frequent lower-case words of at most
     ``max_word_length`` letters (ties: alphabetical).  A few rows per language reach the
     caller.  Documents without a language or text do not count.
     """
     known = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
-    total = docs.where(F.col(lang).isNotNull()).count()
-    if total > sample_documents:
-        known = known.sample(sample_documents / total, seed)
     measured, m = _measured(known, "text")
     share = lambda i: F.when(m["chars"] > 0, m["classes"][i] / m["chars"])
     usual = [F.percentile_approx(share(i), 0.5).alias(f"c{i}") for i in range(len(CLASSES) + 3)]

@@ -74,6 +74,12 @@ def test_quality_rejects_unusual_mixes_only(spark):
     assert {r.doc_id for r in judged if not r.kept} == set(range(30, 36))
 
 
+def test_rare_languages_of_a_large_table_have_a_mix(spark):
+    many = spark.range(200_000).select(F.lit("the cat sat").alias("text"), F.lit("en").alias("lang"))
+    few = spark.createDataFrame([("ketta situr", "fo"), ("katten sitter", "sv")], "text string, lang string")
+    assert [m.lang for m in quality.language_mixes(many.union(few))] == ["en", "fo", "sv"]
+
+
 def test_quality_replaces_its_own_column_and_keeps_the_rest(odd):
     judged = quality.judge(odd, [])
     assert judged.columns == odd.columns and judged.count() == odd.count()
