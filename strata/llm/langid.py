@@ -85,17 +85,25 @@ class LanguageModel:
 
 
 def fit(
-    labelled: DataFrame, text: str = "text", lang: str = "lang", sample_documents: int = 6_000, seed: int = 11
+    labelled: DataFrame,
+    text: str = "text",
+    lang: str = "lang",
+    sample_documents: int = 6_000,
+    least_documents: int = 500,
+    seed: int = 11,
 ) -> LanguageModel:
     """Fit a model on about ``sample_documents`` random rows that have a text and a language.
 
+    Of each language about ``least_documents`` are drawn at least, or all if it has no more.
     Each task counts its own part; only counts per language reach the caller.  Without such
     rows the model knows no language.
     """
     known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    total = labelled.where(F.col(lang).isNotNull()).count()
+    sizes = dict(known.groupBy("lang").count().collect())
+    total = sum(sizes.values())
     if total > sample_documents:
-        known = known.sample(sample_documents / total, seed)
+        share = {name: min(1.0, max(sample_documents / total, least_documents / n)) for name, n in sizes.items()}
+        known = known.sampleBy("lang", share, seed)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         alphabet = Alphabet()
@@ -176,23 +184,25 @@ def identify(text: str | Column, model: LanguageModel, penalty: float = 20.0) ->
 
     ``lang`` is the language whose spans hold most letters (ties: alphabetical) and
     ``score`` their share of all letters.  ``spans`` lists ``start, end, lang`` in
-    characters, from the first word of each stretch to the end of its last.  A text that is
-    null or has no letter has language ``und``, score 0 and no span; so has every text if
-    the model knows no language.
+    characters, from the first word of each stretch to the end of its last.  Words in a
+    script that no language uses count for none of them.  A text that is null or has no
+    other words has language ``und``, score 0 and no span; so has every text if the model
+    knows no language.
     """
     returns = "lang string, score double, spans array<struct<start:int,end:int,lang:string>>"
 
     def label(body: str | None, alphabet: Alphabet) -> dict:
         codes, starts, ends = alphabet.words(body or "")
-        if not len(starts) or not model.languages:
+        readable = model.scripts.any(axis=1)[alphabet.script[codes[starts]]]
+        if not readable.any():
             return {"lang": UNKNOWN, "score": 0.0, "spans": []}
         path = best_path(word_scores(model, alphabet, codes, starts, ends), penalty)
         cuts = [0, *(np.flatnonzero(np.diff(path)) + 1).tolist(), len(path)]
-        letters = np.bincount(path, weights=ends - starts, minlength=len(model.languages))
+        letters = np.bincount(path, weights=(ends - starts) * readable, minlength=len(model.languages))
         top = int(letters.argmax())
         return {
             "lang": model.languages[top],
-            "score": float(letters[top] / letters.sum()),
+            "score": float(letters[top] / (ends - starts).sum()),
             "spans": [
                 {"start": int(starts[a]), "end": int(ends[b - 1]), "lang": model.languages[path[a]]}
                 for a, b in zip(cuts, cuts[1:])

@@ -103,6 +103,16 @@ def test_languages_of_mixed_and_odd_texts(spark, odd):
     assert {r.f.lang for r in unknown.collect()} == {"und"}
 
 
+def test_rare_languages_and_unknown_scripts(spark):
+    many = spark.range(60_000).select(F.lit("the house").alias("text"), F.lit("en").alias("lang"))
+    few = spark.createDataFrame([("das Haus", "de"), ("дом", "ru")], "text string, lang string")
+    model = langid.fit(many.union(few))
+    assert model.languages == ("de", "en", "ru")
+    texts = spark.createDataFrame([("บ้าน",), ("the house บ้านบ้าน",)], "text string")
+    thai, both = (r.f for r in texts.select(langid.identify("text", model).alias("f")).collect())
+    assert (thai.lang, thai.score, thai.spans) == ("und", 0.0, []) and both.lang == "en" and 0 < both.score < 1
+
+
 def test_best_path_equals_trying_all_paths():
     import itertools
 
