@@ -73,8 +73,8 @@ def search_block(
     width: float = 1.2,
     miss: float = 0.1,
     seed: int = 3,
-) -> list[tuple[int, int, float]]:
-    """``(query id, id, inner product)`` of each query's ``k`` best rows found in a block.
+) -> list[tuple[int, int, int, float]]:
+    """``(query id, its place, id, inner product)`` of each query's ``k`` best rows found in a block.
 
     One more coordinate gives all rows the length ``longest``; then the largest product is
     the smallest distance.
@@ -110,12 +110,12 @@ def search_block(
         # A first look bounds the distance that the neighbours can have.
         near = visit(np.sqrt(size), 0.6)
         visit(near, miss)
-        for name, row in zip(names.tolist(), scores):
+        for place, (name, row) in enumerate(zip(names.tolist(), scores), at):
             seen = np.flatnonzero(row > -np.inf)
             if len(seen) > k:
                 seen = seen[row[seen] >= np.partition(row[seen], -k)[-k]]
             top = seen[np.argsort(-row[seen], kind="stable")][:k]
-            found += [(name, i, s) for i, s in zip(ids[top].tolist(), row[top].tolist())]
+            found += [(name, place, i, s) for i, s in zip(ids[top].tolist(), row[top].tolist())]
     return found
 
 
@@ -134,7 +134,8 @@ def nearest(
     Both tables hold a whole-number id and an array of numbers, all of one length.  Vectors
     that are null, zero, or hold a null or non-finite number take no part, nor do null ids.
     Rows with the query's own id are not its neighbours.  Ties go to the smaller id.  A
-    query with fewer than ``k`` candidates gets all that were found.
+    query with fewer than ``k`` candidates gets all that were found.  Repeated query rows
+    count once; an id that asks with several different vectors gets a ranking for each.
     """
 
     def usable(df: DataFrame) -> DataFrame:
@@ -143,7 +144,7 @@ def nearest(
         rows = df.select(F.col(id_column).cast("long").alias("id"), values.alias("v")).dropna()
         return rows.where(F.forall("v", fine) & F.exists("v", lambda x: x != 0))
 
-    rows, asked = usable(vectors), usable(queries)
+    rows, asked = usable(vectors), usable(queries).dropDuplicates(["id", "v"])
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
     count, longest = rows.agg(F.count("*"), F.max(length)).first()
     blocks, parts = max(1, -(-count // block_rows)), max(1, -(-asked.count() // block_queries))
@@ -151,7 +152,7 @@ def nearest(
     deal = lambda n: (F.monotonically_increasing_id() % n).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = rows.withColumn("block", deal(blocks)).withColumn("part", every(parts))
-    right = asked.withColumn("part", deal(parts)).withColumn("block", every(blocks))
+    right = asked.withColumn("asking", F.xxhash64("v")).withColumn("part", deal(parts)).withColumn("block", every(blocks))
 
     def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         ids, values = table.column("id").to_numpy(), table.column("v").combine_chunks()
@@ -160,13 +161,17 @@ def nearest(
     def search(held: pa.Table, wanted: pa.Table) -> pa.Table:
         found = []
         if held.num_rows and wanted.num_rows:
+            asking = wanted.column("asking").to_pylist()
             found = search_block(*matrix(held), *matrix(wanted), k, longest, **probing)
-        columns = zip(*found) if found else ([], [], [])
-        types = (pa.int64(), pa.int64(), pa.float64())
-        return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=["query_id", "vec_id", "score"])
+            found = [(name, asking[at], i, s) for name, at, i, s in found]
+        columns = zip(*found) if found else ([], [], [], [])
+        types = (pa.int64(), pa.int64(), pa.int64(), pa.float64())
+        names = ["query_id", "asking", "vec_id", "score"]
+        return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
     keys = ["block", "part"]
-    merged = left.groupBy(keys).cogroup(right.groupBy(keys)).applyInArrow(search, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    schema = "query_id long, asking long, vec_id long, score double"
+    merged = left.groupBy(keys).cogroup(right.groupBy(keys)).applyInArrow(search, schema)
+    order = Window.partitionBy("query_id", "asking").orderBy(F.desc("score"), "vec_id")
     ranked = merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -130,6 +130,16 @@ def test_archives_give_back_what_was_written(spark):
     assert warc.read_archives(warc.write_archives(table.limit(0), folder), folder).count() == 0
 
 
+def test_repeated_queries_get_different_neighbours(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(300, 6)))]
+    table = spark.createDataFrame(rows + rows[20:21] * 19 + [(40, rows[7][1])], "vec_id long, embedding array<double>")
+    found = ann.nearest(table, table.where("vec_id in (20, 40)"), k=10).collect()
+    ids = [r.vec_id for r in found if r.query_id == 20]
+    assert len(ids) == len({*ids}) == 10
+    assert sorted(r["rank"] for r in found if r.query_id == 40) == sorted([*range(1, 11)] * 2)
+
+
 def test_nearest_finds_nine_tenths_of_the_true_ones(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(1500, 12)) * rng.uniform(0.5, 2, (1500, 1))
