@@ -110,6 +110,10 @@ def search_block(
         # A first look bounds the distance that the neighbours can have.
         near = visit(np.sqrt(size), 0.6)
         visit(near, miss)
+        # A query that has found too few gets every row there is.
+        few = np.flatnonzero((scores > -np.inf).sum(axis=1) < k)
+        scores[few] = some[few] @ rows.T
+        scores[names[:, None] == ids[None, :]] = -np.inf
         for place, (name, row) in enumerate(zip(names.tolist(), scores), at):
             seen = np.flatnonzero(row > -np.inf)
             if len(seen) > k:
@@ -134,7 +138,7 @@ def nearest(
     Both tables hold a whole-number id and an array of numbers, all of one length.  Vectors
     that are null, zero, or hold a null or non-finite number take no part, nor do null ids.
     Rows with the query's own id are not its neighbours.  Ties go to the smaller id.  A
-    query with fewer than ``k`` candidates gets all that were found.  Repeated query rows
+    query with fewer than ``k`` candidates gets them all.  Repeated query rows
     count once; an id that asks with several different vectors gets a ranking for each.
     """
 

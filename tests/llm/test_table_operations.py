@@ -140,6 +140,14 @@ def test_repeated_queries_get_different_neighbours(spark):
     assert sorted(r["rank"] for r in found if r.query_id == 40) == sorted([*range(1, 11)] * 2)
 
 
+def test_few_candidates_are_all_found():
+    rng = np.random.default_rng(4)
+    for n in range(2, 21):
+        rows = rng.normal(size=(n, 8)) * rng.uniform(0.1, 3, (n, 1))
+        longest = np.sqrt((rows**2).sum(axis=1)).max()
+        assert len(ann.search_block(np.arange(n), rows, np.arange(n), rows, 20, longest)) == n * (n - 1)
+
+
 def test_nearest_finds_nine_tenths_of_the_true_ones(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(1500, 12)) * rng.uniform(0.5, 2, (1500, 1))
