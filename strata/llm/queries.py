@@ -10,7 +10,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import ann, bpe, langid, packing, pii, quality, sharding, simhash, warc, wordpiece
+from strata.llm import (
+    ann,
+    bpe,
+    langid,
+    main_text,
+    packing,
+    pii,
+    quality,
+    sharding,
+    simhash,
+    warc,
+    wordpiece,
+)
 from strata.sources.lake import new_run_root
 
 
@@ -96,3 +108,9 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The twenty nearest vectors of every twentieth one, among all."""
     vectors = _table(spark, sf_dir, "embeddings")
     return ann.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    found = main_text.extract_main_text(_table(spark, sf_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
