@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rows a small side may have before it stops being broadcast.  Tables keyed by
@@ -22,7 +22,7 @@ BROADCAST_ROW_LIMIT = 200_000
 def join_small(
     big: DataFrame,
     small: DataFrame,
-    on: Sequence[str] | str,
+    on: Sequence[str] | str | Sequence[Column],
     how: str = "inner",
     row_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:

@@ -14,7 +14,6 @@ Layout under the root::
     <table>/_manifest/part-*                       the current version of each date
     reports/<layer>/date=YYYYMMDD/         quality reports
     metrics/gold/date=YYYYMMDD/            timestamped gold row counts
-    quarantine/date=YYYYMMDD/              lines that are not JSON objects
 """
 
 from __future__ import annotations

@@ -14,15 +14,15 @@ of the lake removes them, and can be read as of any time.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import uuid
 from typing import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     LongType,
     StringType,
     StructField,
@@ -31,6 +31,9 @@ from pyspark.sql.types import (
 )
 
 from strata.functions.dates import validate_run_date
+from strata.operators.joins import join_small
+
+log = logging.getLogger(__name__)
 
 DATE_DIR = "date"
 VERSION_DIR = "version"
@@ -38,8 +41,9 @@ VERSION_DIR = "version"
 MANIFEST_SCHEMA = StructType(
     [
         StructField("run_date", StringType()),
+        StructField("number", LongType()),
         StructField("version", StringType()),
-        StructField("has_rows", BooleanType()),
+        StructField("rows", LongType()),
         StructField("columns", ArrayType(StringType())),
         StructField("written_at", TimestampType()),
     ]
@@ -49,17 +53,19 @@ MANIFEST_SCHEMA = StructType(
 # committed one by one.  Nothing reads them before the manifest names their version.
 COMMIT_OPTIONS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
+# Creating a file takes about as long as writing thousands of rows.
+FOLDERS_PER_TASK = 500
+
 
 def manifest_path(root: str) -> str:
     return f"{root.rstrip('/')}/_manifest"
 
 
-def _dates_seen(df: DataFrame, date_col: str, seen: Observation) -> set[str]:
-    """The dates that went through an observed plan; read anew if it reported none."""
+def _manifest_lines(spark: SparkSession, root: str) -> DataFrame:
     try:
-        return set(seen.get["dates"] or [])
-    except Exception:  # an empty plan is optimised away with its metrics
-        return {r[0] for r in df.select(date_col).distinct().collect()}
+        return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path(root))
+    except AnalysisException:
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
 
 
 def write_dated_tables(
@@ -72,64 +78,85 @@ def write_dated_tables(
     fmt: str = "parquet",
     commit_filter: Column | None = None,
     withdraw_absent: bool = False,
+    rows_per_file: int = 5_000_000,
 ) -> DataFrame:
-    """Replace the tables of the given run dates; return the dates that have one afterwards.
+    """Replace the tables of the given run dates; return those that have one, with their ``rows``.
 
     ``run_dates`` lists the dates to replace (default: those in ``df``); rows of others are
     ignored.  A listed date without rows in ``df`` gets a table without rows, or none at all
     with ``withdraw_absent``.  ``commit_filter`` drops rows as they are written, so a date
     whose rows all fail it still has a table.
 
-    All dates are written by one job.  Rows are rebalanced by date and partition column:
-    a folder gets its rows from one task unless it is large, when adaptive execution splits it.
+    All dates are written by one job.  The time of a write lies in its many folders, so they are
+    dealt out to as many tasks as run at once, or more if there are very many rows; a folder gets
+    its rows from one task, unless it has over ``rows_per_file``.  Counting them first also
+    tells how many rows each table has.
     """
     wanted = None if run_dates is None else {validate_run_date(d) for d in run_dates}
     if wanted is not None and not wanted:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
-    version = uuid.uuid4().hex
     source = df if wanted is None else df.where(F.col(date_col).isin(sorted(wanted)))
-    seen, kept = Observation(), Observation()
-    rows = source.where(commit_filter) if commit_filter is not None else source
-    out = source.observe(seen, F.collect_set(date_col).alias("dates"))
-    if commit_filter is not None:
-        out = out.where(commit_filter)
-    out = out.observe(kept, F.collect_set(date_col).alias("dates"))
+    kept = F.lit(True) if commit_filter is None else F.coalesce(commit_filter, F.lit(False))
+    folders = source.groupBy(date_col, *partition_by).agg(F.count_if(kept).alias("rows"))
+    files = F.ceil(F.col("rows") / rows_per_file)
+    totals = folders.groupBy(date_col).agg(F.sum("rows").alias("rows"), F.sum(files).alias("files"), F.max(files).alias("most"))
+    sizes = {validate_run_date(r[0]): r for r in totals.collect()}
+
+    version = uuid.uuid4().hex
     columns = [c for c in df.columns if c not in (date_col, *partition_by)]
-    folders = [DATE_DIR, VERSION_DIR, *partition_by]
-    (
-        out.select(*columns, F.col(date_col).alias(DATE_DIR), F.lit(version).alias(VERSION_DIR), *partition_by)
-        .hint("rebalance", DATE_DIR, *partition_by)
-        .write.format(fmt)
-        .options(**COMMIT_OPTIONS)
-        .mode("append")
-        .partitionBy(*folders)
-        .save(root)
-    )
-    present = _dates_seen(source, date_col, seen)
-    dates = sorted(map(validate_run_date, present if wanted is None else wanted))
-    filled = _dates_seen(rows, date_col, kept)
+    total, parts = sum(r["rows"] for r in sizes.values()), sum(r["files"] for r in sizes.values())
+    if total:
+        rows, spread = source.where(kept), [DATE_DIR, *partition_by]
+        if any(r["most"] > 1 for r in sizes.values()):
+            large = folders.where(files > 1).select(
+                *(F.col(c).alias(f"large_{c}") for c in (date_col, *partition_by)), files.alias("files")
+            )
+            same = [rows[c].eqNullSafe(F.col(f"large_{c}")) for c in (date_col, *partition_by)]
+            rows = join_small(rows, large, same, "left")
+            spread.append(F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.coalesce("files", F.lit(1))))
+        at_once = 2 * spark.sparkContext.defaultParallelism
+        tasks = min(parts, max(at_once, -(-total // rows_per_file), parts // FOLDERS_PER_TASK))
+        (
+            rows.withColumns({DATE_DIR: F.col(date_col), VERSION_DIR: F.lit(version)})
+            .repartition(tasks, *spread)
+            .select(*columns, DATE_DIR, VERSION_DIR, *partition_by)
+            .write.format(fmt)
+            .options(**COMMIT_OPTIONS)
+            .mode("append")
+            .partitionBy(DATE_DIR, VERSION_DIR, *partition_by)
+            .save(root)
+        )
+    number = (_manifest_lines(spark, root).agg(F.max("number")).first()[0] or 0) + 1
     now = _dt.datetime.now(_dt.timezone.utc)
-    names = [*columns, *partition_by]
     lines = [
-        (d, None if withdraw_absent and d not in present else version, d in filled, names, now) for d in dates
+        (
+            d,
+            number,
+            None if withdraw_absent and d not in sizes else version,
+            sizes[d]["rows"] if d in sizes else 0,
+            [*columns, *partition_by],
+            now,
+        )
+        for d in sorted(sizes if wanted is None else wanted)
     ]
     if lines:
         # One file, so that all dates switch to the new version at once.
         spark.createDataFrame(lines, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(manifest_path(root))
-    return spark.createDataFrame([x for x in lines if x[1]], MANIFEST_SCHEMA)
+    log.info("%s: %d rows written for %d dates", root, total, len(lines))
+    return spark.createDataFrame([x for x in lines if x[2]], MANIFEST_SCHEMA)
 
 
 def read_manifest(spark: SparkSession, root: str, as_of: _dt.datetime | None = None) -> DataFrame:
-    """The current version of each date that has a table, or the one current at ``as_of``."""
-    try:
-        lines = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path(root))
-    except AnalysisException:
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    """The current version of each date that has a table and its rows, or the one current at ``as_of``.
+
+    Writes are numbered, so the last one counts even if a clock was set back.
+    """
+    lines = _manifest_lines(spark, root)
     if as_of is not None:
         lines = lines.where(F.col("written_at") <= F.lit(as_of))
-    line = F.struct("written_at", "version", "has_rows", "columns")
-    latest = lines.groupBy("run_date").agg(F.max(line).alias("m"))
-    return latest.where("m.version is not null").select("run_date", "m.version", "m.has_rows", "m.columns", "m.written_at")
+    line = F.struct("number", "written_at", "version", "rows", "columns")
+    latest = lines.groupBy("run_date").agg(F.max(line).alias("m")).where("m.version is not null")
+    return latest.select("run_date", "m.version", "m.rows", "m.columns", "m.written_at")
 
 
 def _load(
@@ -161,7 +188,7 @@ def read_dated_tables(
     partition values stay the exact text written (``01`` and ``1`` stay apart) and no
     inference pass runs.  Only the folders of the versions read are listed.
     """
-    current = read_manifest(spark, root, as_of).where("has_rows")
+    current = read_manifest(spark, root, as_of).where("rows > 0")
     if run_dates is not None:
         current = current.where(F.col("run_date").isin(list(run_dates)))
     paths = [
