@@ -1,44 +1,26 @@
-"""A paginated JSON endpoint as a Spark data source, fetched on the executors.
+"""Pages of paginated JSON endpoints, requested on the executors.
 
-The number of pages is unknown until an empty page comes back, while Spark
-plans its partitions before reading.  Pages are therefore read in bounded
-waves: each wave is one Spark read of ``wave_pages`` consecutive pages, split
-into partitions of ``pages_per_partition`` pages that executors fetch in
-parallel.  Every fetched page is appended to a fetch log (same columns as
-``api_pages``), so later steps never fetch again, and the attempt logic of
-:mod:`strata.sources.fetchlog` decides where the attempt ended: the first
-empty page, error status, bad body or missing page.  Waves stop at the first
-wave holding such a page; pages fetched ahead of it are logged and ignored.
-
-The page fetcher is a picklable callable ``(url, page, per_page, timeout) ->
-(status, body)``; the default one uses ``urllib`` with a timeout and returns
-``(None, None)`` when no response comes.  Tests pass their own, so no server
-or network is needed.
+A request is a row: ``source`` (the endpoint's URL), ``run_date``, ``attempt``, ``page`` and
+``per_page``.  :func:`fetch_pages` answers a table of requests over HTTP and adds ``status`` and
+``body``, both null if no response comes, and ``fetched_at``.  Anything else that answers such a
+table can take its place.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import json
-import sys
-import uuid
-from typing import Callable, Iterator
-
-from pyspark import cloudpickle
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from collections.abc import Callable, Iterator
 
-from strata.sources import fetchlog as FL
-
-# The source travels with its code: executors need no install.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
+# (url, page, per_page, timeout in seconds) -> (status, body)
 Fetcher = Callable[[str, int, int, float], tuple]
 
-PAGE_LOG_SCHEMA = (
-    "request_id bigint, source string, run_date string, attempt int, page int, "
-    "per_page int, status int, fetched_at timestamp_ntz, body string"
+REQUEST = ["source", "run_date", "attempt", "page", "per_page"]
+ANSWERED = (
+    "source string, run_date string, attempt int, page int, per_page int, "
+    "status int, body string, fetched_at timestamp_ntz"
 )
 
 # Records requested per page, as the endpoints are queried.
@@ -47,100 +29,31 @@ DEFAULT_PER_PAGE = 200
 
 def http_fetch(url: str, page: int, per_page: int, timeout: float) -> tuple:
     """GET ``url?page=..&per_page=..``; ``(status, body)``, or ``(None, None)`` without response."""
+    import http.client
     import urllib.error
     import urllib.request
 
     sep = "&" if "?" in url else "?"
     try:
         with urllib.request.urlopen(f"{url}{sep}page={page}&per_page={per_page}", timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8")
+            return resp.status, resp.read().decode("utf-8", errors="replace")
     except urllib.error.HTTPError as err:
-        return err.code, err.read().decode("utf-8", errors="replace")
-    except (urllib.error.URLError, TimeoutError, OSError):
+        return err.code, None
+    except (OSError, http.client.HTTPException):
         return None, None
 
 
-class PageRange(InputPartition):
-    def __init__(self, number: int, first: int, last: int):
-        self.number = number
-        self.first = first
-        self.last = last
-
-
-class PaginatedReader(DataSourceReader):
-    def __init__(self, options: dict, fetcher: Fetcher):
-        self.urls = json.loads(options["urls"])
-        self.run_date = options.get("run_date", "")
-        self.attempt = int(options.get("attempt", "1"))
-        self.per_page = int(options.get("per_page", str(DEFAULT_PER_PAGE)))
-        self.first = int(options.get("first_page", "1"))
-        self.count = int(options.get("wave_pages", "16"))
-        self.chunk = int(options.get("pages_per_partition", "4"))
-        self.timeout = float(options.get("timeout", "30"))
-        self.fetcher = fetcher
-
-    def partitions(self):
-        last = self.first + self.count - 1
-        return [
-            PageRange(n, p, min(p + self.chunk - 1, last))
-            for n in range(len(self.urls))
-            for p in range(self.first, last + 1, self.chunk)
-        ]
-
-    def read(self, partition: PageRange) -> Iterator[tuple]:
-        url = self.urls[partition.number]
-        for page in range(partition.first, partition.last + 1):
-            status, body = self.fetcher(url, page, self.per_page, self.timeout)
-            fetched = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-            request = uuid.uuid4().int >> 65
-            yield (request, url, self.run_date, self.attempt, page, self.per_page, status, fetched, body)
-
-
-class PaginatedSource(DataSource):
-    """``spark.read.format("paginated_json")``: one row per fetched page of each of ``urls``."""
-
-    fetcher: Fetcher = staticmethod(http_fetch)
-
-    @classmethod
-    def name(cls) -> str:
-        return "paginated_json"
-
-    def schema(self) -> str:
-        return PAGE_LOG_SCHEMA
-
-    def reader(self, schema) -> DataSourceReader:
-        return PaginatedReader(self.options, type(self).fetcher)
-
-
-def with_fetcher(fetcher: Fetcher) -> type:
-    """A source class that fetches pages with ``fetcher``."""
-    return type("PaginatedSourceWith", (PaginatedSource,), {"fetcher": staticmethod(fetcher)})
-
+def fetch_pages(requests: DataFrame, fetcher: Fetcher = http_fetch, timeout: float = 30.0) -> DataFrame:
+    """The requests with their answers; each task fetches the pages of its partition in turn."""
 
-def fetch_attempts(
-    spark: SparkSession,
-    urls: list[str],
-    run_date: str,
-    log_path: str,
-    attempt: int = 1,
-    wave_pages: int = 16,
-    source_cls: type = PaginatedSource,
-    **options,
-) -> dict[str, str]:
-    """Fetch one attempt of every source in waves, adding the pages to the fetch log.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                status, body = fetcher(row["source"], row["page"], row["per_page"], timeout)
+                fetched = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+                values = [*(row[c] for c in REQUEST), status, body, fetched]
+                types = [pa.string(), pa.string(), *[pa.int32()] * 4, pa.string(), pa.timestamp("us")]
+                names = [*REQUEST, "status", "body", "fetched_at"]
+                yield pa.record_batch([pa.array([v], t) for v, t in zip(values, types)], names)
 
-    A source drops out of the waves at its end page.  Returns the outcome of each.
-    """
-    spark.dataSource.register(source_cls)
-    left, first, outcomes = list(urls), 1, {}
-    while left:
-        settings = {"urls": json.dumps(left), "run_date": run_date, "attempt": attempt, "first_page": first}
-        settings |= {"wave_pages": wave_pages, **options}
-        wave = spark.read.format(source_cls.name()).options(**settings).load()
-        wave.write.mode("append").parquet(log_path)
-        logged = spark.read.schema(PAGE_LOG_SCHEMA).parquet(log_path).where(F.col("attempt") == attempt)
-        first += wave_pages
-        ended = FL.attempt_outcomes(FL.classify_pages(logged)).where(F.col("end_page") < first)
-        outcomes |= {r["source"]: r["outcome"] for r in ended.select("source", "outcome").collect()}
-        left = [url for url in left if url not in outcomes]
-    return outcomes
+    return requests.select(*REQUEST).mapInArrow(run, ANSWERED)

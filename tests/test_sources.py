@@ -8,11 +8,11 @@ import sys
 
 from pyspark import cloudpickle
 
-from strata.plans.ingest import ingest_from_endpoints
+from strata.plans.live import ingest_live
 from strata.sources import jsonl
 from strata.sources.lake import Lake
 from strata.sources.listing import list_objects
-from strata.sources.paginated import with_fetcher
+from strata.sources.paginated import fetch_pages
 
 # Page fetchers below stand in for a live endpoint; their records are made up.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,28 +30,58 @@ def pages_of(sizes):
     return fetch
 
 
-def landed_count(spark, lake):
-    return jsonl.read_snapshots(spark, lake.bronze).count()
+def landed_ids(spark, lake):
+    rows = jsonl.read_snapshots(spark, lake.bronze).select("run_date", "fields.id").collect()
+    return sorted(map(tuple, rows))
+
+
+def fetch(spark, lake, fetcher, targets=(("20250101", "http://one.example/v1"),), **options):
+    table = spark.createDataFrame(list(targets), "run_date string, source string")
+    answer = lambda requests: fetch_pages(requests, fetcher)
+    rows = ingest_live(spark, table, lake, answer, **{"wait_seconds": 0, **options}).collect()
+    return {(r["run_date"], r["source"]): tuple(r)[2:] for r in rows}
 
 
 def test_waves_read_until_the_empty_page(spark):
     lake = Lake.fresh(spark, "live")
-    out = ingest_from_endpoints(
-        spark, ["http://one.example/v1"], "20250101", lake,
-        source_cls=with_fetcher(pages_of([200, 3, 200, 50])), wave_pages=2,
-    ).first()
-    assert (out["outcome"], out["records"], out["pages"]) == ("ok", 453, 4)
-    assert landed_count(spark, lake) == 453
+    (out,) = fetch(spark, lake, pages_of([200, 3, 200, 50]), wave_pages=2).values()
+    assert out == (1, "ok", 4, 453)
+    assert len(landed_ids(spark, lake)) == 453
 
 
 def test_an_error_page_lands_nothing(spark):
     lake = Lake.fresh(spark, "live-error")
-    out = ingest_from_endpoints(
-        spark, ["http://one.example/v1"], "20250101", lake,
-        source_cls=with_fetcher(pages_of([200, None, 200])), wave_pages=4, max_tries=2, wait_seconds=0,
-    ).first()
-    assert (out["outcome"], out["attempts"]) == ("failed", 2)
-    assert landed_count(spark, lake) == 0
+    (out,) = fetch(spark, lake, pages_of([200, None, 200]), wave_pages=4, max_tries=2).values()
+    assert out == (2, "failed", None, None)
+    assert landed_ids(spark, lake) == []
+
+
+def test_dates_land_whole_or_keep_their_snapshot(spark):
+    lake, good, bad = Lake.fresh(spark, "live-dates"), "http://good.example", "http://bad.example"
+    targets = [(d, s) for d in ("20250101", "20250102") for s in (good, bad)]
+    assert set(fetch(spark, lake, pages_of([2]), targets).values()) == {(1, "ok", 1, 2)}
+    before = landed_ids(spark, lake)
+    assert len(before) == 8
+
+    def one_fails(url, page, per_page, timeout):
+        if url == bad:
+            return (200, '[{"id": "cut') if page == 2 else (None, None) if page > 2 else (200, '[{"id": "x"}]')
+        return pages_of([1, 1])(url, page, per_page, timeout)
+
+    again = fetch(spark, lake, one_fails, targets[:2] + [("20250102", good)], max_tries=3)
+    assert again == {
+        ("20250101", good): (1, "ok", 2, 2),
+        ("20250101", bad): (3, "failed", None, None),
+        ("20250102", good): (1, "ok", 2, 2),
+    }
+    # The first date keeps its records, the second has the new ones only.
+    assert landed_ids(spark, lake) == before[:4] + [("20250102", "1-0"), ("20250102", "2-0")]
+
+
+def test_an_endpoint_without_records_lands_an_empty_date(spark):
+    lake = Lake.fresh(spark, "live-empty")
+    assert list(fetch(spark, lake, pages_of([])).values()) == [(1, "ok", 0, 0)]
+    assert landed_ids(spark, lake) == []
 
 
 def test_listing_keys_and_missing_prefix(spark, tmp_path):
