@@ -30,3 +30,13 @@ def join_small(
     n = small.count()
     side = F.broadcast(small) if n <= row_limit else small
     return big.join(side, on, how)
+
+
+def join_counted(big: DataFrame, groups: DataFrame, on: str, rows: str, hot_rows: int = 100_000) -> DataFrame:
+    """Join ``big`` with one row per key that tells, in column ``rows``, how often ``big`` holds the key.
+
+    Keys with over ``hot_rows`` rows are few, and their rows stay where they are; only the others
+    are shuffled.  So a key held by a third of all rows does not end in one task.
+    """
+    hot = join_small(big, groups.where(F.col(rows) > hot_rows), on)
+    return hot.unionByName(big.join(groups.where(F.col(rows) <= hot_rows), on))

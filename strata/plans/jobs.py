@@ -547,3 +547,65 @@ def silver_type_trend(spark: SparkSession, tables_dir: str, lake: Lake | None =
 
     _, lake, _ = _built_lake(spark, tables_dir, "type-trend", lake, gold=False)
     return trend(spark, lake)
+
+
+# --- the directory over time, and runs that stop ----------------------------------
+
+
+def enforced_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build every day as far as its checks pass; return where each stopped and the rows written."""
+    from strata.plans.enforced import enforced_run as run
+
+    lines = read_bronze_lines(spark, tables_dir)
+    return run(spark, lines, read_table(spark, tables_dir, "bronze_objects"), Lake.fresh(spark, "enforced"))
+
+
+def brewery_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every brewery, with the dates from and to which it was listed so."""
+    from strata.plans.history import read_history, update_history
+
+    lake = Lake.fresh(spark, "history")
+    update_history(spark, read_bronze_lines(spark, tables_dir), lake)
+    return read_history(spark, lake)
+
+
+def business_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of each brewery id, by shared phone or shared name and city."""
+    from strata.plans.businesses import business_groups as groups
+
+    return groups(read_bronze_lines(spark, tables_dir))
+
+
+def migrate_table_format(
+    spark: SparkSession, tables_dir: str, table_format: str = "orc", lake: Lake | None = None
+) -> DataFrame:
+    """Copy the stored silver and gold of every date to another format; return the comparison."""
+    from strata.plans.migration import migrate_layers
+
+    _, lake, _ = _built_lake(spark, tables_dir, "migration", lake)
+    return migrate_layers(spark, lake, Lake(Lake.fresh(spark, f"migrated-{table_format}").root, table_format))
+
+
+def gold_provenance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The logged requests behind each gold count of the fetched dates."""
+    from strata.plans.provenance import gold_provenance as provenance
+    from strata.sources.fetchlog import read_fetch_log
+
+    return provenance(spark, read_fetch_log(spark, tables_dir), Lake.fresh(spark, "provenance"))
+
+
+def clean_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every date's directory with one tidy row per brewery."""
+    from strata.plans.directory import clean_directory as clean
+
+    return clean(spark, read_bronze_lines(spark, tables_dir), Lake.fresh(spark, "directory"))
+
+
+def directory_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Breweries gained, lost and kept between any two dates, from stored summaries."""
+    from strata.plans.directory import directory_churn as churn
+    from strata.plans.directory import store_id_sketches
+
+    lake = Lake.fresh(spark, "churn")
+    store_id_sketches(spark, read_bronze_lines(spark, tables_dir), lake)
+    return churn(spark, lake)

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from strata.plans.ingest import landed_records
-from strata.sources.paginated import PAGE_LOG_SCHEMA
+from strata.sources.fetchlog import PAGE_LOG_SCHEMA
 from strata.sources.tables import read_dated_tables, write_dated_tables
 
 RECORD_SCHEMA = StructType(

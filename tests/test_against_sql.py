@@ -13,10 +13,15 @@ import os
 import pytest
 
 from strata.plans import bronze_reports as BR
+from strata.plans import directory as D
+from strata.plans import enforced as E
+from strata.plans import history as H
 from strata.plans import jobs
 from strata.plans import layer_reports as LR
 from strata.plans import layers as L
 from strata.plans import lifecycle as LC
+from strata.plans import migration as M
+from strata.plans import provenance as P
 from strata.plans import validation as V
 from strata.plans.layers import build_layers
 from strata.sources import jsonl as JL
@@ -44,6 +49,11 @@ BRONZE_CASES = [
     (jobs.reprocess_date, LC.REPROCESS_GOLD_SQL),
     (jobs.jsonl_snapshot_roundtrip, JL.ROUNDTRIP_NULLS_SQL),
     (jobs.stale_snapshot_alert, BR.STALE_SNAPSHOTS_SQL),
+    (jobs.enforced_run, E.ENFORCED_RUN_SQL),
+    (jobs.brewery_history, H.HISTORY_SQL),
+    (jobs.gold_provenance, P.PROVENANCE_SQL),
+    (jobs.clean_directory, D.CLEAN_DIRECTORY_SQL),
+    (jobs.directory_churn, D.CHURN_SQL),
 ]
 
 LAKE_CASES = [
@@ -62,6 +72,7 @@ LAKE_CASES = [
     (jobs.gold_unique_grain_check, V.GOLD_UNIQUE_GRAIN_SQL),
     (jobs.gold_day_over_day, LR.GOLD_DAY_OVER_DAY_SQL),
     (jobs.silver_type_trend, LR.SILVER_TYPE_TREND_SQL),
+    (jobs.migrate_table_format, M.MIGRATED_SQL),
 ]
 
 

@@ -14,8 +14,8 @@ from strata.plans import jobs
 from strata.plans.daily import run_date_end_to_end
 from strata.plans.layers import build_layers, read_gold, read_silver
 from strata.plans.lifecycle import write_quarantine
+from strata.sources.fetchlog import PAGE_LOG_SCHEMA
 from strata.sources.lake import Lake
-from strata.sources.paginated import PAGE_LOG_SCHEMA
 from strata.sources.tables import SILVER_SCHEMA, read_dated_tables, write_dated_tables
 
 T0, T1 = dt.datetime(2025, 1, 1, 3), dt.datetime(2025, 1, 4, 3)
