@@ -12,6 +12,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.records import is_one_object
+
 # Variant types on the left print as the column types on the right.  A decimal is a number
 # with a fraction; a mix of kinds, and a field without any value, is read as text.
 COLUMN_TYPES = {
@@ -40,16 +42,14 @@ def infer_key_types(
 ) -> DataFrame:
     """One row per (group, key): the key's inferred type as a Spark type string.
 
-    Keys are exact and case-sensitive, and the fields of an object are sorted by name.  A
-    record that is not a JSON object, or that repeats a key, adds no types.  With
+    Keys are exact and case-sensitive, and the fields of an object are sorted by name.  A record that
+    repeats a key adds the types of all its values; one that is not a JSON object adds none.  With
     ``malformed_col``, groups that hold a record flagged there also get ``_corrupt_record``
     typed ``string``.
     """
-    spark = records.sparkSession
-    parsed = records.where(F.col(text_col).rlike(r"^\s*\{")).select(
-        *group_cols, F.try_parse_json(text_col).alias("parsed")
+    fields = records.where(is_one_object(text_col)).select(
+        *group_cols, F.explode(F.from_json(text_col, "map<string,variant>")).alias("key", "value")
     )
-    fields = parsed.lateralJoin(spark.tvf.variant_explode(F.col("parsed").outer()))
     merged = fields.groupBy(*group_cols, "key").agg(F.schema_of_variant_agg("value").alias("schema"))
     out = merged.select(*group_cols, F.col("key").alias("column"), column_type(F.col("schema")).alias("data_type"))
     if malformed_col is not None:

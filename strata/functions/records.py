@@ -24,6 +24,9 @@ REQUIRED_FIELDS = ("id", "name", "brewery_type", "state", "city")
 
 FIELD_MAP = MapType(StringType(), StringType())
 
+# The value of a field that is a number with a fraction or exponent, which a parser would write anew.
+FRACTION = r'(?<!\\)("\s*:\s*)(-?[0-9]++(?![,}\s])[0-9.eE+-]+)(?=\s*[,}])'
+
 
 def is_blank(line: Column | str) -> Column:
     """True when the text is empty or holds only white space."""
@@ -31,14 +34,26 @@ def is_blank(line: Column | str) -> Column:
     return F.coalesce(col.rlike(r"^\s*$"), F.lit(True))
 
 
+def is_one_object(text: Column | str) -> Column:
+    """True when the text starts with a JSON object and holds nothing after it.
+
+    A parser stops where the first value ends.  As the only element of an array, and as the
+    first of two, the value can only be counted right if it is the whole text.
+    """
+    col = F.col(text) if isinstance(text, str) else text
+    elements = lambda end: F.json_array_length(F.concat(F.lit("["), col, F.lit(end)))
+    return F.coalesce(col.rlike(r"^\s*\{") & (elements("]") == 1) & (elements(",0]") == 2), F.lit(False))
+
+
 def fields_of(text: Column | str) -> Column:
     """Parse JSON text into a map of field name to text value, or null.
 
-    Names and texts must be in double quotes, and nothing may follow the object.
+    Names and texts must be in double quotes, and nothing may follow the object.  Numbers keep
+    the digits they are written with.
     """
     col = F.col(text) if isinstance(text, str) else text
-    whole = col.rlike(r"\}\s*$")
-    return F.when(whole, F.from_json(col, FIELD_MAP, {"allowSingleQuotes": "false"}))
+    as_written = F.regexp_replace(col, FRACTION, '$1"$2"')
+    return F.when(is_one_object(col), F.from_json(as_written, FIELD_MAP, {"allowSingleQuotes": "false"}))
 
 
 def is_object(fields: Column | str) -> Column:

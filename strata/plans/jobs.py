@@ -29,6 +29,9 @@ from strata.sources.lake import Lake
 # The instant whose gold counts the registered report reproduces.
 REPORT_INSTANT = "2026-11-21 12:00:00"
 
+# The instant before which replaced table versions are removed.
+RETENTION_INSTANT = "2026-11-20 00:00:00"
+
 
 def _status(violations, severity: str = Q.ERROR):
     bad = "warn" if severity == Q.WARN else "fail"
@@ -609,3 +612,13 @@ def directory_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = Lake.fresh(spark, "churn")
     store_id_sketches(spark, read_bronze_lines(spark, tables_dir), lake)
     return churn(spark, lake)
+
+
+def store_inventory(spark: SparkSession, tables_dir: str, replaced_before: str = RETENTION_INSTANT) -> DataFrame:
+    """Store every landing as a version, remove those replaced early, and list what the store holds."""
+    from strata.plans.retention import VersionedStore
+
+    store = VersionedStore(spark, Lake.fresh(spark, "inventory"))
+    store.add_landings(read_bronze_lines(spark, tables_dir))
+    store.remove_replaced(datetime.fromisoformat(replaced_before))
+    return store.inventory()

@@ -87,18 +87,9 @@ class Lake:
     def metrics(self, name: str) -> str:
         return self.path("metrics", name)
 
-    def scratch(self, name: str) -> str:
-        """A new folder under the root for intermediate data of this run."""
-        return self.path("_scratch", f"{name}-{uuid.uuid4().hex[:12]}")
-
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder that this same run created.
-
-    Only ever called with a path the caller generated moments before (a fresh
-    name with a random suffix); never with a path from an argument, a setting
-    or the data.
-    """
+    """Delete a folder that the calling run has written itself; never one that it was told of."""
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())

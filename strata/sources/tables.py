@@ -7,8 +7,8 @@ only the current versions, so a write that fails at any point leaves every store
 it was, a date is always replaced whole, and other dates are never touched.
 
 A date may have a table without rows, which leaves no folder, or may be withdrawn: then
-it has no table, as if it had never been written.  Earlier versions stay until the operator
-of the lake removes them, and can be read as of any time.
+it has no table, as if it had never been written.  Earlier versions stay until they are
+removed, and can be read as of any time.
 """
 
 from __future__ import annotations
@@ -151,14 +151,30 @@ def read_manifest(spark: SparkSession, root: str, as_of: _dt.datetime | None = N
 
     Writes are numbered, so the last one counts even if a clock was set back.
     """
-    lines = _manifest_lines(spark, root)
+    lines, kept = _manifest_lines(spark, root), F.col("rows").isNotNull()
     if as_of is not None:
-        lines = lines.where(F.col("written_at") <= F.lit(as_of))
-    line = F.struct("number", "written_at", "version", "rows", "columns")
-    latest = lines.groupBy("run_date").agg(F.max(line).alias("m")).where("m.version is not null")
+        lines = lines.where((F.col("written_at") <= F.lit(as_of)) | ~kept)
+    line = F.when(kept, F.struct("number", "written_at", "version", "rows", "columns"))
+    stored = lines.groupBy("run_date", "version").agg(F.max(line).alias("m"), F.bool_and(kept).alias("kept"))
+    latest = stored.where("kept").groupBy("run_date").agg(F.max("m").alias("m")).where("m.version is not null")
     return latest.select("run_date", "m.version", "m.rows", "m.columns", "m.written_at")
 
 
+def version_path(root: str, run_date: str, version: str) -> str:
+    return f"{root.rstrip('/')}/{DATE_DIR}={run_date}/{VERSION_DIR}={version}"
+
+
+def forget_versions(spark: SparkSession, root: str, versions: Sequence[tuple[str, str]]) -> None:
+    """Note in the manifest that versions, given as ``(run_date, version)``, can no longer be read.
+
+    Their files are the caller's to delete afterwards.
+    """
+    now = _dt.datetime.now(_dt.timezone.utc)
+    lines = [(run_date, None, version, None, None, now) for run_date, version in versions]
+    if lines:
+        spark.createDataFrame(lines, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(manifest_path(root))
+
+
 def _load(
     spark: SparkSession, root: str, paths: list[str], fmt: str, schema: StructType, partition_by: Sequence[str]
 ) -> DataFrame | None:
@@ -192,7 +208,7 @@ def read_dated_tables(
     if run_dates is not None:
         current = current.where(F.col("run_date").isin(list(run_dates)))
     paths = [
-        f"{root.rstrip('/')}/{DATE_DIR}={r['run_date']}/{VERSION_DIR}={r['version']}"
+        version_path(root, r["run_date"], r["version"])
         for r in current.select("run_date", "version").collect()
     ]
     found = _load(spark, root, sorted(paths), fmt, schema, partition_by)

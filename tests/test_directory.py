@@ -16,6 +16,7 @@ from strata.plans.history import read_history, update_history
 from strata.plans.layers import build_layers, read_gold, read_silver
 from strata.plans.migration import compare_tables, migrate_layers
 from strata.plans.provenance import gold_provenance
+from strata.plans.retention import VersionedStore
 from strata.sources.lake import Lake
 
 ONE, TWO, THREE, FOUR = "20250101", "20250102", "20250104", "20250105"
@@ -220,3 +221,27 @@ def test_churn_of_large_directories_is_close(spark):
     store_id_sketches(spark, ids(ONE, 0, 200_000).union(ids(TWO, 100_000, 250_000)), lake)
     (found,) = rows(directory_churn(spark, lake))
     assert found[2:] == pytest.approx((50_000, 100_000, 100_000), rel=0.05)
+
+
+def test_replaced_versions_are_removed_and_the_others_stay_readable(spark):
+    lake, day = Lake.fresh(spark, "inventory"), lambda n: dt.datetime(2025, 2, 1, n)
+    lines = landed(spark, {ONE: [record("a")] * 3, TWO: [record("a", state=None)]}, hour=1)
+    lines = lines.union(landed(spark, {ONE: [record("a"), record("b", state="CA")]}, hour=2))
+    lines = lines.union(landed(spark, {ONE: [record("c")], TWO: [" "]}, hour=3))
+    store = VersionedStore(spark, lake)
+    store.add_landings(lines)
+    first = spark.read.parquet(lake.silver + "/_manifest").agg(F.min("written_at")).first()[0]
+    assert read_silver(spark, lake, as_of=first).count() == 3
+    store.remove_replaced(day(3))
+    found = {tuple(r)[:5]: (r["files"], r["bytes"] > 0) for r in store.inventory().collect()}
+    assert found == {
+        (ONE, "silver", day(1), "removed", 3): (0, False), (ONE, "gold", day(1), "removed", 1): (0, False),
+        (ONE, "silver", day(2), "kept", 2): (2, True), (ONE, "gold", day(2), "kept", 2): (2, True),
+        (ONE, "silver", day(3), "current", 1): (1, True), (ONE, "gold", day(3), "current", 1): (1, True),
+        (TWO, "silver", day(1), "current", 0): (0, False), (TWO, "gold", day(1), "current", 0): (0, False),
+    }
+    assert [r["id"] for r in read_silver(spark, lake).collect()] == ["c"]
+    assert read_silver(spark, lake, as_of=first).count() == 0
+    assert store.stray_files().count() == 0
+    spark.range(1).write.parquet(f"{lake.gold}/date=20250101/version=abc")
+    assert store.stray_files().select("layer", "version").distinct().collect() == [("gold", "abc")]

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.functions.jsontypes import infer_key_types
+from strata.functions.records import fields_of
 from strata.operators import quality as Q
 from strata.operators.refine import (
     conditional_counts,
@@ -273,3 +274,23 @@ def test_jsonl_snapshot_keeps_all_null_fields(spark):
     jsonl.write_snapshots(spark, jsonl.with_explicit_nulls(recs), lake.bronze)
     nulls = {r["column"]: r["nulls"] for r in jsonl.column_nulls(jsonl.read_snapshots(spark, lake.bronze)).collect()}
     assert nulls == {"id": 1, "address_3": 3, "n": 2}
+
+
+def test_only_whole_json_objects_are_records(spark):
+    bad = ['{"id":"1"} {"id":"2"}', '{"id":"1"}}', '{"id": NaN}', '{"a":1}] [{"b":2}', '{"a":1},2] {"b":3}', "[1]", "{'a':1}", '{"a"', "1"]
+    texts = spark.createDataFrame([(t,) for t in [*bad, "{}", ' {"a":"}"} ']], "t string")
+    found = {r["t"]: r["f"] for r in texts.select("t", fields_of("t").alias("f")).collect()}
+    assert found == {**dict.fromkeys(bad), "{}": {}, ' {"a":"}"} ': {"a": "}"}}
+
+
+def test_numbers_keep_their_digits(spark):
+    line = r'{"id":1.10,"a": 1e5 ,"n":-12345678901234567890,"c":"say \": 1.50, x","s":"1.0","x":0.00001,"z":7}'
+    fields = spark.createDataFrame([(line,)], "t string").select(fields_of("t").alias("f")).first()["f"]
+    assert fields == {
+        "id": "1.10", "a": "1e5", "n": "-12345678901234567890", "c": 'say ": 1.50, x', "s": "1.0", "x": "0.00001", "z": "7",
+    }
+
+
+def test_a_repeated_key_keeps_its_types(spark):
+    rows = spark.createDataFrame([("d", '{"a":1,"a":2,"b":true}'), ("d", '{"c":1}}')], "day string, text string")
+    assert {tuple(r) for r in infer_key_types(rows, ["day"]).collect()} == {("d", "a", "bigint"), ("d", "b", "boolean")}
