@@ -3,7 +3,8 @@
 A word's parts lie in a short contiguous array beside the merge ranks of neighbouring
 parts.  The lowest rank is found by scanning, its boundary is deleted, and only the two ranks
 beside it are looked up again.  Words are short, so scanning beats any heap, and each
-word is encoded once per task.
+word is encoded once per task.  The few very long ones link their parts and keep the ranks in a
+heap, which merges in the same order.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from strata.llm.memo import Memo
 
 NEVER = 1 << 60
+LONG_WORD = 500
 
 
 def byte_letters() -> list[str]:
@@ -57,6 +60,8 @@ class WordVocabulary:
     def merge(self, word: str) -> list[int]:
         """The ids of one word of byte letters."""
         parts, known = [*word[:-1], word[-1] + self.end], self.ranks.get
+        if len(parts) > LONG_WORD:
+            return [self.ids[p] for p in self.merge_linked(parts) if p in self.ids]
         ranks = [known(pair, NEVER) for pair in zip(parts, parts[1:])]
         while ranks and (lowest := min(ranks)) < NEVER:
             i = ranks.index(lowest)
@@ -68,6 +73,25 @@ class WordVocabulary:
                 ranks[i] = known((parts[i], parts[i + 1]), NEVER)
         return [self.ids[p] for p in parts if p in self.ids]
 
+    def merge_linked(self, parts: list[str | None]) -> Iterator[str]:
+        """The merged parts of a long word: lowest rank first, then the leftmost."""
+        known, n = self.ranks.get, len(parts)
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        heap = [(rank, i, pair) for i, pair in enumerate(zip(parts, parts[1:])) if (rank := known(pair)) is not None]
+        heapify(heap)
+        while heap:
+            _, i, pair = heappop(heap)
+            j = after[i]
+            if parts[i] is None or j == n or (parts[i], parts[j]) != pair:
+                continue  # One of the two has been merged since.
+            parts[i], parts[j], after[i] = pair[0] + pair[1], None, after[j]
+            if after[j] < n:
+                before[after[j]] = i
+            for k in (before[i], i):
+                if k >= 0 and after[k] < n and (rank := known(new := (parts[k], parts[after[k]]))) is not None:
+                    heappush(heap, (rank, k, new))
+        return filter(None, parts)
+
     def encode_plain(self, text: str) -> list[int]:
         """The ids of a text without special tokens."""
         # White space only separates words, so which kind it is makes no difference.

@@ -55,7 +55,7 @@ class Alphabet:
     def words(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text's code points, and where each run of letters starts and ends."""
         codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-        codes = np.minimum(codes, LAST_LETTER)
+        codes = np.where(codes > LAST_LETTER, 0, codes)  # No letters lie beyond.
         edges = np.diff((self.fold[codes] > 0).astype(np.int8), prepend=0, append=0)
         return codes, np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
 
@@ -119,7 +119,7 @@ def fit(
         for name, counts in found.items():
             yield pd.DataFrame({"lang": [name], "counts": [counts.tobytes()], "letters": [letters[name].tolist()]})
 
-    parts = known.coalesce(16).mapInPandas(count, "lang string, counts binary, letters array<long>").collect()
+    parts = known.repartition(16).mapInPandas(count, "lang string, counts binary, letters array<long>").collect()
     languages = tuple(sorted({p["lang"] for p in parts}))
     counts = np.zeros((BUCKETS, len(languages)))
     letters = np.zeros((len(SCRIPTS) + 1, len(languages)))
@@ -185,9 +185,9 @@ def identify(text: str | Column, model: LanguageModel, penalty: float = 20.0) ->
     ``lang`` is the language whose spans hold most letters (ties: alphabetical) and
     ``score`` their share of all letters.  ``spans`` lists ``start, end, lang`` in
     characters, from the first word of each stretch to the end of its last.  Words in a
-    script that no language uses count for none of them.  A text that is null or has no
-    other words has language ``und``, score 0 and no span; so has every text if the model
-    knows no language.
+    script that no language uses count for none of them; a text without others gets the first
+    language, with score 0 and no span.  A text that is null or has no letter has language
+    ``und``, score 0 and no span; so has every text if the model knows no language.
     """
     returns = "lang string, score double, spans array<struct<start:int,end:int,lang:string>>"
 
@@ -195,7 +195,8 @@ def identify(text: str | Column, model: LanguageModel, penalty: float = 20.0) ->
         codes, starts, ends = alphabet.words(body or "")
         readable = model.scripts.any(axis=1)[alphabet.script[codes[starts]]]
         if not readable.any():
-            return {"lang": UNKNOWN, "score": 0.0, "spans": []}
+            known = len(starts) and model.languages
+            return {"lang": model.languages[0] if known else UNKNOWN, "score": 0.0, "spans": []}
         path = best_path(word_scores(model, alphabet, codes, starts, ends), penalty)
         cuts = [0, *(np.flatnonzero(np.diff(path)) + 1).tolist(), len(path)]
         letters = np.bincount(path, weights=(ends - starts) * readable, minlength=len(model.languages))

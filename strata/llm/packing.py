@@ -10,6 +10,7 @@ in nearly all cases, so larger blocks waste less.
 from __future__ import annotations
 
 import random
+import re
 from base64 import b64decode
 from collections.abc import Iterator
 from operator import itemgetter
@@ -28,6 +29,8 @@ PIECES = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("len
 # How the byte-level vocabulary splits a text before merging.
 SPLIT = r""" ?\p{L}++|'(?:[sdmt]|ll|ve|re)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 END_OF_TEXT = "<|endoftext|>"
+# The splitter gives up on white space of about a million characters.
+LONG_SPACE = re.compile(r"(?<!\s)[ \t\r\n\f\v]{100000,}(?!\s)")
 
 
 def byte_vocabulary(path: str) -> Encoding:
@@ -37,6 +40,18 @@ def byte_vocabulary(path: str) -> Encoding:
     return Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def encode(vocabulary: Encoding, text: str) -> np.ndarray:
+    """The ids of a text.  Very long white space is encoded by itself, as the splitter would cut it:
+    its last character belongs to the word that follows."""
+    ids, at = [], 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end() if space.end() == len(text) else space.end() - 1
+        ids.append(vocabulary.encode_to_numpy(text[at : space.start()], allowed_special="all"))
+        ids.append(vocabulary._encode_single_piece(text[space.start() : end]))
+        at = end
+    return np.concatenate([*ids, vocabulary.encode_to_numpy(text[at:], allowed_special="all")]).astype(np.uint32)
+
+
 def cut_into_pieces(
     docs: DataFrame, ranks: str, end_id: int, capacity: int = 1024, text: str = "text"
 ) -> DataFrame:
@@ -56,7 +71,7 @@ def cut_into_pieces(
         vocabulary = byte_vocabulary(ranks)
 
         def pieces(body: str) -> list[dict]:
-            ids = np.append(vocabulary.encode_to_numpy(body, allowed_special="all"), np.uint32(end_id))
+            ids = np.append(encode(vocabulary, body), np.uint32(end_id))
             ids, count = ids.astype("<u4").tobytes(), len(ids)
             cuts = [0, *range(count % capacity or capacity, count + 1, capacity)] if count > capacity else [0, count]
             return [

@@ -8,6 +8,7 @@ cannot go back.  All of it is SQL expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from strata.llm.columns import unused
 
 ROUNDS = 8
 
-EMAIL = r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
+EMAIL = r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}+\.){1,126}[A-Za-z]{2,}"
 ADDRESS = r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\w]|\.[0-9])"
 YEAR_FIRST = r"(?<![\w-])[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?:(?=T[0-9]{2})|(?![\w-]))"
 YEAR_LAST = r"(?<![\w./])(?:[0-9]{1,2}/[0-9]{1,2}/|[0-9]{1,2}\.[0-9]{1,2}\.)[0-9]{4}(?:(?=T[0-9]{2})|(?![\w/]|\.[0-9]))"
@@ -47,6 +48,11 @@ def _div(a: Column, b: Column | int) -> Column:
     return F.call_function("div", a, b if isinstance(b, Column) else F.lit(b))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out a single time however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _permute(value: Column, left: Column, right: Column, key: str, kind: str) -> Column:
     """A keyed permutation of the whole numbers below ``left * right``.
 
@@ -67,7 +73,7 @@ def _permute(value: Column, left: Column, right: Column, key: str, kind: str) ->
 
     start = F.struct(_div(value, right).alias("l"), F.pmod(value, right).alias("r"))
     whole = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, turn)
-    return whole["l"] * right + whole["r"]
+    return _once(whole, lambda pair: pair["l"] * right + pair["r"])
 
 
 def _permute_digits(digits: Column, base: int, key: str, kind: str) -> Column:
@@ -85,17 +91,23 @@ def _only(text: Column, kept: str) -> Column:
 
 def _refill(shape: Column, characters: Column, kept: str) -> Column:
     """Put characters, in order, in the places of ``shape`` that hold one of ``kept``."""
-    places = F.transform(F.sequence(F.lit(1), F.length(shape)), lambda i: F.substring(shape, i, F.lit(1)))
-    rank = lambda i: F.length(_only(F.substring(shape, F.lit(1), i + 1), kept))
-    put = lambda c, i: F.when(c.rlike(f"[{kept}]"), F.substring(characters, rank(i), F.lit(1))).otherwise(c)
-    return F.array_join(F.transform(places, put), "")
+
+    def fill(both: Column) -> Column:
+        shape, characters = both["shape"], both["characters"]
+        places = F.transform(F.sequence(F.lit(1), F.length(shape)), lambda i: F.substring(shape, i, F.lit(1)))
+        rank = lambda i: F.length(_only(F.substring(shape, F.lit(1), i + 1), kept))
+        put = lambda c, i: F.when(c.rlike(f"[{kept}]"), F.substring(characters, rank(i), F.lit(1))).otherwise(c)
+        return F.array_join(F.transform(places, put), "")
+
+    return _once(F.struct(shape.alias("shape"), characters.alias("characters")), fill)
 
 
 def _luhn_sum(digits: Column) -> Column:
     """The Luhn sum of a string of digits whose last is the check digit."""
     doubled = lambda d, i: F.when(i % 2 == 0, d).when(d > 4, 2 * d - 9).otherwise(2 * d)
-    each = F.transform(
-        F.sequence(F.lit(1), F.length(digits)), lambda i: F.substring(F.reverse(digits), i, F.lit(1)).cast("int")
+    each = _once(
+        F.reverse(digits),
+        lambda d: F.transform(F.sequence(F.lit(1), F.length(d)), lambda i: F.substring(d, i, F.lit(1)).cast("int")),
     )
     return F.aggregate(F.transform(each, doubled), F.lit(0), lambda a, d: a + d)
 
@@ -118,8 +130,9 @@ def _card(found: Column, key: str) -> Column:
     body = F.concat(
         F.substring(digits, 1, 1), _permute_digits(F.substring(digits, F.lit(2), n - 2), 10, key, "card")
     )
-    check = (10 - _luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10
-    return F.when(_is_card(digits), _refill(found, F.concat(body, check.cast("string")), "0-9"))
+    check = lambda b: (10 - _luhn_sum(F.concat(b, F.lit("0"))) % 10) % 10
+    new = _once(body, lambda b: F.concat(b, check(b).cast("string")))
+    return F.when(_is_card(digits), _refill(found, new, "0-9"))
 
 
 def _phone(found: Column, key: str) -> Column:
@@ -127,10 +140,12 @@ def _phone(found: Column, key: str) -> Column:
     digits = _only(found, "0-9")
     part = lambda at, n: F.substring(F.right(digits, F.lit(10)), at, n).cast("long")
     value = ((part(1, 3) - 200) * 800 + part(4, 3) - 200) * 10_000 + part(7, 4)
-    mixed = _permute(value, F.lit(80_000), F.lit(80_000), key, "phone")
-    line = mixed % 10_000
-    exchange = _div(mixed, 10_000)
-    new = (_div(exchange, 800) + 200) * 10_000_000 + (exchange % 800 + 200) * 10_000 + line
+
+    def number(mixed: Column) -> Column:
+        exchange = _div(mixed, 10_000)
+        return (_div(exchange, 800) + 200) * 10_000_000 + (exchange % 800 + 200) * 10_000 + mixed % 10_000
+
+    new = _once(_permute(value, F.lit(80_000), F.lit(80_000), key, "phone"), number)
     country = F.when(F.length(digits) > 10, F.lit("1")).otherwise("")
     return _refill(found, F.concat(country, new.cast("string")), "0-9")
 
@@ -147,8 +162,8 @@ def _address(found: Column, key: str) -> Column:
     parts = F.transform(F.split(found, r"\."), lambda x: x.cast("long"))
     value = F.aggregate(parts, F.lit(0).cast("long"), lambda a, x: a * 256 + x)
     new = _permute(value, F.lit(1 << 16), F.lit(1 << 16), key, "address")
-    octets = (F.shiftright(new, b).bitwiseAND(F.lit(255)).cast("string") for b in (24, 16, 8, 0))
-    return F.when(F.array_max(parts) < 256, F.concat_ws(".", *octets))
+    octet = lambda n, b: F.shiftright(n, b).bitwiseAND(F.lit(255)).cast("string")
+    return F.when(F.array_max(parts) < 256, _once(new, lambda n: F.concat_ws(".", *(octet(n, b) for b in (24, 16, 8, 0)))))
 
 
 def _social(found: Column, key: str) -> Column:
@@ -157,18 +172,18 @@ def _social(found: Column, key: str) -> Column:
     area, group, serial = part(1, 3), part(5, 2), part(8, 4)
     valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
     value = ((area - 1 - (area > 666).cast("long")) * 99 + group - 1) * 9_999 + serial - 1
-    new = _permute(value, F.lit(898 * 99), F.lit(9_999), key, "social")
-    high = _div(new, 9_999)
-    place = _div(high, 99)
-    return F.when(
-        valid,
-        F.concat_ws(
+
+    def number(new: Column) -> Column:
+        high = _div(new, 9_999)
+        place = _div(high, 99)
+        return F.concat_ws(
             "-",
             F.lpad((place + 1 + (place >= 665).cast("long")).cast("string"), 3, "0"),
             F.lpad((high % 99 + 1).cast("string"), 2, "0"),
             F.lpad((new % 9_999 + 1).cast("string"), 4, "0"),
-        ),
-    )
+        )
+
+    return F.when(valid, _once(_permute(value, F.lit(898 * 99), F.lit(9_999), key, "social"), number))
 
 
 def _date(found: Column, key: str) -> Column:

@@ -107,7 +107,7 @@ def write_archives(
     total = rows.agg(F.sum(F.octet_length("payload") + 600)).first()[0] or 1
     sample = rows.sample(min(1.0, sample_bytes / total), seed=5)
     sample = sample.select(F.col("page").cast("string"), "url", "payload", F.lit(None).cast("string").alias("original"))
-    learned = sample.coalesce(1).mapInArrow(learn, "dictionary binary").collect()
+    learned = sample.repartition(1).mapInArrow(learn, "dictionary binary").collect()
     dictionary = bytes(learned[0][0]) if learned else b""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

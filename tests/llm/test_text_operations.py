@@ -9,6 +9,7 @@ import json
 import os
 import random
 import re
+import time
 import zlib
 from array import array
 from collections import Counter
@@ -110,7 +111,7 @@ def test_rare_languages_and_unknown_scripts(spark):
     assert model.languages == ("de", "en", "ru")
     texts = spark.createDataFrame([("บ้าน",), ("the house บ้านบ้าน",)], "text string")
     thai, both = (r.f for r in texts.select(langid.identify("text", model).alias("f")).collect())
-    assert (thai.lang, thai.score, thai.spans) == ("und", 0.0, []) and both.lang == "en" and 0 < both.score < 1
+    assert (thai.lang, thai.score, thai.spans) == ("de", 0.0, []) and both.lang == "en" and 0 < both.score < 1
 
 
 def test_best_path_equals_trying_all_paths():
@@ -263,3 +264,36 @@ def test_piece_counts_equal_the_library(odd, tokenizer_dir):
 def test_byte_letters_are_those_of_the_vocabulary(tokenizer_dir):
     with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8") as file:
         assert set(bpe.byte_letters()) <= set(json.load(file)["model"]["vocab"])
+
+
+def test_texts_with_very_many_or_very_long_values(spark):
+    """Made-up values: an address of 100,000 labels, 2,000 cards, and the longest domain there is."""
+    cards = [f"4111 1111 1111 {i:04}" for i in range(20_000) if luhn(f"411111111111{i:04}")][:2_000]
+    domain = ".".join("a" for _ in range(120)) + ".org"
+    texts = ["x@" + "a." * 100_000 + "b", "; ".join(cards), f"ann@{domain}", "x" * 200_000 + "@", "1" * 200_000, "1 " * 100_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(2)
+    docs.limit(1).transform(pii.pseudonymise, "k").collect()
+    started = time.monotonic()
+    found = {r.doc_id: (r.n, r.text) for r in pii.pseudonymise(docs, "k", count="n").collect()}
+    assert time.monotonic() - started < 20
+    assert found[0] == (0, texts[0]) and found[1][0] == 2_000 and found[2][0] == 1 and found[2][1].endswith(domain)
+    assert len(set(found[1][1].split("; "))) == 2_000
+
+
+def luhn(digits: str) -> bool:
+    each = [int(d) for d in reversed(digits)]
+    return sum(d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(each)) % 10 == 0
+
+
+def test_long_words_and_long_white_space_are_encoded_as_by_the_tokenizers(tokenizer_dir):
+    rng = random.Random(8)
+    words = bpe.WordVocabulary(f"{tokenizer_dir}/word_bpe_49k.json")
+    right = Tokenizer.from_file(f"{tokenizer_dir}/word_bpe_49k.json")
+    right.no_truncation()
+    right.no_padding()
+    for word in ("".join(rng.choices("etaoinshr", k=100_000)), "a" * 30_001, "ab" * 400 + "é"):
+        assert words.encode(word) == right.encode(word, add_special_tokens=False).ids
+    spaces = packing.byte_vocabulary(f"{tokenizer_dir}/byte_bpe_50k.tiktoken")
+    whole = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")
+    for text in ("a" + " " * 2_000_000 + "b c", "\n" * 150_000, "x " + " " * 100_000 + "\ny", " " * 100_001 + "1"):
+        assert packing.encode(spaces, text).tolist() == whole.encode(text, add_special_tokens=False).ids
