@@ -8,6 +8,8 @@ cannot go back.  All of it is SQL expressions.
 
 from __future__ import annotations
 
+import os
+import secrets
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -43,6 +45,14 @@ CARD_GROUPS = r"^[0-9]{4,}(?:[ -][0-9]{3,})*(?:[ -][0-9]{1,2})?$"
 FIRST_DAY, DAYS = "1900-01-01", (17, 4297)  # their product: the days up to 2099-12-31
 
 
+def secret_key() -> str:
+    """The key in the environment variable ``PSEUDONYM_KEY``, or else a new random one.
+
+    With a random key, equal values are linked within one run only.
+    """
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(16)
+
+
 def _div(a: Column, b: Column | int) -> Column:
     """Whole-number division."""
     return F.call_function("div", a, b if isinstance(b, Column) else F.lit(b))

@@ -52,10 +52,10 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def pseudonymised_documents(spark: SparkSession, sf_dir: str, key: str = "strata") -> DataFrame:
+def pseudonymised_documents(spark: SparkSession, sf_dir: str, key: str | None = None) -> DataFrame:
     """Every document with its personal values replaced, and how many there were."""
     docs = _table(spark, sf_dir, "documents")
-    return pii.pseudonymise(docs, key, count="n_replaced").select("doc_id", "text", "n_replaced")
+    return pii.pseudonymise(docs, key or pii.secret_key(), count="n_replaced").select("doc_id", "text", "n_replaced")
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
