@@ -37,8 +37,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def hide_personal_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with personal values replaced by pseudonyms."""
-    return pii.pseudonymise(docs, os.environ.get("PSEUDONYM_KEY", "strata"))
+    """The documents with personal values replaced by pseudonyms, which only the key's owner can undo."""
+    return pii.pseudonymise(docs, pii.secret_key())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
