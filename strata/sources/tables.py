@@ -78,7 +78,7 @@ def write_dated_tables(
     fmt: str = "parquet",
     commit_filter: Column | None = None,
     withdraw_absent: bool = False,
-    rows_per_file: int = 5_000_000,
+    rows_per_file: int = 2_000_000,
 ) -> DataFrame:
     """Replace the tables of the given run dates; return those that have one, with their ``rows``.
 
