@@ -22,6 +22,7 @@ from strata.plans import layers as L
 from strata.plans import lifecycle as LC
 from strata.plans import migration as M
 from strata.plans import provenance as P
+from strata.plans import retention as R
 from strata.plans import validation as V
 from strata.plans.layers import build_layers
 from strata.sources import jsonl as JL
@@ -106,3 +107,9 @@ def test_job_matches_expected_sql(spark, data_dir, scale, job, sql):
 def test_stored_layer_job_matches_expected_sql(spark, data_dir, lakes, scale, job, sql):
     tables = os.path.join(data_dir, scale)
     compare(job(spark, tables, lake=lakes[scale]).collect(), tables, sql)
+
+
+def test_stored_versions_match_expected_sql(spark, data_dir):
+    tables = os.path.join(data_dir, "odd")
+    versions = jobs.store_inventory(spark, tables).drop("files", "bytes")
+    compare(versions.collect(), tables, R.VERSIONS_SQL)
