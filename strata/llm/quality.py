@@ -9,6 +9,7 @@ a long document nor a hot source moves any data.
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 from functools import reduce
@@ -185,9 +186,9 @@ def judge(
     fresh = lambda p, i: F.least(F.lit(WINDOW_WORDS), F.coalesce(F.get(F.col(places), i + 1) - p, F.lit(WINDOW_WORDS)))
     repeated = F.coalesce(F.aggregate(F.transform(places, fresh), F.lit(0), lambda a, x: a + x), F.lit(0))
     if vocabulary:
-        shares = F.create_map(
-            *(x for w in vocabulary for x in (F.lit(w), F.array(*(F.lit(y.words.get(w, 0.0)) for y in mixes))))
-        )
+        # One constant, so that the plan stays small however many languages there are.
+        usual = json.dumps({w: [x.words.get(w, 0.0) for x in mixes] for w in vocabulary})
+        shares = F.from_json(F.lit(usual), "map<string,array<double>>")
         end = lambda i: F.coalesce(F.get(F.col(firsts), i + 1), F.size(common) + 1)
         term = lambda k, i: F.struct(
             ((end(i) - F.get(F.col(firsts), i)) / n).alias("p"), F.element_at(shares, k).alias("q")
@@ -197,9 +198,10 @@ def judge(
     # The nearest language is the one whose common words cover most of the text.
     nearest, best, repeats = unused(measured, "nearest", "best", "repeats")
     if vocabulary:
-        cover = lambda i: F.aggregate(terms, F.lit(0.0), lambda a, t: a + F.least(t["p"], t["q"][i]))
-        covers = [F.struct(cover(i).alias("c"), F.lit(-i).alias("i")) for i in range(len(mixes))]
-        measured = measured.withColumn(nearest, -F.array_max(F.array(*covers))["i"])
+        cover = lambda i: F.aggregate(terms, F.lit(0.0), lambda a, t: a + F.least(t["p"], F.get(t["q"], i)))
+        each = F.sequence(F.lit(0), F.lit(len(mixes) - 1))
+        covers = F.transform(each, lambda i: F.struct(cover(i).alias("c"), (-i).alias("i")))
+        measured = measured.withColumn(nearest, -F.array_max(covers)["i"])
         of = lambda values: F.get(F.array(*(F.lit(float(v)) for v in values)), F.col(nearest))
         by_class = (_term(m["classes"][k] / m["chars"], of(x.classes[k] for x in mixes)) for k in range(len(CLASSES) + 3))
         known = of(math.fsum(x.words.values()) for x in mixes)

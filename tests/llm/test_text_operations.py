@@ -81,6 +81,14 @@ def test_rare_languages_of_a_large_table_have_a_mix(spark):
     assert [m.lang for m in quality.language_mixes(many.union(few))] == ["en", "fo", "sv"]
 
 
+def test_quality_finds_the_nearest_of_many_languages(spark):
+    shares = (0.16, 0.8, 0.01, 0.0, 0.02, 0.01)
+    mixes = [quality.LanguageMix(f"l{i}", shares, {f"w{i}x{k}": 0.02 for k in range(40)}) for i in range(60)]
+    rows = [(i, " ".join(f"w{i}x{k * k % 37}" for k in range(200))) for i in (0, 31, 59)]
+    judged = quality.judge(spark.createDataFrame(rows, "doc_id int, text string"), mixes).collect()
+    assert {r.doc_id: r.quality.lang for r in judged} == {0: "l0", 31: "l31", 59: "l59"}
+
+
 def test_quality_replaces_its_own_column_and_keeps_the_rest(odd):
     judged = quality.judge(odd, [])
     assert judged.columns == odd.columns and judged.count() == odd.count()
