@@ -156,10 +156,14 @@ def drop_near_duplicates(
     share an id, or have none, are all kept.  Columns are those of ``docs``.
     """
     (own,) = unused(docs, "own")
+    # The digest of id and text finds the chosen rows again without a stored key.
+    name = F.coalesce(F.concat(F.lit("id "), F.col(id_column).cast("string")), F.lit("none"))
+    digest = F.unhex(F.md5(F.concat(name, F.lit("\n"), F.coalesce(F.col(text), F.lit("")))))
     prints = fingerprint(text, shingle_words)
-    rows = docs.select(F.col(id_column).alias("id"), prints.alias("f")).checkpoint()
-    first = _groups(rows, max_distance).select("first.id", "first.f").distinct()
-    # The fingerprint follows from the text, so it finds the row again without a stored key.
-    marked = docs.withColumn(own, prints)
-    same = (F.col(own) == first["f"]) & docs[id_column].eqNullSafe(first["id"])
-    return marked.join(first, same, "left_semi").dropDuplicates([own]).drop(own)
+    rows = docs.select(F.col(id_column).alias("id"), prints.alias("f"), digest.alias(own)).checkpoint()
+    first = _groups(rows, max_distance).select("first.f").distinct()
+    # Of the documents with a group's first fingerprint, the one that gave the group its name.
+    named = rows.groupBy("f").agg(F.min(F.struct(F.col("id").isNull(), "id", own)).alias("named"))
+    chosen = named.join(first, "f", "left_semi").select(f"named.{own}")
+    # Repeated rows are merged first, in each task too, and the join needs no second shuffle.
+    return docs.withColumn(own, digest).dropDuplicates([own]).join(chosen, own, "left_semi").drop(own)

@@ -90,6 +90,13 @@ def test_unrelated_documents_without_own_ids_are_kept(spark):
     assert sorted((r.text[0], r.doc_id or 0) for r in kept) == [("a", 0), ("b", 0), ("c", 3), ("d", 3), ("e", 4)]
 
 
+def test_choosing_one_of_each_group_shuffles_texts_once(spark):
+    docs = spark.createDataFrame([(1, "one two three"), (2, "four five six")], "doc_id int, text string")
+    plan = simhash.drop_near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    moved = [part for part in plan.split("Exchange")[1:] if "first(text" in part.split("\n")[1]]
+    assert len(moved) == 1 and "ArrowEvalPython" not in plan
+
+
 def test_shards_are_contiguous_and_balanced(spark):
     rng = random.Random(8)
     rows = [(i if i % 50 else None, rng.randint(1, 90), "x") for i in range(1000)] + [(3, 7, "x")] * 200
