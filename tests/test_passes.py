@@ -40,6 +40,14 @@ def records(n, states=1):
     return [json.dumps({"id": str(i), "state": f"S{i % states}"}) for i in range(n)]
 
 
+def test_silver_reads_every_line_once(spark, counted):
+    lines, reads = counted([*records(20), '{"id": "cut'])
+    lake = Lake.fresh(spark, "once")
+    (table,) = build_silver(spark, lines, lake, run_dates=DATES[:1]).collect()
+    assert (table["rows"], reads.value) == (20, 21)
+    assert read_silver(spark, lake).count() == 20
+
+
 def test_stored_dates_are_listed_by_one_job(spark, counted):
     """With 33 states, a date has more folders than Spark lists without a job."""
     lines, _ = counted(records(33, states=33), DATES)
