@@ -64,3 +64,14 @@ def test_stored_dates_are_listed_by_one_job(spark, counted):
             spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
     assert jobs(DATES) <= jobs(DATES[:1]) + 1
+
+
+def test_counting_nulls_parses_every_record_once(spark, capsys):
+    lines = spark.createDataFrame([("20250101", t) for t in ['{"a":1}', '{"b":null}', "{"]], "run_date string, line string")
+    written = jsonl.with_explicit_nulls(parse_records(lines))
+    assert sorted(r["json"] for r in written.collect()) == ['{"a":1,"b":null}', '{"a":null,"b":null}', '{"b":null,"a":null}']
+    nulls = jsonl.column_nulls(written.select("run_date", fields_of("json").alias("fields")).limit(9))
+    assert sorted(map(tuple, nulls.collect())) == [("20250101", "a", 2), ("20250101", "b", 3)]
+    capsys.readouterr()
+    jsonl.column_nulls(lines.select("run_date", fields_of("line").alias("fields"))).explain()
+    assert capsys.readouterr().out.count("from_json") == 1
