@@ -48,6 +48,13 @@ def test_silver_reads_every_line_once(spark, counted):
     assert read_silver(spark, lake).count() == 20
 
 
+def test_quarantine_reads_every_line_once(spark, counted):
+    lines, reads = counted([*records(20), '{"id": "cut'])
+    found = write_quarantine(spark, lines, Lake.fresh(spark, "once"))
+    assert [r["line"] for r in found.collect()] == ['{"id": "cut']
+    assert reads.value == 21
+
+
 def test_stored_dates_are_listed_by_one_job(spark, counted):
     """With 33 states, a date has more folders than Spark lists without a job."""
     lines, _ = counted(records(33, states=33), DATES)
