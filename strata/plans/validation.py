@@ -24,7 +24,7 @@ from strata.functions.records import REQUIRED_FIELDS, has_key
 from strata.operators import quality as Q
 from strata.operators.refine import union_by_name
 from strata.plans.layers import gold_manifest, read_gold, read_silver, silver_manifest
-from strata.sources.bronze import snapshot_records, with_snapshot
+from strata.sources.bronze import landing_lines, records_read_once, with_snapshot
 from strata.sources.lake import Lake
 
 GOLD_REQUIRED = ("state", "brewery_type", "count")
@@ -49,7 +49,7 @@ def bronze_facts_for(lines: DataFrame, listed: DataFrame, days: DataFrame | None
 
     ``days`` defaults to the calendar span of the lines.
     """
-    recs = snapshot_records(lines)
+    recs = records_read_once(landing_lines(lines))
     per_id = recs.groupBy("run_date", "id").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.count_if(F.col(c).isNull()).alias(f"nulls_{c}") for c in REQUIRED_FIELDS],

@@ -8,11 +8,12 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from strata.functions import records as R
 from strata.functions.records import fields_of
 from strata.plans.layers import build_silver, read_silver
 from strata.plans.lifecycle import write_quarantine
 from strata.sources import jsonl
-from strata.sources.bronze import parse_records
+from strata.sources.bronze import parse_records, records_read_once
 from strata.sources.lake import Lake
 
 DATES = ("20250101", "20250102", "20250103")
@@ -48,6 +49,22 @@ def test_silver_reads_every_line_once(spark, counted):
     assert read_silver(spark, lake).count() == 20
 
 
+def test_ordinary_records_are_parsed_once(spark, monkeypatch):
+    lines = spark.createDataFrame([(t,) for t in ['{"id":"5a","state":"TX","latitude":1.50}', '{"id":7}', " "]], "line string")
+    monkeypatch.setattr(R, "fields_of", lambda text: F.raise_error(F.concat(F.lit("parsed again: "), text)))
+    assert [(r["id"], r["state"]) for r in records_read_once(lines).collect()] == [("5a", "TX"), ("7", None)]
+
+
+def test_records_parsed_once_have_the_same_values(spark):
+    texts = ['{"id":1.50}', '{"id":1e3}', '{"id":1e999}', '{"id":-0.0}', '{"id":{"a":1.50}}', '{"id":["x"]}', '{"id":NaN}']
+    texts += ['{"id":"a"} x', '{"id":"a"},{"id":"b"}', '{"id":"a"}]', '{"id":"a"}],"objects":[{"id":"b"}', '{"id":"a"}}']
+    texts += ['{"id":"a","id":"b"}', '{"id":"cut', '{"id":tru}', "null", "5", "{}", "{'id':'a'}", '{"\\u0069d":2.50}', '{"id":01}']
+    lines = spark.createDataFrame([(t,) for t in texts], "line string").withColumn("right", fields_of("line"))
+    read = records_read_once(lines).withColumn("right_id", F.col("right")["id"])
+    for r in read.collect():
+        assert (r["fields"] is None, r["id"]) == (r["right"] is None, r["right_id"]), r["line"]
+
+
 def test_quarantine_reads_every_line_once(spark, counted):
     lines, reads = counted([*records(20), '{"id": "cut'])
     found = write_quarantine(spark, lines, Lake.fresh(spark, "once"))
