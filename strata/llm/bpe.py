@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
@@ -53,9 +54,13 @@ class WordVocabulary:
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split["pattern"]["Regex"])
         self.marks = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
-        self.letters = byte_letters()
+        self.letters = dict(enumerate(byte_letters()))
         # Words recur with other capitals and beside other signs.
-        self.word_ids = Memo(lambda word: self.merge("".join(self.letters[b] for b in word.encode("utf-8", "replace"))))
+        self.word_ids = Memo(lambda word: tuple(self.merge(self.spell(word))))
+
+    def spell(self, word: str) -> str:
+        """A word in byte letters."""
+        return word.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
 
     def merge(self, word: str) -> list[int]:
         """The ids of one word of byte letters."""
@@ -105,7 +110,7 @@ class WordVocabulary:
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text; names of special tokens in it become their ids."""
-        if not any(name in text for name in self.special):
+        if not self.marks.search(text):
             return self.encode_plain(text)
         ids, at = [], 0
         for mark in self.marks.finditer(text):
@@ -115,7 +120,8 @@ class WordVocabulary:
 
     def decode(self, ids: list[int]) -> str:
         """The tokens of the ids, separated by spaces; ids without a token are left out."""
-        return " ".join(self.tokens[i] for i in ids if i in self.tokens)
+        known = self.tokens
+        return " ".join([known[i] for i in ids if i in known])
 
 
 def encode_decode(text: str | Column, vocabulary: str) -> Column:
@@ -132,7 +138,7 @@ def encode_decode(text: str | Column, vocabulary: str) -> Column:
 
         def chunk(word: str) -> tuple[bytes, str]:
             ids = known.encode(word)
-            return np.array(ids, np.int32).tobytes(), known.decode(ids)
+            return array("i", ids).tobytes(), known.decode(ids)
 
         # No word and no composed letter reaches across white space.
         seen = Memo(chunk)
