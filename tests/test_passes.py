@@ -99,3 +99,12 @@ def test_counting_nulls_parses_every_record_once(spark, capsys):
     capsys.readouterr()
     jsonl.column_nulls(lines.select("run_date", fields_of("line").alias("fields"))).explain()
     assert capsys.readouterr().out.count("from_json") == 1
+
+
+def test_values_are_searched_once_for_numbers_written_anew(spark, capsys):
+    lines = spark.createDataFrame([('{"id":"a\\n5.","name":1.50,"city":7}',), ('{"id":"b","city":1e3}',)], "line string")
+    read = records_read_once(lines)
+    assert [(r["id"], r["name"], r["city"]) for r in read.collect()] == [("a\n5.", "1.50", "7"), ("b", None, "1e3")]
+    capsys.readouterr()
+    read.explain()
+    assert capsys.readouterr().out.count("Infinity") == 1
