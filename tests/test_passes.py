@@ -108,3 +108,20 @@ def test_values_are_searched_once_for_numbers_written_anew(spark, capsys):
     capsys.readouterr()
     read.explain()
     assert capsys.readouterr().out.count("Infinity") == 1
+
+
+def test_a_stored_parquet_file_is_the_only_one_of_its_folder(spark, counted, tmp_path):
+    """Other formats keep a file of checksums beside it."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.file.impl")
+    conf.set("fs.file.impl", "org.apache.hadoop.fs.LocalFileSystem")
+    try:
+        for fmt, files in (("parquet", 3), ("orc", 6)):
+            lake = Lake(str(tmp_path / fmt), fmt)
+            build_silver(spark, counted(records(6, states=3))[0], lake, run_dates=DATES[:1])
+            stored = [f for f in (tmp_path / fmt / "silver").glob("date=*/*/state=*/*")]
+            stored += [f for f in (tmp_path / fmt / "silver").glob("date=*/*/state=*/.*") if f not in stored]
+            assert len(stored) == files
+            assert read_silver(spark, lake).count() == 6
+    finally:
+        conf.set("fs.file.impl", before)
