@@ -13,8 +13,9 @@ from strata.functions.records import fields_of
 from strata.plans.layers import build_silver, read_silver
 from strata.plans.lifecycle import write_quarantine
 from strata.sources import jsonl
-from strata.sources.bronze import parse_records, records_read_once
+from strata.sources.bronze import landing_lines, parse_records, parsed_by_all_cores, records_read_once
 from strata.sources.lake import Lake
+from strata.sources.tables import read_manifest
 
 DATES = ("20250101", "20250102", "20250103")
 
@@ -125,3 +126,28 @@ def test_a_stored_parquet_file_is_the_only_one_of_its_folder(spark, counted, tmp
             assert read_silver(spark, lake).count() == 6
     finally:
         conf.set("fs.file.impl", before)
+
+
+def plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_landings_and_a_missing_manifest_are_values_in_the_plan(spark, counted, tmp_path):
+    lines = counted(records(3))[0]
+    assert "LocalTableScan" in plan(landing_lines(lines)) and landing_lines(lines).count() == 3
+    assert "LocalTableScan" in plan(read_manifest(spark, str(tmp_path))) and read_manifest(spark, str(tmp_path)).count() == 0
+
+
+def test_files_are_parsed_in_several_parts_a_core(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(200_000).coalesce(1).write.option("parquet.block.size", 10_000).parquet(str(tmp_path / "t"))
+    opening = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(opening)
+    spark.conf.set(opening, "1")
+    try:
+        assert spark.read.parquet(str(tmp_path / "t")).rdd.getNumPartitions() <= cores + 1
+        with parsed_by_all_cores(spark):
+            assert spark.read.parquet(str(tmp_path / "t")).rdd.getNumPartitions() >= 3 * cores
+        assert spark.read.parquet(str(tmp_path / "t")).rdd.getNumPartitions() <= cores + 1
+    finally:
+        spark.conf.set(opening, before)
