@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from strata.functions import records as R
 from strata.functions.records import fields_of
-from strata.plans.layers import build_silver, read_silver
+from strata.plans import layers
+from strata.plans.layers import build_gold, build_silver, read_silver
 from strata.plans.lifecycle import write_quarantine
 from strata.sources import jsonl
 from strata.sources.bronze import landing_lines, parse_records, parsed_by_all_cores, records_read_once
@@ -151,3 +152,17 @@ def test_files_are_parsed_in_several_parts_a_core(spark, tmp_path):
         assert spark.read.parquet(str(tmp_path / "t")).rdd.getNumPartitions() <= cores + 1
     finally:
         spark.conf.set(opening, before)
+
+
+def test_gold_counts_are_kept_in_few_parts(spark, counted, monkeypatch):
+    lake, parts = Lake.fresh(spark, "parts"), []
+    build_silver(spark, counted(records(6, states=3))[0], lake, run_dates=DATES[:1])
+    write = layers.write_dated_tables
+    monkeypatch.setattr(layers, "write_dated_tables", lambda s, rows, *a, **k: parts.append(rows.rdd.getNumPartitions()) or write(s, rows, *a, **k))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "150")
+    try:
+        (table,) = build_gold(spark, lake, DATES[:1]).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert table["rows"] == 3 and parts[0] <= spark.sparkContext.defaultParallelism
