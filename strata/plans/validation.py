@@ -108,14 +108,15 @@ def _stored(manifest: DataFrame) -> DataFrame:
 
 
 def silver_facts(
-    spark: SparkSession, lake: Lake, days: DataFrame, run_dates: Sequence[str] | None = None
+    spark: SparkSession, lake: Lake, days: DataFrame, run_dates: Sequence[str] | None = None, ids: bool = True
 ) -> DataFrame:
     """One row per day: stored or not, rows, null states and types, repeated ids.
 
-    ``run_dates``, when the days are known, limits the read to their tables.
+    ``run_dates``, when the days are known, limits the read to their tables.  Without ``ids``, repeated
+    ones are left out, and the ids are neither read nor shuffled.
     """
     silver = read_silver(spark, lake, run_dates)
-    per_id = silver.groupBy("run_date", "id").agg(
+    per_id = silver.groupBy("run_date", *(["id"] if ids else [])).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("state").isNull()).alias("null_state"),
         F.count_if(F.col("brewery_type").isNull()).alias("null_type"),
@@ -134,7 +135,7 @@ def silver_facts(
         F.coalesce("stored", F.lit(False)).alias("stored"),
         *[
             F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-            for c in ("rows", "null_state", "null_type", "repeated_ids")
+            for c in ("rows", "null_state", "null_type", *(["repeated_ids"] if ids else []))
         ],
     )
 

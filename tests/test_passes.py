@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from strata.functions import records as R
 from strata.functions.records import fields_of
-from strata.plans import layers
+from strata.plans import jobs, layers
+from strata.plans import validation as V
 from strata.plans.layers import build_gold, build_silver, read_silver
 from strata.plans.lifecycle import write_quarantine
 from strata.sources import jsonl
@@ -166,3 +167,13 @@ def test_gold_counts_are_kept_in_few_parts(spark, counted, monkeypatch):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert table["rows"] == 3 and parts[0] <= spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("check", [jobs.silver_state_not_null_check])
+def test_checks_without_ids_do_not_read_them(spark, counted, monkeypatch, check):
+    lines, lake = counted(records(4))[0], Lake.fresh(spark, "no-ids")
+    build_silver(spark, lines, lake, run_dates=DATES[:1])
+    monkeypatch.setattr(jobs, "read_bronze_lines", lambda *_: lines)
+    found = check(spark, "", lake)
+    assert "struct<id" in plan(V.silver_facts(spark, lake, lines.select("run_date"))) and "struct<id" not in plan(found)
+    assert [r["violations"] for r in found.collect()] == [4 if check is jobs.silver_type_not_null_check else 0]
