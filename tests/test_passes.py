@@ -169,7 +169,7 @@ def test_gold_counts_are_kept_in_few_parts(spark, counted, monkeypatch):
     assert table["rows"] == 3 and parts[0] <= spark.sparkContext.defaultParallelism
 
 
-@pytest.mark.parametrize("check", [jobs.silver_state_not_null_check, jobs.silver_type_not_null_check])
+@pytest.mark.parametrize("check", [jobs.silver_non_empty_check, jobs.silver_state_not_null_check, jobs.silver_type_not_null_check])
 def test_checks_without_ids_do_not_read_them(spark, counted, monkeypatch, check):
     lines, lake = counted(records(4))[0], Lake.fresh(spark, "no-ids")
     build_silver(spark, lines, lake, run_dates=DATES[:1])
