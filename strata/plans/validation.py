@@ -18,13 +18,15 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from strata.functions.dates import calendar_days, snapshot_key, snapshot_key_date
 from strata.functions.records import REQUIRED_FIELDS, has_key
 from strata.operators import quality as Q
+from strata.operators.joins import worked_out_once
 from strata.operators.refine import union_by_name
-from strata.plans.layers import gold_manifest, read_gold, read_silver, silver_manifest
-from strata.sources.bronze import landing_lines, records_read_once, with_snapshot
+from strata.plans.layers import build_layers, gold_manifest, read_gold, read_silver, silver_manifest
+from strata.sources.bronze import landing_lines, parsed_by_all_cores, records_read_once, with_snapshot
 from strata.sources.lake import Lake
 
 GOLD_REQUIRED = ("state", "brewery_type", "count")
@@ -44,16 +46,24 @@ def bronze_facts(lines: DataFrame, objects: DataFrame) -> DataFrame:
     return bronze_facts_for(lines, listed_dates(objects))
 
 
-def bronze_facts_for(lines: DataFrame, listed: DataFrame, days: DataFrame | None = None) -> DataFrame:
+def bronze_records(lines: DataFrame) -> DataFrame:
+    """The records of every snapshot with the required fields, and which of these each one carries."""
+    recs = records_read_once(landing_lines(lines))
+    return recs.select("run_date", *REQUIRED_FIELDS, *[has_key("fields", c).alias(f"has_{c}") for c in REQUIRED_FIELDS])
+
+
+def bronze_facts_for(
+    lines: DataFrame, listed: DataFrame, days: DataFrame | None = None, records: DataFrame | None = None
+) -> DataFrame:
     """Bronze facts with the listed snapshot dates given as a ``run_date`` table.
 
-    ``days`` defaults to the calendar span of the lines.
+    ``days`` defaults to the calendar span of the lines, and ``records`` to their :func:`bronze_records`.
     """
-    recs = records_read_once(landing_lines(lines))
+    recs = bronze_records(lines) if records is None else records
     per_id = recs.groupBy("run_date", "id").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.count_if(F.col(c).isNull()).alias(f"nulls_{c}") for c in REQUIRED_FIELDS],
-        *[F.bool_or(has_key("fields", c)).alias(f"has_{c}") for c in REQUIRED_FIELDS],
+        *[F.bool_or(f"has_{c}").alias(f"has_{c}") for c in REQUIRED_FIELDS],
     )
     per_day = per_id.groupBy("run_date").agg(
         F.sum("n").alias("records"),
@@ -203,14 +213,27 @@ def gold_report(
     return Q.report(gold_facts(spark, lake, days, run_dates), "gold", gold_checks(), with_order)
 
 
+def build_and_report_bronze(spark: SparkSession, lines: DataFrame, objects: DataFrame, lake: Lake) -> DataFrame:
+    """Build silver and gold of every date and check bronze on the way, so that every line is parsed once."""
+    with parsed_by_all_cores(spark):
+        records = bronze_records(lines).persist(StorageLevel.DISK_ONLY)
+        try:
+            build_layers(spark, lines, lake, records=records)
+            facts = bronze_facts_for(lines, listed_dates(objects), records=records)
+            return worked_out_once(Q.report(facts, "bronze", bronze_checks(), with_order=True))
+        finally:
+            records.unpersist()
+
+
 def all_reports(
-    spark: SparkSession, lines: DataFrame, objects: DataFrame, lake: Lake, with_order: bool = True
+    spark: SparkSession, lines: DataFrame, objects: DataFrame, lake: Lake, with_order: bool = True,
+    bronze: DataFrame | None = None,
 ) -> DataFrame:
-    """Bronze, silver and gold reports of every day, stacked."""
+    """Bronze, silver and gold reports of every day, stacked; that of ``bronze`` may be there already."""
     days = calendar_days(lines)
     return union_by_name(
         [
-            bronze_report(lines, objects, with_order),
+            bronze_report(lines, objects, with_order) if bronze is None else bronze,
             silver_report(spark, lake, days, with_order),
             gold_report(spark, lake, days, with_order),
         ]

@@ -177,3 +177,11 @@ def test_checks_without_ids_do_not_read_them(spark, counted, monkeypatch, check)
     found = check(spark, "", lake)
     assert "struct<id" in plan(V.silver_facts(spark, lake, lines.select("run_date"))) and "struct<id" not in plan(found)
     assert [r["violations"] for r in found.collect()] == [4 if check is jobs.silver_type_not_null_check else 0]
+
+
+def test_bronze_report_and_layers_parse_every_line_once(spark, counted):
+    lines, reads = counted([*records(20), '{"id": "cut'])
+    objects = spark.createDataFrame([("breweries_raw_20250101.json",)], "key string")
+    report = V.build_and_report_bronze(spark, lines, objects, Lake.fresh(spark, "once"))
+    nulls = {r["target"]: r["violations"] for r in report.collect() if r["rule"] == "not_null"}
+    assert (nulls["id"], nulls["state"], reads.value) == (1, 1, 21)
